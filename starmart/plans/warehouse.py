@@ -290,7 +290,6 @@ LINK_VISA_SQL = _expand(LINK_VISA_SQL.replace(
 DIM_STATE_SQL = _expand(DIM_STATE_SQL)
 DIM_CARRIER_MONTH_SQL = _expand(DIM_CARRIER_MONTH_SQL)
 DIM_COUNTRY_SQL = _expand(DIM_COUNTRY_SQL)
-LINK_DEMOGRAPHICS_SQL = _expand(LINK_DEMOGRAPHICS_SQL.replace("{dim_state}", DIM_STATE_SQL.replace("{", "{{").replace("}", "}}")))
 DIM_STATE_SQL = DIM_STATE_SQL.replace(
     "SELECT state_code, count(*) AS cities", f"SELECT {sql_key('state_code')} AS id, state_code, count(*) AS cities")
 DIM_CARRIER_MONTH_SQL = DIM_CARRIER_MONTH_SQL.replace(
@@ -298,5 +297,6 @@ DIM_CARRIER_MONTH_SQL = DIM_CARRIER_MONTH_SQL.replace(
     f"SELECT {sql_key('carrier', 'CAST(year(d) AS INTEGER)', 'CAST(month(d) AS INTEGER)')} AS id, "
     "carrier, CAST(year(d) AS INTEGER) AS year")
 DIM_COUNTRY_SQL = DIM_COUNTRY_SQL.replace("SELECT code, Name AS name", f"SELECT {sql_key('code')} AS id, code, Name AS name")
-LINK_DEMOGRAPHICS_SQL = LINK_DEMOGRAPHICS_SQL.replace(
+LINK_DEMOGRAPHICS_SQL = _expand(LINK_DEMOGRAPHICS_SQL.replace("{dim_state}", "<dim_state>")).replace(
+    "<dim_state>", DIM_STATE_SQL).replace(
     "s.total_population\nFROM", "s.total_population, s.id AS demographics_id\nFROM")
