@@ -54,15 +54,15 @@ def arrival_facts(clean_arrivals: DataFrame, with_id: bool = False) -> DataFrame
     return clean_arrivals.select(*cols)
 
 
-def link_state(facts: DataFrame, dim_state: DataFrame) -> DataFrame:
+def link_state(facts: DataFrame, dim_state: DataFrame, materialize: bool = True) -> DataFrame:
     """Add ``demographics_id`` and the state's ``total_population`` where ``state_code``
     matches a roll-up row exactly (NULL never matches)."""
     states = dim_state.select(
         F.col("state_code"), F.col("id").alias("demographics_id"), F.col("total_population"))
-    return join_small(facts, states, "state_code", "left")
+    return join_small(facts, states, "state_code", "left", materialize=materialize)
 
 
-def link_carrier_month(facts: DataFrame, dim_carrier_month: DataFrame) -> DataFrame:
+def link_carrier_month(facts: DataFrame, dim_carrier_month: DataFrame, materialize: bool = True) -> DataFrame:
     """Add ``flight_id`` and the roll-up's ``scheduled`` sum where the airline and the arrival
     date's year and month match a carrier month."""
     months = dim_carrier_month.select(
@@ -70,29 +70,37 @@ def link_carrier_month(facts: DataFrame, dim_carrier_month: DataFrame) -> DataFr
         F.col("month").alias("arrival_month"), F.col("id").alias("flight_id"), F.col("scheduled"))
     dated = facts.withColumns({
         "arrival_year": F.year("arrival_date"), "arrival_month": F.month("arrival_date")})
-    return join_small(dated, months, ["airline", "arrival_year", "arrival_month"], "left")
+    return join_small(dated, months, ["airline", "arrival_year", "arrival_month"], "left", materialize=materialize)
 
 
-def link_country(facts: DataFrame, dim_country: DataFrame) -> DataFrame:
+def link_country(facts: DataFrame, dim_country: DataFrame, materialize: bool = True) -> DataFrame:
     """Add ``temperature_id`` and the country's ``average_temperature`` where the residence
     code matches a lookup code."""
     countries = dim_country.select(
         F.col("code").alias("country_residence_code"), F.col("id").alias("temperature_id"),
         F.col("average_temperature"))
     keyed = facts.withColumn("country_residence_code", F.col("country_residence_code").cast("bigint"))
-    out = join_small(keyed, countries, "country_residence_code", "left")
+    out = join_small(keyed, countries, "country_residence_code", "left", materialize=materialize)
     return out.withColumn("country_residence_code", F.col("country_residence_code").cast("int"))
 
 
 def linked_facts(clean_arrivals: DataFrame, dim_state: DataFrame, dim_carrier_month: DataFrame,
-                 dim_country: DataFrame) -> DataFrame:
+                 dim_country: DataFrame, stored_dimensions: bool = False) -> DataFrame:
     """The fact with all five documented keys; one row per cleaned arrival, in
     :data:`WAREHOUSE_FACT_COLUMNS`. Each roll-up is broadcast after its size is checked, so
-    the fact is never shuffled and skewed codes cost nothing extra."""
-    facts = arrival_facts(clean_arrivals, with_id=True)
-    facts = link_state(facts, dim_state)
-    facts = link_carrier_month(facts, dim_carrier_month)
-    facts = link_country(facts, dim_country)
+    the fact is never shuffled and skewed codes cost nothing extra. ``stored_dimensions``
+    says the roll-ups were read from published tables (no need to materialise them)."""
+    return link_facts(arrival_facts(clean_arrivals, with_id=True), dim_state, dim_carrier_month, dim_country,
+                      stored_dimensions)
+
+
+def link_facts(facts: DataFrame, dim_state: DataFrame, dim_carrier_month: DataFrame, dim_country: DataFrame,
+               stored_dimensions: bool = False) -> DataFrame:
+    """Resolve the three roll-up keys of :func:`arrival_facts` rows built ``with_id``."""
+    keep = not stored_dimensions
+    facts = link_state(facts, dim_state, keep)
+    facts = link_carrier_month(facts, dim_carrier_month, keep)
+    facts = link_country(facts, dim_country, keep)
     return facts.select(*WAREHOUSE_FACT_COLUMNS)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from starmart.model import cleaners
 from starmart.model import dimensions as dims
-from starmart.model.fact import FACT_COLUMNS, arrival_facts, linked_facts
+from starmart.model.fact import FACT_COLUMNS, arrival_facts, link_facts
 from starmart.operators.quality import (
     QualityCheckError,
     check_not_empty,
@@ -137,7 +137,7 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], root:
     demographics = cleaners.clean_demographics(sources["city_demographics"])
 
     published: dict[str, DataFrame] = {}
-    base = arrival_facts(arrivals).persist(StorageLevel.MEMORY_AND_DISK)
+    base = arrival_facts(arrivals, with_id=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         builders = {
             "dim_visa": (lambda: dims.dim_visa(base), (), False),
@@ -153,10 +153,11 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], root:
         for name in DIMENSION_TABLES:
             build, parts, cluster = builders[name]
             published[name] = _publish(spark, build(), root, name, parts, cluster, resume)
+        fact = link_facts(base, published["dim_state"], published["dim_carrier_month"], published["dim_country"],
+                          stored_dimensions=True)
+        published[FACT_TABLE] = _publish(spark, fact, root, FACT_TABLE, FACT_PARTITIONS, False, resume)
     finally:
         base.unpersist()
-    fact = linked_facts(arrivals, published["dim_state"], published["dim_carrier_month"], published["dim_country"])
-    published[FACT_TABLE] = _publish(spark, fact, root, FACT_TABLE, FACT_PARTITIONS, False, resume)
 
     summary = not_empty_report(published).collect()
     pk = primary_key_report([(n, published[n], k) for n, k in PRIMARY_KEYS.items()]).collect()

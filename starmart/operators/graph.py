@@ -1,8 +1,8 @@
 """Graph algorithms on edge DataFrames: connected components and weighted PageRank.
 
 Both iterate joins and aggregations over distributed edge and vertex tables; every few rounds
-the working tables are checkpointed to the session's checkpoint folder, which cuts the lineage
-(so plans stay small) and lets a lost executor resume from the last checkpoint.
+the working tables are staged as Parquet below the session's checkpoint folder, which cuts the
+lineage (so plans stay small) and lets a lost executor resume from the last staged round.
 """
 
 from __future__ import annotations
@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_root
+from starmart.operators.joins import DEFAULT_BROADCAST_ROWS
+from starmart.sources.tables import stage
 
 # Rounds between lineage cuts.
-CHECKPOINT_EVERY = 8
+CHECKPOINT_EVERY = 15
 
 
 def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -56,9 +58,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     checkpoint_root(edges.sparkSession)
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node")))
     nodes = nodes.where("node IS NOT NULL").distinct()
-    e = undirected_edges(edges, src, dst).checkpoint()
+    e = stage(undirected_edges(edges, src, dst), "components")
     for _ in range(max_rounds):
-        nxt = _as_undirected(_small_star(_as_undirected(_large_star(e)))).checkpoint()
+        nxt = stage(_as_undirected(_small_star(_as_undirected(_large_star(e)))), "components")
         changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
         e = nxt
         if changed == 0:
@@ -78,8 +80,9 @@ def weighted_pagerank(
     dst: str = "dst",
     weight: str = "weight",
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-9,
     max_rounds: int = 500,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Weighted PageRank on an undirected graph.
 
@@ -87,6 +90,10 @@ def weighted_pagerank(
     ``r(v) = (1 - d) / N + d * sum_u r(u) * w(u, v) / W(u)`` by power iteration, where ``W(u)`` is
     the total weight at ``u`` and ``N`` the number of nodes; stops when the largest change of a
     rank between rounds is below ``tolerance``. Returns ``(node, rank)``; ranks sum to 1.
+
+    Each round joins the transition table to the current ranks and sums the inflow per node.
+    When the node count is at most ``broadcast_rows`` the ranks are broadcast, so a round
+    shuffles only the per-node sums; otherwise the ranks are joined by a shuffle.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -95,26 +102,35 @@ def weighted_pagerank(
         F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
     directed = directed.groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out_weight = directed.groupBy("src").agg(F.sum("w").alias("total"))
-    transition = directed.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("p"))
-    transition = transition.checkpoint()
-    nodes = transition.select(F.col("src").alias("node")).distinct()
-    n = nodes.count()
+    # Transition probabilities scaled by the damping factor.
+    transition = directed.join(out_weight, "src").select(
+        "src", "dst", (F.lit(damping) * F.col("w") / F.col("total")).alias("p"))
+    transition = stage(transition, "pagerank")
+    n = out_weight.count()
     if n == 0:
         return spark.createDataFrame([], "node int, rank double")
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    small = n <= broadcast_rows
     teleport = (1.0 - damping) / n
+    # Start from the walk's stationary distribution without teleports (weighted degree over
+    # total weight), which is close to the answer on undirected graphs and saves rounds.
+    grand = out_weight.agg(F.sum("total")).first()[0]
+    ranks = stage(out_weight.select(F.col("src").alias("node"), (F.col("total") / F.lit(grand)).alias("rank")),
+                  "pagerank")
     for i in range(1, max_rounds + 1):
-        flow = transition.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-        new = nodes.join(flow, nodes.node == flow.dst, "left").select(
-            "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
+        current = ranks.select(F.col("node").alias("src"), "rank")
+        current = F.broadcast(current) if small else current
+        new = transition.join(current, "src").groupBy(F.col("dst").alias("node")).agg(
+            (F.lit(teleport) + F.sum(F.col("rank") * F.col("p"))).alias("rank"))
         if i % CHECKPOINT_EVERY:
             ranks = new
             continue
-        new = new.checkpoint()
-        delta = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
-            F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new
+        previous = ranks.withColumnRenamed("rank", "old")
+        previous = F.broadcast(previous) if small else previous
+        # The change since the previous round is computed in the same job as the new ranks.
+        both = stage(new.join(previous, "node").withColumn("change", F.abs(F.col("rank") - F.col("old"))),
+                     "pagerank")
+        delta = both.agg(F.max("change")).first()[0]
+        ranks = both.select("node", "rank")
         if delta is not None and delta < tolerance:
             break
     return ranks

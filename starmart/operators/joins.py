@@ -11,12 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.sources.tables import stage
+
 # Largest number of rows broadcast by default.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(small)`` when it holds at most ``max_rows`` rows, else ``small`` unchanged."""
+def checked_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      materialize: bool = True) -> DataFrame:
+    """``broadcast(small)`` when it holds at most ``max_rows`` rows, else ``small`` unchanged.
+
+    With ``materialize`` (for a side computed by an aggregation) the side is staged as Parquet
+    first, so counting it and joining it compute it only once; a side read from storage needs
+    no staging, as Parquet counts come from file footers.
+    """
+    if materialize:
+        small = stage(small, "join-side")
     n = small.count()
     return F.broadcast(small) if n <= max_rows else small
 
@@ -27,6 +37,7 @@ def join_small(
     on: str | list[str] | Column,
     how: str = "left",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    materialize: bool = True,
 ) -> DataFrame:
     """``large.join(small, on, how)`` with a size-checked broadcast of ``small``."""
-    return large.join(checked_broadcast(small, max_rows), on, how)
+    return large.join(checked_broadcast(small, max_rows, materialize), on, how)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.model import cleaners
-from starmart.session import checkpoint_root
+from starmart.sources.tables import stage
 from starmart.sources.readers import read_source
 
 
@@ -38,12 +38,11 @@ def clean_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_share(grouped: DataFrame, count_col: str, share_as: str) -> DataFrame:
     """Add ``100 * count / total`` over all groups of an aggregated result.
 
-    The aggregate is checkpointed (it is small: one row per group), the total is one number
-    read from it, and the share is a plain column expression, so no step gathers all groups
-    into one task.
+    The aggregate is staged (it is small: one row per group), the total is one number read
+    from it, and the share is a plain column expression, so no step gathers all groups into
+    one task.
     """
-    checkpoint_root(grouped.sparkSession)
-    frozen = grouped.checkpoint()
+    frozen = stage(grouped, "shares")
     total = frozen.agg(F.sum(count_col)).first()[0]
     return frozen.withColumn(share_as, F.try_divide(F.col(count_col).cast("double") * F.lit(100.0),
                                                     F.lit(total).cast("double")))

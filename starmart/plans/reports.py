@@ -14,7 +14,7 @@ from starmart.model.fact import arrival_facts, link_country
 from starmart.model.records import latest_versions
 from starmart.operators.joins import join_small
 from starmart.plans import inputs
-from starmart.session import checkpoint_root
+from starmart.sources.tables import stage
 
 
 def monthly_visa_counts(facts: DataFrame, calendar: DataFrame, visa: DataFrame) -> DataFrame:
@@ -197,8 +197,7 @@ def monthly_arrival_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     d = sas_to_date("arrdate")
     counts = inputs.clean_arrivals(spark, data_dir).where(d.isNotNull()).groupBy(
         month_start(d).alias("month_start")).agg(F.count(F.lit(1)).alias("arrivals"))
-    checkpoint_root(spark)
-    frozen = counts.checkpoint()
+    frozen = stage(counts, "monthly-counts")
     first = frozen.agg(F.min("month_start")).first()[0]
     prev = frozen.select(F.add_months("month_start", 1).alias("month_start"), F.col("arrivals").alias("_prev"))
     joined = frozen.join(prev, "month_start", "left")

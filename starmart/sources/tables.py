@@ -61,3 +61,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise an intermediate result as Parquet in a fresh folder below the session's
+    checkpoint folder and return it read back.
+
+    This cuts the lineage like ``DataFrame.checkpoint`` does, but computes the input once (a
+    reliable RDD checkpoint of an unpersisted input computes it twice), stores it columnar, and
+    lets later counts come from file footers. The folder is shared storage, so the staged table
+    survives the loss of an executor.
+    """
+    from starmart.session import run_folder
+
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
