@@ -33,11 +33,18 @@ def write_table(
 
     ``cluster`` shuffles rows so each partition folder is written by a single task (one file
     per folder); use it only for small tables such as dimensions, since a large partition would
-    then be written by one task. Large tables are written by every task in parallel, and Spark
-    sorts each task's rows by the partition columns so a task keeps one file open at a time.
-    ``dynamic_partitions`` replaces only the partitions present in ``df``.
+    then be written by one task. Large partitioned tables are rebalanced on the partition
+    columns instead: adaptive execution sizes the write tasks to the advisory partition size
+    and splits a skewed partition (one month holding a large share of the rows) over several
+    tasks, so every folder gets a few well-sized files rather than one small file from each
+    input task. ``dynamic_partitions`` replaces only the partitions present in ``df``.
     """
-    writer_df = df.repartition(*partition_by) if (partition_by and cluster) else df
+    if partition_by and cluster:
+        writer_df = df.repartition(*partition_by)
+    elif partition_by:
+        writer_df = df.hint("rebalance", *partition_by)
+    else:
+        writer_df = df
     writer = writer_df.write.mode(mode)
     if dynamic_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
