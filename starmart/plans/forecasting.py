@@ -87,12 +87,12 @@ def match_features(records: DataFrame) -> DataFrame:
     ).fillna(0.0, ["has_airline", "duration_of_status"]).fillna(0.0, ["label"])
 
 
-def match_model(num_features: int = 1 << 16, max_iter: int = 30) -> Pipeline:
+def match_model(num_features: int = 1 << 14, max_iter: int = 30, reg_param: float = 0.5) -> Pipeline:
     """Hashed features into a regularised logistic regression; no pass over the data is needed
     to index categories, so the model trains in one distributed optimisation."""
     hasher = FeatureHasher(inputCols=list(MATCH_FEATURES), outputCol="features", numFeatures=num_features,
                            categoricalCols=["has_airline", "duration_of_status"])
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param)
     return Pipeline(stages=[hasher, lr])
 
 
