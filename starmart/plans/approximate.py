@@ -22,7 +22,7 @@ def approx_distinct_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate age quartiles per visa type, with exact row counts."""
-    a = inputs.clean_arrivals(spark, data_dir).where(F.col("i94bir").isNotNull() & ~F.isnan("i94bir"))
+    a = inputs.arrivals_holding(spark, data_dir, "i94bir")
     return approx_quantiles_by(a, ["visatype"], F.col("i94bir"), {"p25": 0.25, "p50": 0.5, "p75": 0.75})
 
 

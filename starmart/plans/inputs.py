@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.model import cleaners
+from starmart.operators.cleaning import require_columns
 from starmart.sources.tables import stage
 from starmart.sources.readers import read_source
 
@@ -23,6 +24,16 @@ def clean_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaners.clean_arrivals(source(spark, data_dir, "arrivals"))
 
 
+def arrivals_holding(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Register rows in which every one of ``cols`` holds a value (not NULL, not NaN).
+
+    Such rows are never empty, so they are exactly the cleaned rows that hold ``cols``; the
+    cleaner's empty-row rule, which must read all 25 register columns, is implied, and the scan
+    reads only the columns the query uses, with ``IS NOT NULL`` pushed to Parquet.
+    """
+    return require_columns(source(spark, data_dir, "arrivals"), cols)
+
+
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaners.clean_flights(source(spark, data_dir, "flight_traffic"))
 

@@ -32,11 +32,12 @@ def monthly_visa_counts(facts: DataFrame, calendar: DataFrame, visa: DataFrame)
 
 def arrivals_by_month_and_visa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per arrival year, arrival month and visa type, through the fact and its
-    dimensions. The dimensions are derived from the same per-key counts, so the register is
-    scanned once."""
+    dimensions. The fact is reduced to counts per (date, visa type) -- at most one row per
+    calendar day and visa type -- which are staged once; the dimensions are derived from the
+    same counts, so the register is scanned once and only small tables are joined."""
     facts = arrival_facts(inputs.clean_arrivals(spark, data_dir))
-    keyed = facts.groupBy("arrival_date", "visatype", "arrival_date_id", "visa_type_key").agg(
-        F.count(F.lit(1)).alias("n"))
+    keyed = stage(facts.groupBy("arrival_date", "visatype", "arrival_date_id", "visa_type_key").agg(
+        F.count(F.lit(1)).alias("n")), "date-visa-counts")
     calendar = dims.calendar_members(keyed.select(F.col("arrival_date").alias("arrdate")))
     visa = dims.dim_visa(keyed)
     counts = keyed.select("arrival_date_id", "visa_type_key", "n")
@@ -83,9 +84,9 @@ def _in_register_months(year, month):
 
 def port_arrivals_vs_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Air arrivals per port and month against reported passengers at the same US gateway."""
-    clean = inputs.clean_arrivals(spark, data_dir)
+    held = inputs.arrivals_holding(spark, data_dir, "i94mode", "i94port", "arrdate")
     d = sas_to_date("arrdate")
-    air = clean.where((F.col("i94mode") == 1) & F.col("i94port").isNotNull() & d.isNotNull()).select(
+    air = held.where((F.col("i94mode") == 1) & d.isNotNull()).select(
         F.col("i94port").alias("port"), F.year(d).alias("year"), F.month(d).alias("month"))
     arrivals = air.where(_in_register_months(F.col("year"), F.col("month"))).groupBy("port", "year", "month").agg(
         F.count(F.lit(1)).alias("arrivals"))
@@ -101,9 +102,9 @@ def port_arrivals_vs_passengers(spark: SparkSession, data_dir: str) -> DataFrame
 
 def carrier_arrivals_vs_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered arrivals per carrier and month against the carrier's reported passengers."""
-    clean = inputs.clean_arrivals(spark, data_dir)
+    held = inputs.arrivals_holding(spark, data_dir, "airline", "arrdate")
     d = sas_to_date("arrdate")
-    arrivals = clean.where(F.col("airline").isNotNull() & d.isNotNull()).groupBy(
+    arrivals = held.where(d.isNotNull()).groupBy(
         F.col("airline").alias("carrier"), F.year(d).alias("year"), F.month(d).alias("month")).agg(
         F.count(F.lit(1)).alias("arrivals"))
     months = dims.dim_carrier_month(inputs.clean_flights(spark, data_dir)).select(
@@ -159,8 +160,8 @@ def overstay_candidates(spark: SparkSession, data_dir: str, as_of: _dt.date = OV
 
 def top_ports_by_month(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The ``top`` busiest ports of admission in each file month."""
-    clean = inputs.clean_arrivals(spark, data_dir).where(F.col("i94port").isNotNull())
-    counts = clean.groupBy(to_int("i94yr").alias("i94yr"), to_int("i94mon").alias("i94mon"), "i94port").agg(
+    held = inputs.arrivals_holding(spark, data_dir, "i94port")
+    counts = held.groupBy(to_int("i94yr").alias("i94yr"), to_int("i94mon").alias("i94mon"), "i94port").agg(
         F.count(F.lit(1)).alias("arrivals"))
     w = Window.partitionBy("i94yr", "i94mon").orderBy(F.col("arrivals").desc(), F.col("i94port").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
@@ -170,7 +171,7 @@ def top_ports_by_month(spark: SparkSession, data_dir: str, top: int = 5) -> Data
 def weekly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per ISO week, each week named by its Monday."""
     d = sas_to_date("arrdate")
-    dated = inputs.clean_arrivals(spark, data_dir).select(d.alias("d")).where(F.col("d").isNotNull())
+    dated = inputs.arrivals_holding(spark, data_dir, "arrdate").select(d.alias("d")).where(F.col("d").isNotNull())
     return dated.groupBy(week_start("d").alias("week_start")).agg(
         F.count(F.lit(1)).alias("arrivals"), F.count_distinct("d").alias("days")).select(
         "week_start", F.weekofyear("week_start").alias("iso_week"), "arrivals", "days")
@@ -195,7 +196,7 @@ def visa_mix_by_residence(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_arrival_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per arrival month with the change from the previous calendar month."""
     d = sas_to_date("arrdate")
-    counts = inputs.clean_arrivals(spark, data_dir).where(d.isNotNull()).groupBy(
+    counts = inputs.arrivals_holding(spark, data_dir, "arrdate").where(d.isNotNull()).groupBy(
         month_start(d).alias("month_start")).agg(F.count(F.lit(1)).alias("arrivals"))
     frozen = stage(counts, "monthly-counts")
     first = frozen.agg(F.min("month_start")).first()[0]
@@ -212,7 +213,7 @@ def monthly_arrival_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_port_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily arrivals per port with a trailing seven-day total."""
     d = sas_to_date("arrdate")
-    daily = inputs.clean_arrivals(spark, data_dir).where(F.col("i94port").isNotNull() & d.isNotNull()).groupBy(
+    daily = inputs.arrivals_holding(spark, data_dir, "i94port", "arrdate").where(d.isNotNull()).groupBy(
         "i94port", d.alias("arrival_date")).agg(F.count(F.lit(1)).alias("arrivals"))
     # Partitioned by port over per-day counts: a port holds at most one row per calendar day.
     w = Window.partitionBy("i94port").orderBy(F.unix_date("arrival_date")).rangeBetween(-6, 0)
@@ -230,9 +231,9 @@ def age_gender_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file month: rows, rows that arrived in an earlier month, and mean delivery lag."""
-    clean = inputs.clean_arrivals(spark, data_dir)
+    held = inputs.arrivals_holding(spark, data_dir, "i94yr", "i94mon")
     yr, mon = to_int("i94yr"), to_int("i94mon")
-    rows = clean.select(yr.alias("i94yr"), mon.alias("i94mon"), sas_to_date("arrdate").alias("d"),
+    rows = held.select(yr.alias("i94yr"), mon.alias("i94mon"), sas_to_date("arrdate").alias("d"),
                         utc_date("delivered_at").alias("delivered")).where(
         F.col("i94yr").isNotNull() & F.col("i94mon").isNotNull())
     valid = F.col("i94mon").between(1, 12) & F.col("i94yr").between(1, 9999)
@@ -242,3 +243,138 @@ def late_arrival_records(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("d") < file_start).alias("late_rows"),
         F.avg(F.datediff("delivered", "d")).alias("avg_delivery_lag_days"),
     )
+
+
+def _sql(template: str) -> str:
+    from starmart.plans.cleaning import CLEAN_ARRIVALS_SQL, CLEAN_DEMOGRAPHICS_SQL, CLEAN_FLIGHTS_SQL
+
+    return (template.replace("<clean_arrivals>", CLEAN_ARRIVALS_SQL)
+            .replace("<clean_demographics>", CLEAN_DEMOGRAPHICS_SQL)
+            .replace("<clean_flights>", CLEAN_FLIGHTS_SQL)
+            .replace("<arrival>", _SAS_ARRIVAL).replace("<departure>", _SAS_DEPARTURE))
+
+
+_SAS_ARRIVAL = ("CASE WHEN arrdate IS NULL OR isnan(arrdate) OR arrdate = 0 THEN NULL "
+                "ELSE DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) END")
+_SAS_DEPARTURE = _SAS_ARRIVAL.replace("arrdate", "depdate")
+_INT = "CASE WHEN isnan({c}) THEN NULL ELSE TRY_CAST(trunc({c}) AS INTEGER) END"
+
+ARRIVALS_BY_MONTH_AND_VISA_SQL = _sql("""
+SELECT CAST(year(d) AS INTEGER) AS arrival_year, CAST(month(d) AS INTEGER) AS arrival_month, visatype,
+       count(*) AS arrivals
+FROM (SELECT <arrival> AS d, visatype FROM (<clean_arrivals>)) GROUP BY 1, 2, 3
+""")
+
+ARRIVALS_BY_RESIDENCE_COUNTRY_SQL = _sql(f"""
+WITH c AS (SELECT {_INT.format(c='i94res')} AS residence_code, count(*) AS arrivals FROM (<clean_arrivals>) GROUP BY 1)
+SELECT residence_code, Name AS country_name, arrivals, 100.0 * arrivals / sum(arrivals) OVER () AS share_pct
+FROM c LEFT JOIN country_codes ON code = residence_code
+""")
+
+ARRIVALS_PER_CAPITA_BY_STATE_SQL = _sql("""
+WITH cities AS (SELECT city, state, state_code, max(total_population) AS total_population
+                FROM (<clean_demographics>) GROUP BY 1, 2, 3),
+states AS (SELECT state_code, CAST(sum(total_population) AS BIGINT) AS total_population FROM cities GROUP BY 1),
+a AS (SELECT i94addr AS state_code, count(*) AS arrivals FROM (<clean_arrivals>) GROUP BY 1)
+SELECT s.state_code, coalesce(a.arrivals, 0) AS arrivals, s.total_population,
+       CASE WHEN s.total_population = 0 THEN NULL ELSE 100000.0 * coalesce(a.arrivals, 0) / s.total_population END AS per_100k
+FROM states s LEFT JOIN a ON a.state_code = s.state_code
+""")
+
+PORT_ARRIVALS_VS_PASSENGERS_SQL = _sql("""
+WITH a AS (SELECT i94port AS port, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, count(*) AS arrivals
+           FROM (SELECT i94port, <arrival> AS d FROM (<clean_arrivals>) WHERE i94mode = 1)
+           WHERE i94port IS NOT NULL AND d IS NOT NULL AND year(d) * 100 + month(d) BETWEEN 201601 AND 201712
+           GROUP BY 1, 2, 3),
+p AS (SELECT upper(usg_apt) AS port, Year AS year, Month AS month, CAST(sum(Total) AS BIGINT) AS passengers
+      FROM flight_traffic WHERE usg_apt IS NOT NULL AND Year * 100 + Month BETWEEN 201601 AND 201712 GROUP BY 1, 2, 3)
+SELECT coalesce(a.port, p.port) AS port, coalesce(a.year, p.year) AS year, coalesce(a.month, p.month) AS month,
+       coalesce(a.arrivals, 0) AS arrivals, coalesce(p.passengers, 0) AS passengers,
+       CASE WHEN coalesce(p.passengers, 0) = 0 THEN NULL ELSE coalesce(a.arrivals, 0) / p.passengers END AS ratio
+FROM a FULL OUTER JOIN p ON a.port = p.port AND a.year = p.year AND a.month = p.month
+""")
+
+TOP_PORTS_BY_MONTH_SQL = _sql(f"""
+SELECT i94yr, i94mon, CAST(rank AS INTEGER) AS rank, i94port, arrivals FROM (
+  SELECT *, row_number() OVER (PARTITION BY i94yr, i94mon ORDER BY arrivals DESC, i94port) AS rank FROM (
+    SELECT {_INT.format(c='i94yr')} AS i94yr, {_INT.format(c='i94mon')} AS i94mon, i94port, count(*) AS arrivals
+    FROM (<clean_arrivals>) WHERE i94port IS NOT NULL GROUP BY 1, 2, 3))
+WHERE rank <= 5
+""")
+
+WEEKLY_ARRIVALS_SQL = _sql("""
+SELECT ws AS week_start, CAST(weekofyear(ws) AS INTEGER) AS iso_week, count(*) AS arrivals, count(DISTINCT d) AS days
+FROM (SELECT d, CAST(date_trunc('week', d) AS DATE) AS ws FROM (SELECT <arrival> AS d FROM (<clean_arrivals>)) WHERE d IS NOT NULL)
+GROUP BY 1
+""")
+
+VISA_MIX_BY_RESIDENCE_SQL = _sql(f"""
+SELECT c.residence_code, Name AS country_name, business, pleasure, student, other FROM (
+  SELECT {_INT.format(c='i94res')} AS residence_code,
+    count(*) FILTER (WHERE i94visa = 1) AS business, count(*) FILTER (WHERE i94visa = 2) AS pleasure,
+    count(*) FILTER (WHERE i94visa = 3) AS student,
+    count(*) FILTER (WHERE i94visa IS NULL OR i94visa NOT IN (1, 2, 3)) AS other
+  FROM (<clean_arrivals>) GROUP BY 1) c
+LEFT JOIN country_codes ON code = c.residence_code
+""")
+
+MONTHLY_ARRIVAL_TREND_SQL = _sql("""
+WITH m AS (SELECT CAST(date_trunc('month', d) AS DATE) AS month_start, count(*) AS arrivals
+           FROM (SELECT <arrival> AS d FROM (<clean_arrivals>)) WHERE d IS NOT NULL GROUP BY 1),
+j AS (SELECT m.month_start, m.arrivals,
+        CASE WHEN m.month_start = (SELECT min(month_start) FROM m) THEN NULL ELSE coalesce(p.arrivals, 0) END AS prev_arrivals
+      FROM m LEFT JOIN m p ON p.month_start = CAST(m.month_start - INTERVAL 1 MONTH AS DATE))
+SELECT month_start, arrivals, prev_arrivals,
+       CASE WHEN prev_arrivals IS NULL OR prev_arrivals = 0 THEN NULL ELSE 100.0 * (arrivals - prev_arrivals) / prev_arrivals END AS pct_change
+FROM j
+""")
+
+ROLLING_PORT_ARRIVALS_SQL = _sql("""
+WITH d AS (SELECT i94port, d AS arrival_date, count(*) AS arrivals
+           FROM (SELECT i94port, <arrival> AS d FROM (<clean_arrivals>)) WHERE i94port IS NOT NULL AND d IS NOT NULL GROUP BY 1, 2)
+SELECT i94port, arrival_date, arrivals,
+  CAST(sum(arrivals) OVER (PARTITION BY i94port ORDER BY arrival_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS last_7_days
+FROM d
+""")
+
+AGE_GENDER_PROFILE_SQL = _sql(f"""
+SELECT {_INT.format(c='i94visa')} AS i94visa, gender,
+  CASE WHEN NOT isnan(i94bir) AND i94bir BETWEEN 0 AND 120 THEN CAST(floor(i94bir / 10) * 10 AS INTEGER) END AS age_band,
+  count(*) AS travellers
+FROM (<clean_arrivals>) GROUP BY 1, 2, 3
+""")
+
+LATE_ARRIVAL_RECORDS_SQL = _sql(f"""
+SELECT y AS i94yr, m AS i94mon, count(*) AS rows,
+  count(*) FILTER (WHERE d < make_date(y, m, 1)) AS late_rows,
+  avg(date_diff('day', d, CAST(delivered_at AS DATE))) AS avg_delivery_lag_days
+FROM (SELECT {_INT.format(c='i94yr')} AS y, {_INT.format(c='i94mon')} AS m, <arrival> AS d, delivered_at FROM (<clean_arrivals>))
+WHERE y IS NOT NULL AND m IS NOT NULL GROUP BY 1, 2
+""")
+
+_LATEST = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cicid, i94yr, i94mon
+      ORDER BY delivered_at DESC, depdate DESC NULLS LAST, admnum DESC NULLS LAST{ties}) AS rn
+    FROM arrivals WHERE cicid IS NOT NULL AND i94yr IS NOT NULL AND i94mon IS NOT NULL) WHERE rn = 1)"""
+
+
+def _latest(*ties: str) -> str:
+    # Versions tied on delivery, departure and admission number are told apart by the
+    # remaining columns, largest first, as the merge does.
+    return _LATEST.format(ties="".join(f", {t} DESC NULLS LAST" for t in ties))
+
+LENGTH_OF_STAY_BY_VISA_SQL = _sql(f"""
+SELECT visatype, count(*) AS records, count(stay) AS departed, avg(stay) AS avg_stay_days,
+       CAST(max(stay) AS INTEGER) AS max_stay_days
+FROM (SELECT visatype, CASE WHEN a IS NOT NULL AND dd IS NOT NULL AND dd >= a THEN date_diff('day', a, dd) END AS stay
+      FROM (SELECT visatype, <arrival> AS a, <departure> AS dd FROM {_latest("visatype", "arrdate")}))
+GROUP BY 1
+""")
+
+OVERSTAY_CANDIDATES_SQL = _sql(f"""
+SELECT cicid, i94yr, i94mon, visatype, u AS admitted_until, dd AS departure_date,
+  CAST(date_diff('day', u, coalesce(dd, DATE '2018-06-30')) AS INTEGER) AS overstay_days
+FROM (SELECT cicid, i94yr, i94mon, visatype, <departure> AS dd,
+        CASE WHEN regexp_full_match(dtaddto, '[0-9]{{8}}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS u
+      FROM {_latest("visatype", "dtaddto")})
+WHERE u IS NOT NULL AND (dd > u OR (dd IS NULL AND u < DATE '2018-06-30'))
+""")
