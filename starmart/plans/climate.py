@@ -73,3 +73,39 @@ FROM city_temperatures
 WHERE upper(trim(Country)) NOT IN (SELECT upper(trim(Name)) FROM country_codes WHERE Name IS NOT NULL)
 GROUP BY 1
 """
+
+
+def _with_clean(template: str) -> str:
+    from starmart.plans.cleaning import CLEAN_TEMPERATURES_SQL
+
+    return template.replace("<clean_temperatures>", CLEAN_TEMPERATURES_SQL)
+
+
+COUNTRY_TEMPERATURE_ANOMALIES_SQL = _with_clean("""
+WITH m AS (SELECT upper(trim(Country)) AS country, CAST(date_trunc('month', dt) AS DATE) AS month_start,
+                  avg(AverageTemperature) AS monthly_mean
+           FROM (<clean_temperatures>) GROUP BY 1, 2),
+b AS (SELECT country, month(month_start) AS moy, avg(monthly_mean) AS baseline FROM m
+      WHERE year(month_start) BETWEEN 1951 AND 1980 GROUP BY 1, 2)
+SELECT m.country, m.month_start, m.monthly_mean, b.baseline, m.monthly_mean - b.baseline AS anomaly
+FROM m LEFT JOIN b ON b.country = m.country AND b.moy = month(m.month_start)
+""")
+
+COUNTRY_WARMING_TREND_SQL = _with_clean("""
+WITH y AS (SELECT upper(trim(Country)) AS country, year(dt) AS yr, avg(AverageTemperature) AS t
+           FROM (<clean_temperatures>) WHERE year(dt) BETWEEN 1900 AND 2012 GROUP BY 1, 2)
+SELECT country, count(*) AS years, 100 * regr_slope(t, yr) AS slope_per_century, avg(t) AS mean_temperature
+FROM y GROUP BY 1 HAVING count(*) >= 30
+""")
+
+IMPUTE_MISSING_TEMPERATURES_SQL = """
+WITH m AS (SELECT City, Country, Latitude, Longitude, month(dt) AS moy, avg(AverageTemperature) AS mean_t
+           FROM city_temperatures WHERE AverageTemperature IS NOT NULL AND NOT isnan(AverageTemperature)
+           GROUP BY 1, 2, 3, 4, 5)
+SELECT t.dt, t.City, t.Country, t.Latitude, t.Longitude,
+  CASE WHEN t.AverageTemperature IS NOT NULL AND NOT isnan(t.AverageTemperature) THEN t.AverageTemperature ELSE m.mean_t END
+    AS filled_temperature,
+  (t.AverageTemperature IS NULL OR isnan(t.AverageTemperature)) AND m.mean_t IS NOT NULL AS imputed
+FROM city_temperatures t LEFT JOIN m ON m.City = t.City AND m.Country = t.Country AND m.Latitude = t.Latitude
+  AND m.Longitude = t.Longitude AND m.moy = month(t.dt)
+"""

@@ -55,3 +55,17 @@ SELECT city, state, state_code, count(*) AS race_rows, count(DISTINCT race) AS d
       THEN CAST(male_population AS BIGINT) + female_population = total_population END) AS total_matches
 FROM city_demographics GROUP BY city, state, state_code
 """
+
+
+def _with_clean(template: str) -> str:
+    from starmart.plans.cleaning import CLEAN_DEMOGRAPHICS_SQL
+
+    return template.replace("<clean_demographics>", CLEAN_DEMOGRAPHICS_SQL)
+
+
+CITY_DIVERSITY_INDEX_SQL = _with_clean("""
+SELECT city, state_code, count(*) AS races, CAST(sum(count) AS BIGINT) AS race_total,
+  CASE WHEN sum(count) = 0 THEN NULL
+       ELSE 1 - sum(CAST(count AS DOUBLE) * count) / (CAST(sum(count) AS DOUBLE) * sum(count)) END AS diversity
+FROM (<clean_demographics>) GROUP BY city, state_code
+""")

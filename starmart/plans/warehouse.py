@@ -300,3 +300,60 @@ DIM_COUNTRY_SQL = DIM_COUNTRY_SQL.replace("SELECT code, Name AS name", f"SELECT
 LINK_DEMOGRAPHICS_SQL = _expand(LINK_DEMOGRAPHICS_SQL.replace("{dim_state}", "<dim_state>")).replace(
     "<dim_state>", DIM_STATE_SQL).replace(
     "s.total_population\nFROM", "s.total_population, s.id AS demographics_id\nFROM")
+
+DIM_VISA_SQL = _expand("""
+SELECT visatype, <key> AS visa_type_key FROM (SELECT DISTINCT visatype FROM ({clean_arrivals}))
+""").replace("<key>", sql_key("visatype"))
+
+DIM_CALENDAR_SQL = _expand("""
+SELECT d AS arrdate, CAST(day(d) AS INTEGER) AS arrival_day, CAST(weekofyear(d) AS INTEGER) AS arrival_week,
+  CAST(month(d) AS INTEGER) AS arrival_month, CAST(year(d) AS INTEGER) AS arrival_year,
+  CAST(dayofweek(d) + 1 AS INTEGER) AS arrival_weekday, <key> AS id
+FROM (SELECT DISTINCT <arrival> AS d FROM ({clean_arrivals}))
+""").replace("<arrival>", _SAS.format(c="arrdate")).replace("<key>", sql_key("d"))
+
+LINK_CALENDAR_SQL = _expand("""
+SELECT <record> AS record_id, d AS arrival_date, CAST(weekofyear(d) AS INTEGER) AS arrival_week, <key> AS arrival_date_id
+FROM (SELECT cicid, <arrival> AS d FROM ({clean_arrivals}))
+""").replace("<arrival>", _SAS.format(c="arrdate")).replace("<key>", sql_key("d")).replace(
+    "<record>", _INT.format(c="cicid", t="BIGINT"))
+
+LINK_FLIGHTS_SQL = _expand("""
+WITH a AS (SELECT <record> AS record_id, airline, CAST(year(d) AS INTEGER) AS arrival_year,
+                  CAST(month(d) AS INTEGER) AS arrival_month
+           FROM (SELECT cicid, airline, <arrival> AS d FROM ({clean_arrivals})))
+SELECT a.record_id, a.airline, a.arrival_year, a.arrival_month, m.scheduled, m.id AS flight_id
+FROM a LEFT JOIN (<carrier_months>) m ON m.carrier = a.airline AND m.year = a.arrival_year AND m.month = a.arrival_month
+""").replace("<arrival>", _SAS.format(c="arrdate")).replace("<record>", _INT.format(c="cicid", t="BIGINT")).replace(
+    "<carrier_months>", DIM_CARRIER_MONTH_SQL)
+
+LINK_TEMPERATURE_SQL = _expand("""
+WITH a AS (SELECT <record> AS record_id, <res> AS country_residence_code FROM ({clean_arrivals}))
+SELECT a.record_id, a.country_residence_code, c.average_temperature, c.id AS temperature_id
+FROM a LEFT JOIN (<countries>) c ON c.code = a.country_residence_code
+""").replace("<record>", _INT.format(c="cicid", t="BIGINT")).replace("<res>", _INT.format(c="i94res", t="INTEGER")).replace(
+    "<countries>", DIM_COUNTRY_SQL)
+
+LOAD_DEMOGRAPHICS_DIMENSION_SQL = _expand("""
+SELECT <key> AS id, city, state, race, count, median_age, male_population, female_population, total_population,
+  number_of_veterans, foreign_born, average_household_size, state_code
+FROM ({clean_demographics})
+""").replace("<key>", sql_key("city", "state", "state_code", "race"))
+
+LOAD_TEMPERATURES_DIMENSION_SQL = _expand("""
+SELECT <key> AS id, dt AS date, AverageTemperature AS average_temperature,
+  AverageTemperatureUncertainty AS average_temperature_uncertainty, City AS city, Country AS country,
+  Latitude AS latitude, Longitude AS longitude
+FROM ({clean_temperatures})
+""").replace("<key>", sql_key("dt", "City", "Country"))
+
+LOAD_ARRIVALS_WAREHOUSE_SQL = _expand("""
+SELECT <record> AS record_id, <yr> AS i94yr, <mon> AS i94mon, <res> AS country_residence_code, i94port,
+  a AS arrival_date, dd AS departure_date, i94addr AS state_code, <bir> AS i94bir, visatype, gender, airline,
+  <visa_key> AS visa_type_key, <date_key> AS arrival_date_id
+FROM (SELECT *, <arrival> AS a, <departure> AS dd FROM ({clean_arrivals}))
+""").replace("<arrival>", _SAS.format(c="arrdate")).replace("<departure>", _SAS.format(c="depdate")).replace(
+    "<record>", _INT.format(c="cicid", t="BIGINT")).replace("<yr>", _INT.format(c="i94yr", t="INTEGER")).replace(
+    "<mon>", _INT.format(c="i94mon", t="INTEGER")).replace("<res>", _INT.format(c="i94res", t="INTEGER")).replace(
+    "<bir>", _INT.format(c="i94bir", t="INTEGER")).replace("<visa_key>", sql_key("visatype")).replace(
+    "<date_key>", sql_key("a"))
