@@ -357,3 +357,48 @@ FROM (SELECT *, <arrival> AS a, <departure> AS dd FROM ({clean_arrivals}))
     "<mon>", _INT.format(c="i94mon", t="INTEGER")).replace("<res>", _INT.format(c="i94res", t="INTEGER")).replace(
     "<bir>", _INT.format(c="i94bir", t="INTEGER")).replace("<visa_key>", sql_key("visatype")).replace(
     "<date_key>", sql_key("a"))
+
+LOAD_FLIGHTS_DIMENSION_SQL = _expand("""
+SELECT <key> AS flight_key,
+  CAST(coalesce(
+    CASE WHEN regexp_full_match(data_dte, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime(data_dte, '%m/%d/%Y') END,
+    CASE WHEN regexp_full_match(data_dte, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(data_dte, '%Y-%m-%d') END) AS DATE)
+    AS flight_date,
+  usg_apt_id, usg_apt AS us_airport_code, fg_apt_id, fg_apt AS foreign_airport_code, airlineid,
+  carrier AS air_carrier_code, type AS flight_type, Scheduled AS scheduled, Charter AS charter
+FROM (SELECT *, row_number() OVER (PARTITION BY data_dte, usg_apt_id, usg_apt, usg_wac, fg_apt_id, fg_apt, fg_wac,
+        airlineid, carrier, carriergroup, type, Scheduled, Charter) - 1 AS copy FROM ({clean_flights}))
+""").replace("<key>", sql_key("data_dte", "usg_apt_id", "usg_apt", "usg_wac", "fg_apt_id", "fg_apt", "fg_wac",
+                              "airlineid", "carrier", "carriergroup", "type", "Scheduled", "Charter", "copy"))
+
+STREAM_PORT_DAILY_COUNTS_SQL = _expand("""
+SELECT i94port, d AS arrival_date, count(*) AS arrivals
+FROM (SELECT i94port, <arrival> AS d FROM ({clean_arrivals})) WHERE i94port IS NOT NULL AND d IS NOT NULL GROUP BY 1, 2
+""").replace("<arrival>", _SAS.format(c="arrdate"))
+
+STREAM_FIRST_DELIVERY_SQL = """
+SELECT cicid, i94yr, i94mon, arrdate, depdate, delivered_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY cicid, i94yr, i94mon
+    ORDER BY delivered_at, depdate NULLS FIRST, admnum NULLS FIRST, arrdate NULLS FIRST) AS rn
+  FROM arrivals WHERE cicid IS NOT NULL AND i94yr IS NOT NULL AND i94mon IS NOT NULL) WHERE rn = 1
+"""
+
+FACT_ARRIVALS_SQL = _expand("""
+WITH a AS (
+  SELECT CASE WHEN i94yr = floor(i94yr) AND i94yr BETWEEN 1 AND 9999 AND i94mon = floor(i94mon) AND i94mon BETWEEN 1 AND 12
+              AND cicid = floor(cicid) AND cicid >= 0 AND cicid < 10000000000
+         THEN (CAST(i94yr AS BIGINT) * 100 + CAST(i94mon AS BIGINT)) * 10000000000 + CAST(cicid AS BIGINT)
+         ELSE -<triple_key> - 1 END AS id,
+    <record> AS record_id, <yr> AS i94yr, <mon> AS i94mon, <res> AS country_residence_code, i94addr AS state_code,
+    d AS arrival_date, visatype, airline, <visa_key> AS visa_type_key, <date_key> AS arrival_date_id
+  FROM (SELECT *, <arrival> AS d FROM ({clean_arrivals})))
+SELECT a.*, s.id AS demographics_id, m.id AS flight_id, c.id AS temperature_id
+FROM a
+LEFT JOIN (<states>) s ON s.state_code = a.state_code
+LEFT JOIN (<carrier_months>) m ON m.carrier = a.airline AND m.year = year(a.arrival_date) AND m.month = month(a.arrival_date)
+LEFT JOIN (<countries>) c ON c.code = a.country_residence_code
+""").replace("<arrival>", _SAS.format(c="arrdate")).replace("<record>", _INT.format(c="cicid", t="BIGINT")).replace(
+    "<yr>", _INT.format(c="i94yr", t="INTEGER")).replace("<mon>", _INT.format(c="i94mon", t="INTEGER")).replace(
+    "<res>", _INT.format(c="i94res", t="INTEGER")).replace("<visa_key>", sql_key("visatype")).replace(
+    "<date_key>", sql_key("d")).replace("<triple_key>", sql_key("i94yr", "i94mon", "cicid")).replace(
+    "<states>", DIM_STATE_SQL).replace("<carrier_months>", DIM_CARRIER_MONTH_SQL).replace("<countries>", DIM_COUNTRY_SQL)
