@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,8 +81,13 @@ def validate_flight_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables and return all rows read back."""
     checked = report_rule_breaks(inputs.source(spark, data_dir, "flight_traffic"))
     root = run_folder(spark, "traffic-validation")
-    write_table(checked.where(F.size("reasons") == 0).drop("reasons"), f"{root}/valid")
-    write_table(checked.where(F.size("reasons") > 0), f"{root}/quarantine")
+    # Computed once (kept, spilling to disk) for its two writes.
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(checked.where(F.size("reasons") == 0).drop("reasons"), f"{root}/valid")
+        write_table(checked.where(F.size("reasons") > 0), f"{root}/quarantine")
+    finally:
+        checked.unpersist()
     cols = ["Year", "Month", "usg_apt_id", "fg_apt_id", "airlineid", "data_dte", "Total"]
     valid = spark.read.parquet(f"{root}/valid").select(*cols, F.array().cast("array<string>").alias("reasons"))
     bad = spark.read.parquet(f"{root}/quarantine").select(*cols, "reasons")
