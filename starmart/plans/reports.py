@@ -378,3 +378,52 @@ FROM (SELECT cicid, i94yr, i94mon, visatype, <departure> AS dd,
       FROM {_latest("visatype", "dtaddto")})
 WHERE u IS NOT NULL AND (dd > u OR (dd IS NULL AND u < DATE '2018-06-30'))
 """)
+
+
+# Travel mode codes of the register.
+TRAVEL_MODES = {1: "air", 2: "sea", 3: "land", 9: "not reported"}
+
+
+def arrivals_by_port_and_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per file month, port of admission and travel mode, for sizing port staffing by
+    mode. Modes other than the four register codes, and missing modes, are reported as 'other'."""
+    held = inputs.arrivals_holding(spark, data_dir, "i94port")
+    code = to_int("i94mode")
+    mode = F.coalesce(*[F.when(code == k, F.lit(v)) for k, v in TRAVEL_MODES.items()], F.lit("other"))
+    return held.groupBy(to_int("i94yr").alias("i94yr"), to_int("i94mon").alias("i94mon"), "i94port",
+                        mode.alias("mode")).agg(F.count(F.lit(1)).alias("arrivals"))
+
+
+def visa_overstay_rate(spark: SparkSession, data_dir: str, as_of: _dt.date = OVERSTAY_AS_OF) -> DataFrame:
+    """Per visa type and residence code: records with a readable admitted-until date (latest
+    version of each record), how many overstayed (left after that date, or had not left by
+    ``as_of`` although it had passed), and the share that overstayed."""
+    records = latest_versions(inputs.source(spark, data_dir, "arrivals"),
+                              ["cicid", "i94yr", "i94mon", "visatype", "i94res", "depdate", "dtaddto"], None)
+    until, dep = parse_mmddyyyy("dtaddto"), sas_to_date("depdate")
+    cutoff = F.lit(as_of)
+    over = (dep > until) | (dep.isNull() & (until < cutoff))
+    rows = records.where(until.isNotNull()).select("visatype", to_int("i94res").alias("residence_code"),
+                                                   over.alias("over"))
+    out = rows.groupBy("visatype", "residence_code").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("over").alias("overstays"))
+    return out.withColumn("overstay_pct", ratio(F.col("overstays"), F.col("records"), 100.0))
+
+
+ARRIVALS_BY_PORT_AND_MODE_SQL = _sql(f"""
+SELECT {_INT.format(c='i94yr')} AS i94yr, {_INT.format(c='i94mon')} AS i94mon, i94port,
+  CASE {_INT.format(c='i94mode')} WHEN 1 THEN 'air' WHEN 2 THEN 'sea' WHEN 3 THEN 'land' WHEN 9 THEN 'not reported'
+       ELSE 'other' END AS mode, count(*) AS arrivals
+FROM arrivals WHERE i94port IS NOT NULL GROUP BY 1, 2, 3, 4
+""")
+
+VISA_OVERSTAY_RATE_SQL = _sql(f"""
+SELECT visatype, residence_code, count(*) AS records, count(*) FILTER (WHERE over) AS overstays,
+  100.0 * count(*) FILTER (WHERE over) / count(*) AS overstay_pct
+FROM (SELECT visatype, {_INT.format(c='i94res')} AS residence_code,
+        coalesce(dd > u, false) OR (dd IS NULL AND u < DATE '2018-06-30') AS over, u
+      FROM (SELECT visatype, i94res, <departure> AS dd,
+              CASE WHEN regexp_full_match(dtaddto, '[0-9]{{8}}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS u
+            FROM {_latest("visatype", "i94res", "dtaddto")}))
+WHERE u IS NOT NULL GROUP BY 1, 2
+""")

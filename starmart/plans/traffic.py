@@ -118,3 +118,28 @@ SELECT upper(usg_apt) AS usg_apt, CAST(sum(Scheduled) AS BIGINT) AS scheduled, C
        ELSE 100.0 * sum(Charter) / (coalesce(sum(Scheduled), 0) + coalesce(sum(Charter), 0)) END AS charter_pct
 FROM flight_traffic WHERE usg_apt IS NOT NULL GROUP BY 1
 """
+
+
+def carrier_route_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers per carrier, route and year, with the change from the carrier's passengers
+    on the same route the year before (NULL when the route was not flown that year)."""
+    t = inputs.source(spark, data_dir, "flight_traffic").where(
+        F.col("carrier").isNotNull() & F.col("usg_apt_id").isNotNull() & F.col("fg_apt_id").isNotNull())
+    keys = ["carrier", "usg_apt_id", "fg_apt_id"]
+    yearly = t.groupBy(*keys, "Year").agg(F.sum("Total").cast("bigint").alias("passengers"))
+    before = yearly.select(*keys, (F.col("Year") + 1).alias("Year"), F.col("passengers").alias("prev_passengers"))
+    joined = yearly.join(before, keys + ["Year"], "left")
+    return joined.select(*keys, "Year", "passengers", "prev_passengers",
+                         ratio(F.col("passengers") - F.col("prev_passengers"), F.col("prev_passengers"), 100.0)
+                         .alias("growth_pct"))
+
+
+CARRIER_ROUTE_GROWTH_SQL = """
+WITH y AS (SELECT carrier, usg_apt_id, fg_apt_id, Year, CAST(sum(Total) AS BIGINT) AS passengers FROM flight_traffic
+           WHERE carrier IS NOT NULL AND usg_apt_id IS NOT NULL AND fg_apt_id IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT y.carrier, y.usg_apt_id, y.fg_apt_id, y.Year, y.passengers, p.passengers AS prev_passengers,
+  CASE WHEN p.passengers IS NULL OR p.passengers = 0 THEN NULL
+       ELSE 100.0 * (y.passengers - p.passengers) / p.passengers END AS growth_pct
+FROM y LEFT JOIN y p ON p.carrier = y.carrier AND p.usg_apt_id = y.usg_apt_id AND p.fg_apt_id = y.fg_apt_id
+  AND p.Year = y.Year - 1
+"""
