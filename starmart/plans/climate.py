@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
 from starmart.model.dimensions import normalised_country
+from starmart.operators.joins import join_small
 from starmart.plans import inputs
 
 # Reference period of the monthly anomalies.
@@ -48,9 +49,11 @@ def impute_missing_temperatures(spark: SparkSession, data_dir: str) -> DataFrame
     city = ["City", "Country", "Latitude", "Longitude"]
     t = F.col("AverageTemperature")
     present = t.isNotNull() & ~F.isnan(t)
-    # Means per city and calendar month are pre-aggregated, then joined back to the rows.
+    # Means per city and calendar month (at most twelve per city) are pre-aggregated, then
+    # broadcast back to the rows after their size is checked, so a city with many rows is
+    # never gathered into one task.
     means = temps.where(present).groupBy(*city, F.month("dt").alias("_moy")).agg(F.avg(t).alias("_mean"))
-    joined = temps.withColumn("_moy", F.month("dt")).join(means, city + ["_moy"], "left")
+    joined = join_small(temps.withColumn("_moy", F.month("dt")), means, city + ["_moy"], "left")
     return joined.select(
         "dt", *city,
         F.when(present, t).otherwise(F.col("_mean")).alias("filled_temperature"),

@@ -402,3 +402,34 @@ LEFT JOIN (<countries>) c ON c.code = a.country_residence_code
     "<res>", _INT.format(c="i94res", t="INTEGER")).replace("<visa_key>", sql_key("visatype")).replace(
     "<date_key>", sql_key("d")).replace("<triple_key>", sql_key("i94yr", "i94mon", "cicid")).replace(
     "<states>", DIM_STATE_SQL).replace("<carrier_months>", DIM_CARRIER_MONTH_SQL).replace("<countries>", DIM_COUNTRY_SQL)
+
+
+# Arrivals per visa type and calendar year through the published star schema, in Spark SQL.
+WAREHOUSE_VISA_YEAR_STATEMENT = """
+SELECT c.arrival_year, v.visatype, count(*) AS arrivals, count(DISTINCT f.arrival_date) AS days
+FROM fact_arrivals f
+JOIN dim_visa v ON v.visa_type_key = f.visa_type_key
+JOIN dim_calendar c ON c.id = f.arrival_date_id
+GROUP BY c.arrival_year, v.visatype
+"""
+
+
+def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the arrivals warehouse, expose its tables as SQL views and report arrivals per
+    visa type and year with a SQL statement over them."""
+    from starmart.sources.views import run_sql
+
+    root = run_folder(spark, "warehouse-sql")
+    fact = pipelines.load_arrivals_warehouse(spark, inputs.source(spark, data_dir, "arrivals"), root)
+    tables = {
+        "fact_arrivals": fact,
+        "dim_visa": spark.read.parquet(f"{root}/dim_visa"),
+        "dim_calendar": spark.read.parquet(f"{root}/dim_calendar"),
+    }
+    return run_sql(spark, tables, WAREHOUSE_VISA_YEAR_STATEMENT)
+
+
+WAREHOUSE_SQL_SQL = _expand("""
+SELECT CAST(year(d) AS INTEGER) AS arrival_year, visatype, count(*) AS arrivals, count(DISTINCT d) AS days
+FROM (SELECT <arrival> AS d, visatype FROM ({clean_arrivals})) GROUP BY 1, 2
+""").replace("<arrival>", _SAS.format(c="arrdate"))
