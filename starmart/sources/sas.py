@@ -1,0 +1,106 @@
+"""Reading the arrivals register from SAS files (SAS7BDAT, or SAS transport/XPORT).
+
+The register arrives as one statistical file per month. Spark lists the files (the
+``binaryFile`` source, without reading their content), one task decodes each file with
+pandas' chunked SAS reader inside ``mapInPandas``, and the rows come out in the declared
+register schema, so a large set of monthly files is decoded in parallel and no file is ever
+held in memory whole. SAS has a single numeric missing value and blank text for missing
+characters; both become NULL. Columns that the file stores as SAS dates come back from pandas
+as timestamps and are turned back into day numbers, the register's own encoding.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from urllib.parse import urlparse
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+
+from starmart.sources.schemas import ARRIVALS
+
+# Register columns stored in the SAS files (the load's delivery time is not one of them).
+REGISTER_SCHEMA = StructType([f for f in ARRIVALS.fields if f.name != "delivered_at"])
+# Rows decoded per pandas chunk.
+DEFAULT_CHUNK_ROWS = 100_000
+_EPOCH = pd.Timestamp("1960-01-01")
+# pandas decodes a transport-file zero (all bytes 0) as 16**-65 instead of 0.
+_XPORT_ZERO = 16.0 ** -65
+
+
+def _local_path(path: str) -> str:
+    parsed = urlparse(path)
+    if parsed.scheme in ("", "file"):
+        return parsed.path
+    return path
+
+
+def _open(path: str):
+    local = _local_path(path)
+    if local != path:
+        return local
+    try:
+        import fsspec
+    except ImportError as exc:
+        raise RuntimeError(f"cannot open {path}: install fsspec for remote file systems") from exc
+    return fsspec.open(path, "rb").open()
+
+
+def _typed(chunk: pd.DataFrame, schema: StructType) -> pd.DataFrame:
+    by_name = {str(c).lower(): c for c in chunk.columns}
+    out = {}
+    for field in schema.fields:
+        source = by_name.get(field.name.lower())
+        if source is None:
+            out[field.name] = pd.Series([None] * len(chunk), dtype="object")
+            continue
+        col = chunk[source]
+        if isinstance(field.dataType, DoubleType):
+            if pd.api.types.is_datetime64_any_dtype(col):
+                col = (col - _EPOCH) / pd.Timedelta(days=1)
+            values = pd.to_numeric(col, errors="coerce").astype("float64")
+            out[field.name] = values.mask(values.abs() == _XPORT_ZERO, 0.0)
+        else:
+            text = col.map(lambda v: v.decode("utf-8") if isinstance(v, bytes) else v)
+            text = text.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) or str(v).strip() == ""
+                            else str(v))
+            out[field.name] = text.astype("object")
+    return pd.DataFrame(out)
+
+
+def _decoder(schema: StructType, file_format: str | None, chunk_rows: int, encoding: str):
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, modified in zip(batch["path"], batch["modificationTime"]):
+                reader = pd.read_sas(_open(path), format=file_format, chunksize=chunk_rows, encoding=encoding)
+                with reader:
+                    for chunk in reader:
+                        rows = _typed(chunk, schema)
+                        rows["source_file"] = path
+                        rows["delivered_at"] = modified
+                        yield rows
+    return decode
+
+
+def read_sas_files(
+    spark: SparkSession,
+    path: str,
+    schema: StructType = REGISTER_SCHEMA,
+    file_format: str | None = None,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    encoding: str = "utf-8",
+) -> DataFrame:
+    """Read every SAS file matching ``path`` (a folder, file or glob) into ``schema``, plus the
+    file each row came from (``source_file``) and the file's modification time
+    (``delivered_at``). ``file_format`` is ``'sas7bdat'`` or ``'xport'``; ``None`` lets pandas
+    infer it from the file name."""
+    files = spark.read.format("binaryFile").load(path).select("path", "modificationTime")
+    n = max(files.count(), 1)
+    out_schema = StructType(list(schema.fields) + [
+        StructField("source_file", StringType(), True), StructField("delivered_at", TimestampType(), True)])
+    # One file per task: the file list is spread so each task decodes one file.
+    spread = files.repartition(n, F.col("path"))
+    return spread.mapInPandas(_decoder(schema, file_format, chunk_rows, encoding), out_schema)

@@ -1,0 +1,38 @@
+"""The SAS reader on transport files built here from made-up register rows."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+from starmart.sources.sas import REGISTER_SCHEMA, read_sas_files
+from tests.xport import write_xport
+
+COLUMNS = [(f.name, "num" if f.dataType.typeName() == "double" else "char") for f in REGISTER_SCHEMA.fields]
+
+
+def _row(**values):
+    return tuple(values.get(name) for name, _ in COLUMNS)
+
+
+def test_reads_each_file_in_parallel_with_missing_values(spark):
+    folder = tempfile.mkdtemp(prefix="starmart-test-sas-")
+    # Made-up register rows: ordinary values, missing numbers and blank text, a long flight
+    # number and admission numbers beyond 32-bit range.
+    first = [
+        _row(cicid=1.0, i94yr=2016.0, i94mon=4.0, arrdate=20545.0, i94port="NYC", visatype="B2", admnum=55000000001.0),
+        _row(cicid=2.0, i94yr=2016.0, i94mon=4.0, arrdate=None, i94port="", visatype="WT", depdate=-0.5),
+    ]
+    second = [_row(cicid=3.0, i94yr=2016.0, i94mon=5.0, arrdate=20580.25, fltno="0" * 300, gender="F",
+                   i94bir=-3.0, biryear=1980.0, count=0.0, i94visa=-0.0)]
+    write_xport(os.path.join(folder, "apr16.xpt"), COLUMNS, first)
+    write_xport(os.path.join(folder, "may16.xpt"), COLUMNS, second)
+    df = read_sas_files(spark, folder, file_format="xport")
+    rows = {r.cicid: r for r in df.collect()}
+    assert set(rows) == {1.0, 2.0, 3.0}
+    assert rows[1.0].arrdate == 20545.0 and rows[1.0].admnum == 55000000001.0 and rows[1.0].i94port == "NYC"
+    assert rows[2.0].arrdate is None and rows[2.0].i94port is None and rows[2.0].depdate == -0.5
+    assert rows[3.0]["count"] == 0.0 and rows[3.0].i94visa == 0.0
+    assert rows[3.0].fltno == "0" * 300 and rows[3.0].i94bir == -3.0 and rows[3.0].arrdate == 20580.25
+    assert rows[1.0].source_file.endswith("apr16.xpt") and rows[3.0].delivered_at is not None
+    assert df.columns[:len(COLUMNS)] == [c for c, _ in COLUMNS]

@@ -1,0 +1,80 @@
+"""A minimal writer of SAS transport (XPORT version 5) files, used to build test inputs for
+the SAS reader: header records, one 140-byte descriptor per variable, then fixed-width
+observations with numbers as IBM hexadecimal floats."""
+
+from __future__ import annotations
+
+import math
+import struct
+
+_STAMP = "01JAN16:00:00:00"
+
+
+def _record(text: str) -> bytes:
+    return text.ljust(80).encode("ascii")
+
+
+def _ibm(value) -> bytes:
+    if value is None or (isinstance(value, float) and math.isnan(value)):
+        return b"\x2e" + b"\x00" * 7
+    x = float(value)
+    if x == 0:
+        return b"\x00" * 8
+    sign = 0x80 if x < 0 else 0
+    x = abs(x)
+    exponent = 0
+    while x >= 1:
+        x /= 16
+        exponent += 1
+    while x < 1 / 16:
+        x *= 16
+        exponent -= 1
+    mantissa = int(round(x * 2**56))
+    if mantissa >= 2**56:
+        mantissa //= 16
+        exponent += 1
+    return bytes([sign | (exponent + 64)]) + mantissa.to_bytes(7, "big")
+
+
+def write_xport(path: str, columns: list[tuple[str, str]], rows: list[tuple], name: str = "ARRIVALS") -> None:
+    """Write ``rows`` with ``columns`` given as (name, 'num' or 'char') pairs."""
+    widths = []
+    for i, (col, kind) in enumerate(columns):
+        if kind == "num":
+            widths.append(8)
+        else:
+            longest = max([len((r[i] or "").encode("utf-8")) for r in rows] + [1])
+            widths.append(longest)
+    out = bytearray()
+    out += _record("HEADER RECORD*******LIBRARY HEADER RECORD!!!!!!!000000000000000000000000000000")
+    out += _record("SAS     SAS     SASLIB  9.1     Linux   " + " " * 24 + _STAMP)
+    out += _record(_STAMP)
+    out += _record("HEADER RECORD*******MEMBER  HEADER RECORD!!!!!!!000000000000000001600000000140")
+    out += _record("HEADER RECORD*******DSCRPTR HEADER RECORD!!!!!!!000000000000000000000000000000")
+    out += _record("SAS     " + name.ljust(8) + "SASDATA 9.1     Linux   " + " " * 24 + _STAMP)
+    out += _record(_STAMP + " " * 16 + " " * 40 + "DATA    ")
+    out += _record(f"HEADER RECORD*******NAMESTR HEADER RECORD!!!!!!!000000{len(columns):04d}00000000000000000000")
+    names = bytearray()
+    position = 0
+    for i, ((col, kind), width) in enumerate(zip(columns, widths)):
+        names += struct.pack(
+            ">hhhh8s40s8shhh2s8shhl52s", 1 if kind == "num" else 2, 0, width, i + 1,
+            col.upper().ljust(8).encode("ascii"), b" " * 40, b" " * 8, 0, 0, 0, b"\x00\x00", b" " * 8, 0, 0,
+            position, b"\x00" * 52)
+        position += width
+    if len(names) % 80:
+        names += b" " * (80 - len(names) % 80)
+    out += names
+    out += _record("HEADER RECORD*******OBS     HEADER RECORD!!!!!!!000000000000000000000000000000")
+    body = bytearray()
+    for row in rows:
+        for value, (col, kind), width in zip(row, columns, widths):
+            if kind == "num":
+                body += _ibm(value)
+            else:
+                body += (value or "").encode("utf-8").ljust(width, b" ")
+    if len(body) % 80:
+        body += b" " * (80 - len(body) % 80)
+    out += body
+    with open(path, "wb") as f:
+        f.write(bytes(out))
