@@ -105,6 +105,11 @@ def _audit_keyed(source: str, df: DataFrame, required, key) -> DataFrame:
     )
 
 
+def all_present(df: DataFrame, cols) -> object:
+    """True when every one of ``cols`` holds a value."""
+    return _all_present(df, cols)
+
+
 def _all_present(df: DataFrame, cols) -> object:
     cond = None
     for c in cols:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -92,30 +92,50 @@ def load_arrivals_warehouse(spark: SparkSession, arrivals: DataFrame, root: str)
     return fact
 
 
+AUDIT_SCHEMA = "source string, rows_in bigint, dropped_missing bigint, dropped_duplicate bigint, rows_out bigint"
+
+
+def _observed_load(spark: SparkSession, source_name: str, raw: DataFrame, complete, clean, build,
+                   root: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Publish ``build(clean(raw))`` while counting rows read and complete rows during the same
+    scan (``DataFrame.observe``); rows kept come from the written table's footers, so the audit
+    costs no extra pass over the source."""
+    observation = Observation(f"{name}-audit")
+    observed = raw.observe(observation, F.count(F.lit(1)).alias("rows_in"), F.count_if(complete).alias("complete"))
+    dim = _publish(spark, build(clean(observed)), root, name)
+    metrics = observation.get
+    rows_in, kept_complete = int(metrics["rows_in"]), int(metrics["complete"])
+    rows_out = dim.count()
+    _require_rows({name: dim})
+    audit = spark.createDataFrame(
+        [(source_name, rows_in, rows_in - kept_complete, kept_complete - rows_out, rows_out)], AUDIT_SCHEMA)
+    return dim, audit
+
+
 def load_demographics_dimension(spark: SparkSession, demographics: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Clean city demographics and publish ``dim_demographics``. Returns the published table
     and the cleaning audit (rows read, dropped as incomplete, dropped as repeats, kept)."""
-    dim = _publish(spark, dims.dim_demographics(cleaners.clean_demographics(demographics)), root,
-                   "dim_demographics")
-    _require_rows({"dim_demographics": dim})
-    return dim, cleaners.audit_demographics(demographics)
+    complete = cleaners.all_present(demographics, cleaners.DEMOGRAPHICS_REQUIRED)
+    return _observed_load(spark, "city_demographics", demographics, complete, cleaners.clean_demographics,
+                          dims.dim_demographics, root, "dim_demographics")
 
 
 def load_flights_dimension(spark: SparkSession, flights: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Clean the traffic report and publish ``dim_flight``. Returns the published table and the
-    cleaning audit (rows read and kept)."""
-    dim = _publish(spark, dims.dim_flight(cleaners.clean_flights(flights)), root, "dim_flight")
-    _require_rows({"dim_flight": dim})
-    return dim, cleaners.audit_flights(flights)
+    cleaning audit (rows read and kept; the report keeps repeats)."""
+    kept = [c for c in flights.columns if c not in cleaners.FLIGHT_DROPPED_COLUMNS]
+    complete = cleaners.any_present(flights, kept)
+    dim, audit = _observed_load(spark, "flight_traffic", flights, complete, cleaners.clean_flights,
+                                dims.dim_flight, root, "dim_flight")
+    return dim, audit
 
 
 def load_temperatures_dimension(spark: SparkSession, temperatures: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Clean city temperatures and publish ``dim_temperature``. Returns the published table and
     the cleaning audit."""
-    dim = _publish(spark, dims.dim_temperature(cleaners.clean_temperatures(temperatures)), root,
-                   "dim_temperature")
-    _require_rows({"dim_temperature": dim})
-    return dim, cleaners.audit_temperatures(temperatures)
+    complete = cleaners.all_present(temperatures, cleaners.TEMPERATURE_REQUIRED)
+    return _observed_load(spark, "city_temperatures", temperatures, complete, cleaners.clean_temperatures,
+                          dims.dim_temperature, root, "dim_temperature")
 
 
 def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], root: str,

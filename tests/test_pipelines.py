@@ -128,3 +128,19 @@ def test_staging_flags_each_rule(spark):
     assert got[None] == (True, ["missing_record_key"])
     assert got[3] == (True, ["bad_arrival_date", "negative_age"])
     assert got[4] == (True, ["departure_before_arrival"])
+
+
+def test_dimension_loads_report_their_audit_from_one_pass(spark, small_dir):
+    from starmart.model import pipelines
+
+    root = _fresh_root()
+    for load, name in ((pipelines.load_demographics_dimension, "city_demographics"),
+                       (pipelines.load_flights_dimension, "flight_traffic"),
+                       (pipelines.load_temperatures_dimension, "city_temperatures")):
+        dim, audit = load(spark, inputs.source(spark, small_dir, name), root)
+        expected = {r.source: tuple(r) for r in cleaners.cleaning_audit(
+            *[inputs.source(spark, small_dir, n) for n in
+              ("arrivals", "flight_traffic", "city_temperatures", "city_demographics")]).collect()}
+        got = audit.first()
+        assert tuple(got) == expected[name]
+        assert got.rows_out == dim.count()
