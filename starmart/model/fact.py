@@ -10,6 +10,8 @@ from starmart.functions.keys import fact_record_id, surrogate_key
 from starmart.functions.numbers import to_int
 from starmart.model.dimensions import is_valid_label
 from starmart.operators.joins import join_small
+from starmart.session import run_concurrently
+from starmart.sources.tables import stage
 
 # Columns of the fact as the arrivals load publishes it.
 FACT_COLUMNS = (
@@ -97,7 +99,12 @@ def linked_facts(clean_arrivals: DataFrame, dim_state: DataFrame, dim_carrier_mo
 def link_facts(facts: DataFrame, dim_state: DataFrame, dim_carrier_month: DataFrame, dim_country: DataFrame,
                stored_dimensions: bool = False) -> DataFrame:
     """Resolve the three roll-up keys of :func:`arrival_facts` rows built ``with_id``."""
-    keep = not stored_dimensions
+    if not stored_dimensions:
+        # Materialise the three roll-ups side by side; the size checks then read footers.
+        dim_state, dim_carrier_month, dim_country = run_concurrently([
+            lambda: stage(dim_state, "join-side"), lambda: stage(dim_carrier_month, "join-side"),
+            lambda: stage(dim_country, "join-side")])
+    keep = False
     facts = link_state(facts, dim_state, keep)
     facts = link_carrier_month(facts, dim_carrier_month, keep)
     facts = link_country(facts, dim_country, keep)

@@ -28,6 +28,7 @@ from starmart.operators.quality import (
     not_empty_report,
     primary_key_report,
 )
+from starmart.session import run_concurrently
 from starmart.sources.tables import is_complete, read_table, table_path, write_table
 
 # Partitioning of published tables.
@@ -81,10 +82,12 @@ def load_arrivals_warehouse(spark: SparkSession, arrivals: DataFrame, root: str)
     """
     facts = arrival_facts(cleaners.clean_arrivals(arrivals)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        visa = _publish(spark, dims.dim_visa(facts), root, "dim_visa")
-        calendar = _publish(
-            spark, dims.calendar_members(facts.select(F.col("arrival_date").alias("arrdate"))), root,
-            "dim_calendar", CALENDAR_PARTITIONS, cluster=True)
+        facts.count()
+        visa, calendar = run_concurrently([
+            lambda: _publish(spark, dims.dim_visa(facts), root, "dim_visa"),
+            lambda: _publish(spark, dims.calendar_members(facts.select(F.col("arrival_date").alias("arrdate"))),
+                             root, "dim_calendar", CALENDAR_PARTITIONS, cluster=True),
+        ])
         fact = _publish(spark, facts.select(*FACT_COLUMNS), root, FACT_TABLE, FACT_PARTITIONS)
     finally:
         facts.unpersist()
@@ -159,6 +162,7 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], root:
     published: dict[str, DataFrame] = {}
     base = arrival_facts(arrivals, with_id=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        base.count()
         builders = {
             "dim_visa": (lambda: dims.dim_visa(base), (), False),
             "dim_calendar": (lambda: dims.calendar_members(base.select(F.col("arrival_date").alias("arrdate"))),
@@ -170,19 +174,25 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], root:
             "dim_state": (lambda: dims.dim_state(demographics), (), False),
             "dim_carrier_month": (lambda: dims.dim_carrier_month(flights), (), False),
         }
-        for name in DIMENSION_TABLES:
+        def publish(name):
             build, parts, cluster = builders[name]
-            published[name] = _publish(spark, build(), root, name, parts, cluster, resume)
+            return _publish(spark, build(), root, name, parts, cluster, resume)
+
+        # The dimensions are independent of each other: their jobs run side by side.
+        results = run_concurrently([lambda n=name: publish(n) for name in DIMENSION_TABLES])
+        published.update(zip(DIMENSION_TABLES, results))
         fact = link_facts(base, published["dim_state"], published["dim_carrier_month"], published["dim_country"],
                           stored_dimensions=True)
         published[FACT_TABLE] = _publish(spark, fact, root, FACT_TABLE, FACT_PARTITIONS, False, resume)
     finally:
         base.unpersist()
 
-    summary = not_empty_report(published).collect()
-    pk = primary_key_report([(n, published[n], k) for n, k in PRIMARY_KEYS.items()]).collect()
-    fk = foreign_key_report(published[FACT_TABLE],
-                            [(fk, published[dim], key) for fk, dim, key in FOREIGN_KEYS]).collect()
+    summary, pk, fk = run_concurrently([
+        lambda: not_empty_report(published).collect(),
+        lambda: primary_key_report([(n, published[n], k) for n, k in PRIMARY_KEYS.items()]).collect(),
+        lambda: foreign_key_report(published[FACT_TABLE],
+                                   [(fk, published[dim], key) for fk, dim, key in FOREIGN_KEYS]).collect(),
+    ])
     failed = [r for r in summary + pk + fk if not r.passed]
     if failed:
         raise QualityCheckError("warehouse checks failed for: " + ", ".join(str(r[0]) for r in failed), failed)

@@ -14,6 +14,7 @@ from starmart.model.fact import arrival_facts, link_country
 from starmart.model.records import latest_versions
 from starmart.operators.joins import join_small
 from starmart.plans import inputs
+from starmart.plans.warehouse import DIM_CARRIER_MONTH_SQL, DIM_COUNTRY_SQL
 from starmart.sources.tables import stage
 
 
@@ -427,3 +428,22 @@ FROM (SELECT visatype, {_INT.format(c='i94res')} AS residence_code,
             FROM {_latest("visatype", "i94res", "dtaddto")}))
 WHERE u IS NOT NULL GROUP BY 1, 2
 """)
+
+CARRIER_ARRIVALS_VS_PASSENGERS_SQL = _sql("""
+WITH a AS (SELECT airline AS carrier, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, count(*) AS arrivals
+           FROM (SELECT airline, <arrival> AS d FROM (<clean_arrivals>)) WHERE airline IS NOT NULL AND d IS NOT NULL
+           GROUP BY 1, 2, 3),
+m AS (""" + DIM_CARRIER_MONTH_SQL + """)
+SELECT a.carrier, a.year, a.month, a.arrivals, CAST(m.scheduled + m.charter AS BIGINT) AS passengers,
+  CASE WHEN m.scheduled + m.charter IS NULL OR m.scheduled + m.charter = 0 THEN NULL
+       ELSE a.arrivals / (m.scheduled + m.charter) END AS coverage
+FROM a LEFT JOIN m ON m.carrier = a.carrier AND m.year = a.year AND m.month = a.month
+""")
+
+ARRIVALS_BY_ORIGIN_TEMPERATURE_SQL = _sql(f"""
+WITH a AS (SELECT {_INT.format(c='i94res')} AS code FROM (<clean_arrivals>)),
+c AS (""" + DIM_COUNTRY_SQL + """)
+SELECT CAST(floor(c.average_temperature / 5) * 5 AS DOUBLE) AS band, count(*) AS arrivals, count(DISTINCT a.code) AS countries
+FROM a LEFT JOIN c ON c.code = a.code GROUP BY 1
+""")
+

@@ -8,15 +8,22 @@ folder ``DataFrame.checkpoint`` uses), never a machine-local temporary folder. O
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_SETUP = threading.Lock()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, setting one up for local sessions that lack it."""
+    with _SETUP:
+        return _checkpoint_root(spark)
+
+
+def _checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -33,3 +40,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job, below the checkpoint folder."""
     return f"{checkpoint_root(spark)}/starmart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks, max_workers: int = 4) -> list:
+    """Run independent Spark actions from separate threads and return their results in order.
+
+    Spark schedules jobs submitted from different threads at the same time, so independent
+    writes or checks that each leave most executors idle (a small dimension, a one-file
+    source) overlap instead of queueing. The first error is raised after all tasks finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
