@@ -47,6 +47,15 @@ def _as_undirected(pairs: DataFrame) -> DataFrame:
         p.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct()
 
 
+def _fingerprint(e: DataFrame) -> tuple:
+    """Size and two order-independent hash sums of a distinct edge set: equal fingerprints
+    mean an unchanged edge set (a false match needs two 64-bit hash sums to collide at once).
+    Read from the staged edges, so it costs a scan of a small Parquet table, not a shuffle."""
+    row = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")),
+                F.sum(F.hash("dst", "src").cast("decimal(38,0)"))).first()
+    return tuple(row)
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
@@ -59,12 +68,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node")))
     nodes = nodes.where("node IS NOT NULL").distinct()
     e = stage(undirected_edges(edges, src, dst), "components")
+    previous = _fingerprint(e)
     for _ in range(max_rounds):
-        nxt = stage(_as_undirected(_small_star(_as_undirected(_large_star(e)))), "components")
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        e = stage(_as_undirected(_small_star(_as_undirected(_large_star(e)))), "components")
+        current = _fingerprint(e)
+        if current == previous:
             break
+        previous = current
     else:
         raise RuntimeError("connected components did not converge")
     # Converged: every node points at its component's smallest id, which has no smaller neighbour.
