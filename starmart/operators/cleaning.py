@@ -83,7 +83,7 @@ def drop_missing_rows(
     raise ValueError(f"how must be 'any' or 'all', not {how!r}")
 
 
-def _order_struct(df: DataFrame, order: Sequence[str], nulls_last: bool) -> list[Column]:
+def _order_struct(order: Sequence[str], nulls_last: bool) -> list[Column]:
     fields = []
     for i, name in enumerate(order):
         if nulls_last:
@@ -115,7 +115,7 @@ def pick_one_per_key(
     rest = [c for c in df.columns if c not in keys]
     order = list(rest if order is None else order)
     payload = [c for c in rest if c not in order]
-    fields = _order_struct(df, order, nulls_last)
+    fields = _order_struct(order, nulls_last)
     fields += [qcol(c).alias(f"p{i}") for i, c in enumerate(payload)]
     agg = (F.max if largest else F.min)(F.struct(*fields)).alias("_pick")
     aggs = [agg] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
