@@ -15,7 +15,7 @@ from starmart.operators.joins import DEFAULT_BROADCAST_ROWS
 from starmart.sources.tables import stage
 
 # Rounds between lineage cuts.
-CHECKPOINT_EVERY = 15
+CHECKPOINT_EVERY = 6
 
 
 def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -97,13 +97,17 @@ def weighted_pagerank(
     """Weighted PageRank on an undirected graph.
 
     ``edges`` holds one row per undirected edge with a positive weight. Solves
-    ``r(v) = (1 - d) / N + d * sum_u r(u) * w(u, v) / W(u)`` by power iteration, where ``W(u)`` is
-    the total weight at ``u`` and ``N`` the number of nodes; stops when the largest change of a
-    rank between rounds is below ``tolerance``. Returns ``(node, rank)``; ranks sum to 1.
-
-    Each round joins the transition table to the current ranks and sums the inflow per node.
-    When the node count is at most ``broadcast_rows`` the ranks are broadcast, so a round
-    shuffles only the per-node sums; otherwise the ranks are joined by a shuffle.
+    ``r(v) = (1 - d) / N + d * sum_u r(u) * w(u, v) / W(u)``, where ``W(u)`` is the total weight
+    at ``u`` and ``N`` the number of nodes; stops when the largest change of a rank between
+    rounds is below ``tolerance``. Returns ``(node, rank)``; ranks sum to 1.
+
+    The walk on an undirected graph has real eigenvalues, so the power iteration is
+    accelerated with Chebyshev weights (Golub and Van Loan, "Matrix Computations", 10.1.5):
+    ``x(k+1) = w(k+1) * (T(x(k)) - x(k-1)) + x(k-1)``, which needs about a third of the rounds
+    of the plain iteration for the same error. Each node's state row carries its current and
+    previous rank; one round is one join of the transition table (with a marked self-loop per
+    node that carries the state along) to the state, broadcast when the node count is at most
+    ``broadcast_rows``, and one aggregation per node.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -112,35 +116,40 @@ def weighted_pagerank(
         F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
     directed = directed.groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out_weight = directed.groupBy("src").agg(F.sum("w").alias("total"))
-    # Transition probabilities scaled by the damping factor.
-    transition = directed.join(out_weight, "src").select(
-        "src", "dst", (F.lit(damping) * F.col("w") / F.col("total")).alias("p"))
-    transition = stage(transition, "pagerank")
+    moves = directed.join(out_weight, "src").select(
+        "src", "dst", (F.lit(damping) * F.col("w") / F.col("total")).alias("p"), F.lit(False).alias("own"))
+    own = out_weight.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("own"))
+    transition = stage(moves.unionByName(own), "pagerank")
     n = out_weight.count()
     if n == 0:
         return spark.createDataFrame([], "node int, rank double")
     small = n <= broadcast_rows
     teleport = (1.0 - damping) / n
     # Start from the walk's stationary distribution without teleports (weighted degree over
-    # total weight), which is close to the answer on undirected graphs and saves rounds.
+    # total weight), which is close to the answer on undirected graphs.
     grand = out_weight.agg(F.sum("total")).first()[0]
-    ranks = stage(out_weight.select(F.col("src").alias("node"), (F.col("total") / F.lit(grand)).alias("rank")),
-                  "pagerank")
-    for i in range(1, max_rounds + 1):
-        current = ranks.select(F.col("node").alias("src"), "rank")
+    start = out_weight.select(F.col("src").alias("node"), (F.col("total") / F.lit(grand)).alias("rank"))
+    state = stage(start.withColumn("prev", F.col("rank")), "pagerank")
+    weight_k = 1.0
+    for k in range(1, max_rounds + 1):
+        if k == 2:
+            weight_k = 1.0 / (1.0 - damping * damping / 2.0)
+        elif k > 2:
+            weight_k = 1.0 / (1.0 - damping * damping * weight_k / 4.0)
+        current = state.withColumnRenamed("node", "src")
         current = F.broadcast(current) if small else current
-        new = transition.join(current, "src").groupBy(F.col("dst").alias("node")).agg(
-            (F.lit(teleport) + F.sum(F.col("rank") * F.col("p"))).alias("rank"))
-        if i % CHECKPOINT_EVERY:
-            ranks = new
+        joined = transition.join(current, "src")
+        step = joined.groupBy(F.col("dst").alias("node")).agg(
+            (F.lit(teleport) + F.sum(F.col("rank") * F.col("p"))).alias("t"),
+            F.max(F.when(F.col("own"), F.col("rank"))).alias("cur"),
+            F.max(F.when(F.col("own"), F.col("prev"))).alias("old"),
+        )
+        state = step.select("node", (F.lit(weight_k) * (F.col("t") - F.col("old")) + F.col("old")).alias("rank"),
+                            F.col("cur").alias("prev"))
+        if k % CHECKPOINT_EVERY:
             continue
-        previous = ranks.withColumnRenamed("rank", "old")
-        previous = F.broadcast(previous) if small else previous
-        # The change since the previous round is computed in the same job as the new ranks.
-        both = stage(new.join(previous, "node").withColumn("change", F.abs(F.col("rank") - F.col("old"))),
-                     "pagerank")
-        delta = both.agg(F.max("change")).first()[0]
-        ranks = both.select("node", "rank")
+        state = stage(state, "pagerank")
+        delta = state.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
         if delta is not None and delta < tolerance:
             break
-    return ranks
+    return state.select("node", "rank")
