@@ -27,6 +27,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
+        if abs(v) < 1e-9:
+            # Differences of equal means can come out as 0 or as rounding noise.
+            return 0.0
         return float(f"{v:.9g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
