@@ -174,6 +174,7 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], root:
             "dim_state": (lambda: dims.dim_state(demographics), (), False),
             "dim_carrier_month": (lambda: dims.dim_carrier_month(flights), (), False),
         }
+
         def publish(name):
             build, parts, cluster = builders[name]
             return _publish(spark, build(), root, name, parts, cluster, resume)
