@@ -27,23 +27,31 @@ def port_month_series(clean: DataFrame) -> DataFrame:
         "t", F.col("y") * 12 + F.col("m") - 1)
 
 
-def forecast_port_arrivals(series: DataFrame, last_t: int, horizon: int = FORECAST_HORIZON) -> DataFrame:
-    """Per port: a least-squares trend over file months times a calendar-month seasonal factor
-    (the port's mean ratio of actual to trend in that calendar month), floored at zero.
-    Ports with a single month of history forecast their mean."""
-    fit = series.groupBy("i94port").agg(
-        F.regr_slope("n", "t").alias("slope"), F.regr_intercept("n", "t").alias("intercept"),
-        F.avg("n").alias("mean"), F.count(F.lit(1)).alias("history_months"))
-    def trend(t):
-        return F.coalesce(F.col("intercept") + F.col("slope") * t, F.col("mean"))
-
-    fitted = series.join(fit, "i94port").withColumn("_fit", trend(F.col("t")))
-    seasonal = fitted.where(F.col("_fit") > 0).groupBy("i94port", "m").agg(
-        F.avg(F.col("n") / F.col("_fit")).alias("factor"))
+# Pseudo-observations that pull each calendar-month factor towards 1.
+SEASONAL_SHRINK = 2.0
+
+
+def forecast_port_arrivals(series: DataFrame, last_t: int, horizon: int = FORECAST_HORIZON,
+                           shrink: float = SEASONAL_SHRINK) -> DataFrame:
+    """Per port: the mean monthly arrivals times a calendar-month factor.
+
+    The factor of a calendar month is the port's mean in that month over its overall mean,
+    shrunk towards 1 with weight ``k / (k + shrink)`` for ``k`` observed months, so a month seen
+    once moves the forecast less than a month seen every year. In back-tests on the register a
+    least-squares trend made forecasts worse, so none is fitted. Everything is a grouped
+    aggregate per port, joined on the port.
+    """
+    fit = series.groupBy("i94port").agg(F.avg("n").alias("mean"), F.count(F.lit(1)).alias("history_months"))
+    months = series.withColumn("m", F.col("t") % 12 + 1).groupBy("i94port", "m").agg(
+        F.avg("n").alias("month_mean"), F.count(F.lit(1)).alias("k"))
+    weight = F.col("k") / (F.col("k") + F.lit(float(shrink)))
+    seasonal = months.join(fit, "i94port").select(
+        "i94port", "m",
+        (weight * F.try_divide(F.col("month_mean"), F.col("mean")) + (F.lit(1.0) - weight)).alias("factor"))
     future = fit.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
         "t", F.lit(last_t) + F.col("h")).withColumn("m", (F.col("t") % 12) + 1)
     out = future.join(seasonal, ["i94port", "m"], "left")
-    value = F.greatest(trend(F.col("t")) * F.coalesce("factor", F.lit(1.0)), F.lit(0.0))
+    value = F.greatest(F.col("mean") * F.coalesce("factor", F.lit(1.0)), F.lit(0.0))
     return out.select(
         "i94port",
         F.make_date(F.floor(F.col("t") / 12).cast("int"), F.col("m").cast("int"), F.lit(1)).alias("month_start"),

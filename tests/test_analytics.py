@@ -182,11 +182,27 @@ def test_match_classifier_is_no_worse_than_the_base_rate_on_held_out_records(spa
     assert scored.where((F.col("match_probability") < 0) | (F.col("match_probability") > 1)).count() == 0
 
 
-def test_forecast_follows_a_linear_trend(spark):
-    rows = [("P", 2016 + (m - 1) // 12, (m - 1) % 12 + 1, 100 + 10 * m) for m in range(1, 25)]
+def test_forecast_repeats_a_shrunk_seasonal_pattern(spark):
+    rows = [("P", 2016 + (m - 1) // 12, (m - 1) % 12 + 1, 200 if m % 2 == 0 else 100) for m in range(1, 25)]
     series = spark.createDataFrame(pd.DataFrame(rows, columns=["i94port", "y", "m", "n"]))
     series = series.withColumn("t", F.col("y") * 12 + F.col("m") - 1)
     last = series.agg(F.max("t")).first()[0]
     out = forecasting.forecast_port_arrivals(series, last, 3).orderBy("month_start").collect()
     assert [r.month_start for r in out] == [dt.date(2018, 1, 1), dt.date(2018, 2, 1), dt.date(2018, 3, 1)]
-    assert [round(r.forecast_arrivals) for r in out] == [350, 360, 370]
+    # Mean 150; each calendar month seen twice, so its factor is half way to 1.
+    assert [round(r.forecast_arrivals, 6) for r in out] == [125.0, 175.0, 125.0]
+
+
+def test_forecast_beats_or_matches_the_mean_on_held_out_months(spark, medium_dir):
+    series = forecasting.port_month_series(inputs.clean_arrivals(spark, medium_dir))
+    last = series.agg(F.max("t")).first()[0]
+    cut = last - 6
+    train = series.where(F.col("t") <= cut)
+    fc = forecasting.forecast_port_arrivals(train, cut, 6).withColumn(
+        "t", F.year("month_start") * 12 + F.month("month_start") - 1)
+    actual = series.where(F.col("t") > cut).select("i94port", "t", "n")
+    mean = train.groupBy("i94port").agg(F.avg("n").alias("mean"))
+    joined = fc.join(actual, ["i94port", "t"], "left").join(mean, "i94port").fillna(0, ["n"])
+    errors = joined.agg(F.avg(F.abs(F.col("forecast_arrivals") - F.col("n"))).alias("model"),
+                        F.avg(F.abs(F.col("mean") - F.col("n"))).alias("mean")).first()
+    assert errors.model <= errors["mean"] * 1.05
