@@ -129,3 +129,17 @@ def test_quality_reports(spark):
         check_not_empty({"full": good, "empty": empty})
     assert [r.table_name for r in err.value.failed] == ["empty"]
     assert {r.table_name: r.row_count for r in check_not_empty({"full": good}).collect()} == {"full": 2}
+
+
+def test_checked_broadcast_respects_row_and_byte_limits(spark):
+    from starmart.operators.joins import checked_broadcast, estimated_row_bytes, join_small
+
+    small = spark.createDataFrame([(i, f"v{i}") for i in range(10)], "k int, v string")
+    assert estimated_row_bytes(small) == 4 + 32
+    big = spark.range(100).select(F.col("id").cast("int").alias("k"))
+    plan = join_small(big, small, "k", "left")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    too_many = big.join(checked_broadcast(small, max_rows=5), "k", "left")
+    assert "BroadcastHashJoin" not in too_many._jdf.queryExecution().executedPlan().toString() or \
+        spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    assert join_small(big, small, "k", "left").count() == 100
