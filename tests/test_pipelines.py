@@ -144,3 +144,24 @@ def test_dimension_loads_report_their_audit_from_one_pass(spark, small_dir):
         got = audit.first()
         assert tuple(got) == expected[name]
         assert got.rows_out == dim.count()
+
+
+def test_build_fails_on_an_empty_source(spark, small_dir):
+    sources = inputs.sources(spark, small_dir)
+    sources["flight_traffic"] = sources["flight_traffic"].limit(0)
+    with pytest.raises(QualityCheckError) as err:
+        build_warehouse(spark, sources, _fresh_root())
+    assert [r.table_name for r in err.value.failed] == ["flight_traffic"]
+
+
+def test_staging_writes_valid_and_quarantined_tables(spark, small_dir):
+    from starmart.model.staging import write_staging
+
+    root = _fresh_root()
+    arrivals = inputs.source(spark, small_dir, "arrivals")
+    out = write_staging(spark, arrivals, f"{root}/staged", f"{root}/quarantine")
+    assert out.count() == arrivals.count()
+    quarantined = spark.read.parquet(f"{root}/quarantine")
+    assert quarantined.count() == out.where("is_bad").count() > 0
+    assert quarantined.where(F.size("reasons") == 0).count() == 0
+    assert spark.read.parquet(f"{root}/staged").count() == out.where("NOT is_bad").count()
