@@ -147,7 +147,8 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], root:
 
     ``sources`` maps ``arrivals``, ``flight_traffic``, ``city_temperatures``,
     ``city_demographics`` and ``country_codes`` to DataFrames. Steps: completeness gate on the
-    sources; dimensions and roll-ups published; the fact published last, its links resolved
+    sources (counts from file footers); each source cleaned once and kept; dimensions and
+    roll-ups published side by side; the fact published last, its links resolved
     against the published roll-ups; then the empty-table, primary-key and foreign-key checks,
     which raise :class:`QualityCheckError` after writing when any fails. With ``resume``,
     tables whose write had committed are reused. Returns one row per table:
@@ -155,14 +156,18 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], root:
     """
     check_not_empty(sources)
     arrivals = cleaners.clean_arrivals(sources["arrivals"])
-    flights = cleaners.clean_flights(sources["flight_traffic"])
-    temperatures = cleaners.clean_temperatures(sources["city_temperatures"])
-    demographics = cleaners.clean_demographics(sources["city_demographics"])
+    # Each cleaned source feeds a dimension and a roll-up: keep it (memory, spilling to disk)
+    # so every raw source is read once per build.
+    level = StorageLevel.MEMORY_AND_DISK
+    flights = cleaners.clean_flights(sources["flight_traffic"]).persist(level)
+    temperatures = cleaners.clean_temperatures(sources["city_temperatures"]).persist(level)
+    demographics = cleaners.clean_demographics(sources["city_demographics"]).persist(level)
 
     published: dict[str, DataFrame] = {}
-    base = arrival_facts(arrivals, with_id=True).persist(StorageLevel.MEMORY_AND_DISK)
+    base = arrival_facts(arrivals, with_id=True).persist(level)
+    kept = (base, flights, temperatures, demographics)
     try:
-        base.count()
+        run_concurrently([df.count for df in kept])
         builders = {
             "dim_visa": (lambda: dims.dim_visa(base), (), False),
             "dim_calendar": (lambda: dims.calendar_members(base.select(F.col("arrival_date").alias("arrdate"))),
@@ -186,7 +191,8 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], root:
                           stored_dimensions=True)
         published[FACT_TABLE] = _publish(spark, fact, root, FACT_TABLE, FACT_PARTITIONS, False, resume)
     finally:
-        base.unpersist()
+        for df in kept:
+            df.unpersist()
 
     summary, pk, fk = run_concurrently([
         lambda: not_empty_report(published).collect(),
