@@ -79,3 +79,11 @@ def test_stage_and_views(spark):
     assert staged.count() == 10
     out = run_sql(spark, {"numbers": staged}, "SELECT k, count(*) AS n FROM numbers GROUP BY k ORDER BY k")
     assert [tuple(r) for r in out.collect()] == [(0, 4), (1, 3), (2, 3)]
+
+
+def test_declared_schema_rejects_a_parquet_type_mismatch(spark):
+    folder = _scratch()
+    # A register whose record id arrives as text instead of a number.
+    spark.createDataFrame([("12",)], "cicid string").write.parquet(f"{folder}/arrivals.parquet")
+    with pytest.raises(Exception):
+        read_source(spark, folder, "arrivals").select("cicid").collect()
