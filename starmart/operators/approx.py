@@ -71,8 +71,10 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, count_as: str = "co
     """Values of ``col`` (NULLs excluded) that carry at least ``min_share`` of the non-NULL rows.
 
     Counts are exact: a grouped count is pre-aggregated per map task, so its shuffle holds one
-    row per distinct value per task. The total is a single number brought to the driver.
+    row per distinct value per task. The counts are staged (one row per value), so the total --
+    a single number brought to the driver -- and the filter read them instead of the source.
     """
-    counts = df.where(qcol(col).isNotNull()).groupBy(qcol(col)).agg(F.count(F.lit(1)).alias(count_as))
+    counts = stage(df.where(qcol(col).isNotNull()).groupBy(qcol(col)).agg(F.count(F.lit(1)).alias(count_as)),
+                   "value-counts")
     total = counts.agg(F.sum(count_as)).first()[0] or 0
     return counts.where(F.col(count_as) >= F.lit(float(min_share) * total))
