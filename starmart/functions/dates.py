@@ -52,9 +52,15 @@ def calendar_parts(d: Column | str, prefix: str = "") -> dict[str, Column]:
     }
 
 
-def epoch_seconds(d: Column | str) -> Column:
-    """Seconds from 1970-01-01 00:00 UTC to the date's midnight UTC, as an exact BIGINT."""
-    return F.unix_date(_col(d)).cast("bigint") * F.lit(86400)
+def epoch_seconds(d: Column | str, as_float32: bool = False) -> Column:
+    """Seconds from 1970-01-01 00:00 UTC to the date's midnight UTC, as an exact BIGINT.
+
+    ``as_float32`` returns a 32-bit float instead, for consumers that store it that way; it
+    keeps only 24 bits of precision, so dates centuries back move by minutes (1743-11-01 by
+    256 seconds).
+    """
+    seconds = F.unix_date(_col(d)).cast("bigint") * F.lit(86400)
+    return seconds.cast("float") if as_float32 else seconds
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -126,3 +126,9 @@ def test_fact_record_id(spark):
     assert ids[0] == ids[1] == 201604 * 10**10 + 15031
     assert ids[2] == 201605 * 10**10 + 15031
     assert all(i < 0 for i in ids[3:]) and len(set(ids[2:])) == 4
+
+
+def test_float32_epoch_loses_seconds_far_back(spark):
+    df = spark.createDataFrame([(dt.date(1743, 11, 1),)], "d date")
+    exact, rounded = df.select(epoch_seconds("d"), epoch_seconds("d", as_float32=True)).first()
+    assert exact == -7137158400 and abs(rounded - exact) == 256
