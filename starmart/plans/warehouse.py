@@ -186,204 +186,179 @@ def merge_arrival_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_versions(inputs.source(spark, data_dir, "arrivals"))
 
 
-_SAS = "CASE WHEN {c} IS NULL OR isnan({c}) OR {c} = 0 THEN NULL ELSE DATE '1960-01-01' + CAST(floor({c}) AS INTEGER) END"
-_INT = "CASE WHEN isnan({c}) THEN NULL ELSE TRY_CAST(trunc({c}) AS {t}) END"
+# SQL statements of the same results, over the source tables as views. Fragments are written
+# once and placed into the statements with <name> markers.
 
-LINK_VISA_SQL = f"""
-SELECT {_INT.format(c='cicid', t='BIGINT')} AS record_id, {_INT.format(c='i94yr', t='INTEGER')} AS i94yr,
-       {_INT.format(c='i94mon', t='INTEGER')} AS i94mon, visatype
-FROM ({{clean_arrivals}})
-"""
+def sql_key(*exprs: str) -> str:
+    """The surrogate key of :mod:`starmart.functions.keys` written in SQL."""
+    parts = [f"CASE WHEN ({e}) IS NULL THEN '~' ELSE length(CAST(({e}) AS VARCHAR)) || ':' || CAST(({e}) AS VARCHAR) END"
+             for e in exprs]
+    return "CAST(('0x' || substr(md5(" + " || ".join(parts) + "), 1, 15)) AS BIGINT)"
 
-MERGE_ARRIVAL_REDELIVERIES_SQL = """
-SELECT cicid, i94yr, i94mon, arrdate, depdate, entdepd, matflag, visatype, delivered_at, versions FROM (
-  SELECT *, count(*) OVER (PARTITION BY cicid, i94yr, i94mon) AS versions,
-    row_number() OVER (PARTITION BY cicid, i94yr, i94mon
-      ORDER BY delivered_at DESC, depdate DESC NULLS LAST, admnum DESC NULLS LAST,
-               arrdate DESC NULLS LAST, entdepd DESC NULLS LAST, matflag DESC NULLS LAST, visatype DESC NULLS LAST) AS rn
-  FROM arrivals WHERE cicid IS NOT NULL AND i94yr IS NOT NULL AND i94mon IS NOT NULL
-) WHERE rn = 1
-"""
 
-DIM_STATE_SQL = """
+def _sas(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL OR isnan({c}) OR {c} = 0 THEN NULL "
+            f"ELSE DATE '1960-01-01' + CAST(floor({c}) AS INTEGER) END")
+
+
+def _int(c: str, t: str = "INTEGER") -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE TRY_CAST(trunc({c}) AS {t}) END"
+
+
+# The traffic report's text month read as a date (M/d/yyyy or yyyy-MM-dd).
+_MONTH_TEXT = """CAST(coalesce(
+    CASE WHEN regexp_full_match(data_dte, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(data_dte, '%m/%d/%Y') END,
+    CASE WHEN regexp_full_match(data_dte, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(data_dte, '%Y-%m-%d') END)
+  AS DATE)"""
+
+
+def _with(template: str, **parts: str) -> str:
+    from starmart.plans.cleaning import (
+        CLEAN_ARRIVALS_SQL,
+        CLEAN_DEMOGRAPHICS_SQL,
+        CLEAN_FLIGHTS_SQL,
+        CLEAN_TEMPERATURES_SQL,
+    )
+
+    fragments = {"clean_arrivals": CLEAN_ARRIVALS_SQL, "clean_flights": CLEAN_FLIGHTS_SQL,
+                 "clean_temperatures": CLEAN_TEMPERATURES_SQL, "clean_demographics": CLEAN_DEMOGRAPHICS_SQL,
+                 "arrival": _sas("arrdate"), "departure": _sas("depdate"), "month_text": _MONTH_TEXT,
+                 "record": _int("cicid", "BIGINT"), "yr": _int("i94yr"), "mon": _int("i94mon"),
+                 "res": _int("i94res"), **parts}
+    for name, text in fragments.items():
+        template = template.replace(f"<{name}>", text)
+    return template
+
+
+DIM_VISA_SQL = _with("""
+SELECT visatype, <key> AS visa_type_key FROM (SELECT DISTINCT visatype FROM (<clean_arrivals>))
+""", key=sql_key("visatype"))
+
+DIM_CALENDAR_SQL = _with("""
+SELECT d AS arrdate, CAST(day(d) AS INTEGER) AS arrival_day, CAST(weekofyear(d) AS INTEGER) AS arrival_week,
+  CAST(month(d) AS INTEGER) AS arrival_month, CAST(year(d) AS INTEGER) AS arrival_year,
+  CAST(dayofweek(d) + 1 AS INTEGER) AS arrival_weekday, <key> AS id
+FROM (SELECT DISTINCT <arrival> AS d FROM (<clean_arrivals>))
+""", key=sql_key("d"))
+
+DIM_STATE_SQL = _with("""
 WITH c AS (
   SELECT city, state, state_code, max(male_population) AS male_population, max(female_population) AS female_population,
     max(total_population) AS total_population, max(number_of_veterans) AS number_of_veterans, max(foreign_born) AS foreign_born
-  FROM ({clean_demographics}) GROUP BY city, state, state_code)
-SELECT state_code, count(*) AS cities, CAST(sum(male_population) AS BIGINT) AS male_population,
+  FROM (<clean_demographics>) GROUP BY city, state, state_code)
+SELECT <key> AS id, state_code, count(*) AS cities, CAST(sum(male_population) AS BIGINT) AS male_population,
   CAST(sum(female_population) AS BIGINT) AS female_population, CAST(sum(total_population) AS BIGINT) AS total_population,
   CAST(sum(number_of_veterans) AS BIGINT) AS number_of_veterans, CAST(sum(foreign_born) AS BIGINT) AS foreign_born
 FROM c GROUP BY state_code
-"""
+""", key=sql_key("state_code"))
 
-DIM_CARRIER_MONTH_SQL = """
-WITH f AS (
-  SELECT carrier, CAST(coalesce(
-         CASE WHEN regexp_full_match(data_dte, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime(data_dte, '%m/%d/%Y') END,
-         CASE WHEN regexp_full_match(data_dte, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(data_dte, '%Y-%m-%d') END)
-       AS DATE) AS d, usg_apt_id, fg_apt_id, Scheduled, Charter
-  FROM ({clean_flights}))
-SELECT carrier, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+DIM_CARRIER_MONTH_SQL = _with("""
+WITH f AS (SELECT carrier, <month_text> AS d, usg_apt_id, fg_apt_id, Scheduled, Charter FROM (<clean_flights>))
+SELECT <key> AS id, carrier, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
   count(DISTINCT struct_pack(u := usg_apt_id, f := fg_apt_id)) AS routes, count(*) AS report_rows,
   CAST(sum(Scheduled) AS BIGINT) AS scheduled, CAST(sum(Charter) AS BIGINT) AS charter
 FROM f WHERE carrier IS NOT NULL AND d IS NOT NULL GROUP BY carrier, year(d), month(d)
-"""
+""", key=sql_key("carrier", "CAST(year(d) AS INTEGER)", "CAST(month(d) AS INTEGER)"))
 
-DIM_COUNTRY_SQL = """
+DIM_COUNTRY_SQL = _with("""
 WITH t AS (SELECT upper(trim(Country)) AS k, avg(AverageTemperature) AS average_temperature
-           FROM ({clean_temperatures}) GROUP BY 1)
-SELECT code, Name AS name,
+           FROM (<clean_temperatures>) GROUP BY 1)
+SELECT <key> AS id, code, Name AS name,
   NOT (starts_with(Name, 'INVALID:') OR starts_with(Name, 'Collapsed') OR starts_with(Name, 'No Country Code')) AS is_valid,
   t.average_temperature
 FROM country_codes LEFT JOIN t ON upper(trim(Name)) = t.k
-"""
+""", key=sql_key("code"))
 
-LINK_DEMOGRAPHICS_SQL = f"""
-WITH s AS ({{dim_state}})
-SELECT {_INT.format(c='a.cicid', t='BIGINT')} AS record_id, a.i94addr AS state_code, s.total_population
-FROM ({{clean_arrivals}}) a LEFT JOIN s ON a.i94addr = s.state_code
-"""
+LINK_VISA_SQL = _with("""
+SELECT <record> AS record_id, <yr> AS i94yr, <mon> AS i94mon, visatype, <key> AS visa_type_key
+FROM (<clean_arrivals>)
+""", key=sql_key("visatype"))
+
+LINK_CALENDAR_SQL = _with("""
+SELECT <record> AS record_id, d AS arrival_date, CAST(weekofyear(d) AS INTEGER) AS arrival_week, <key> AS arrival_date_id
+FROM (SELECT cicid, <arrival> AS d FROM (<clean_arrivals>))
+""", key=sql_key("d"))
+
+LINK_DEMOGRAPHICS_SQL = _with("""
+WITH s AS (<states>)
+SELECT <record> AS record_id, a.i94addr AS state_code, s.total_population, s.id AS demographics_id
+FROM (<clean_arrivals>) a LEFT JOIN s ON a.i94addr = s.state_code
+""", states=DIM_STATE_SQL, record=_int("a.cicid", "BIGINT"))
 
-DECODE_COUNTRY_SQL = f"""
-SELECT a.cicid, {_INT.format(c='a.i94res', t='INTEGER')} AS residence_code, r.Name AS residence_name,
+LINK_FLIGHTS_SQL = _with("""
+WITH a AS (SELECT <record> AS record_id, airline, CAST(year(d) AS INTEGER) AS arrival_year,
+                  CAST(month(d) AS INTEGER) AS arrival_month
+           FROM (SELECT cicid, airline, <arrival> AS d FROM (<clean_arrivals>)))
+SELECT a.record_id, a.airline, a.arrival_year, a.arrival_month, m.scheduled, m.id AS flight_id
+FROM a LEFT JOIN (<carrier_months>) m ON m.carrier = a.airline AND m.year = a.arrival_year AND m.month = a.arrival_month
+""", carrier_months=DIM_CARRIER_MONTH_SQL)
+
+LINK_TEMPERATURE_SQL = _with("""
+WITH a AS (SELECT <record> AS record_id, <res> AS country_residence_code FROM (<clean_arrivals>))
+SELECT a.record_id, a.country_residence_code, c.average_temperature, c.id AS temperature_id
+FROM a LEFT JOIN (<countries>) c ON c.code = a.country_residence_code
+""", countries=DIM_COUNTRY_SQL)
+
+DECODE_COUNTRY_SQL = _with("""
+SELECT a.cicid, <res> AS residence_code, r.Name AS residence_name,
   CASE WHEN r.Name IS NULL THEN NULL ELSE NOT (starts_with(r.Name, 'INVALID:') OR starts_with(r.Name, 'Collapsed')
        OR starts_with(r.Name, 'No Country Code')) END AS residence_valid,
-  {_INT.format(c='a.i94cit', t='INTEGER')} AS birth_code, b.Name AS birth_name
+  <cit> AS birth_code, b.Name AS birth_name
 FROM arrivals a
-LEFT JOIN country_codes r ON r.code = {_INT.format(c='a.i94res', t='BIGINT')}
-LEFT JOIN country_codes b ON b.code = {_INT.format(c='a.i94cit', t='BIGINT')}
-"""
+LEFT JOIN country_codes r ON r.code = <res_long>
+LEFT JOIN country_codes b ON b.code = <cit_long>
+""", res=_int("a.i94res"), cit=_int("a.i94cit"), res_long=_int("a.i94res", "BIGINT"), cit_long=_int("a.i94cit", "BIGINT"))
 
-STAGE_RAW_ARRIVALS_SQL = f"""
-SELECT {_INT.format(c='cicid', t='BIGINT')} AS cicid, {_INT.format(c='i94yr', t='INTEGER')} AS i94yr,
-  {_INT.format(c='i94mon', t='INTEGER')} AS i94mon,
+STAGE_RAW_ARRIVALS_SQL = _with("""
+SELECT <record> AS cicid, <yr> AS i94yr, <mon> AS i94mon,
   CASE WHEN arrdate > 0 AND NOT isnan(arrdate) THEN DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) END AS arrival_date,
   delivered_at,
   (cicid IS NULL OR isnan(cicid) OR i94yr IS NULL OR isnan(i94yr) OR i94mon IS NULL OR isnan(i94mon)
    OR arrdate IS NULL OR isnan(arrdate) OR arrdate <= 0 OR coalesce(i94bir < 0, false)
    OR coalesce(NOT isnan(arrdate) AND NOT isnan(depdate) AND depdate < arrdate, false)) AS is_bad
 FROM arrivals
-"""
-
+""")
 
-def sql_key(*exprs: str) -> str:
-    """The surrogate key of :mod:`starmart.functions.keys` written in SQL."""
-    parts = [f"CASE WHEN ({e}) IS NULL THEN '~' ELSE length(CAST(({e}) AS VARCHAR)) || ':' || CAST(({e}) AS VARCHAR) END"
-             for e in exprs]
-    return "CAST(('0x' || substr(md5(" + " || ".join(parts) + "), 1, 15)) AS BIGINT)"
-
-
-def _expand(sql: str) -> str:
-    from starmart.plans.cleaning import (
-        CLEAN_ARRIVALS_SQL,
-        CLEAN_DEMOGRAPHICS_SQL,
-        CLEAN_FLIGHTS_SQL,
-        CLEAN_TEMPERATURES_SQL,
-    )
-
-    return sql.format(clean_arrivals=CLEAN_ARRIVALS_SQL, clean_flights=CLEAN_FLIGHTS_SQL,
-                      clean_temperatures=CLEAN_TEMPERATURES_SQL, clean_demographics=CLEAN_DEMOGRAPHICS_SQL)
-
-
-LINK_VISA_SQL = _expand(LINK_VISA_SQL.replace(
-    "visatype\nFROM", "visatype, " + sql_key("visatype").replace("{", "{{").replace("}", "}}") + " AS visa_type_key\nFROM"))
-DIM_STATE_SQL = _expand(DIM_STATE_SQL)
-DIM_CARRIER_MONTH_SQL = _expand(DIM_CARRIER_MONTH_SQL)
-DIM_COUNTRY_SQL = _expand(DIM_COUNTRY_SQL)
-DIM_STATE_SQL = DIM_STATE_SQL.replace(
-    "SELECT state_code, count(*) AS cities", f"SELECT {sql_key('state_code')} AS id, state_code, count(*) AS cities")
-DIM_CARRIER_MONTH_SQL = DIM_CARRIER_MONTH_SQL.replace(
-    "SELECT carrier, CAST(year(d) AS INTEGER) AS year",
-    f"SELECT {sql_key('carrier', 'CAST(year(d) AS INTEGER)', 'CAST(month(d) AS INTEGER)')} AS id, "
-    "carrier, CAST(year(d) AS INTEGER) AS year")
-DIM_COUNTRY_SQL = DIM_COUNTRY_SQL.replace("SELECT code, Name AS name", f"SELECT {sql_key('code')} AS id, code, Name AS name")
-LINK_DEMOGRAPHICS_SQL = _expand(LINK_DEMOGRAPHICS_SQL.replace("{dim_state}", "<dim_state>")).replace(
-    "<dim_state>", DIM_STATE_SQL).replace(
-    "s.total_population\nFROM", "s.total_population, s.id AS demographics_id\nFROM")
-
-DIM_VISA_SQL = _expand("""
-SELECT visatype, <key> AS visa_type_key FROM (SELECT DISTINCT visatype FROM ({clean_arrivals}))
-""").replace("<key>", sql_key("visatype"))
-
-DIM_CALENDAR_SQL = _expand("""
-SELECT d AS arrdate, CAST(day(d) AS INTEGER) AS arrival_day, CAST(weekofyear(d) AS INTEGER) AS arrival_week,
-  CAST(month(d) AS INTEGER) AS arrival_month, CAST(year(d) AS INTEGER) AS arrival_year,
-  CAST(dayofweek(d) + 1 AS INTEGER) AS arrival_weekday, <key> AS id
-FROM (SELECT DISTINCT <arrival> AS d FROM ({clean_arrivals}))
-""").replace("<arrival>", _SAS.format(c="arrdate")).replace("<key>", sql_key("d"))
-
-LINK_CALENDAR_SQL = _expand("""
-SELECT <record> AS record_id, d AS arrival_date, CAST(weekofyear(d) AS INTEGER) AS arrival_week, <key> AS arrival_date_id
-FROM (SELECT cicid, <arrival> AS d FROM ({clean_arrivals}))
-""").replace("<arrival>", _SAS.format(c="arrdate")).replace("<key>", sql_key("d")).replace(
-    "<record>", _INT.format(c="cicid", t="BIGINT"))
-
-LINK_FLIGHTS_SQL = _expand("""
-WITH a AS (SELECT <record> AS record_id, airline, CAST(year(d) AS INTEGER) AS arrival_year,
-                  CAST(month(d) AS INTEGER) AS arrival_month
-           FROM (SELECT cicid, airline, <arrival> AS d FROM ({clean_arrivals})))
-SELECT a.record_id, a.airline, a.arrival_year, a.arrival_month, m.scheduled, m.id AS flight_id
-FROM a LEFT JOIN (<carrier_months>) m ON m.carrier = a.airline AND m.year = a.arrival_year AND m.month = a.arrival_month
-""").replace("<arrival>", _SAS.format(c="arrdate")).replace("<record>", _INT.format(c="cicid", t="BIGINT")).replace(
-    "<carrier_months>", DIM_CARRIER_MONTH_SQL)
-
-LINK_TEMPERATURE_SQL = _expand("""
-WITH a AS (SELECT <record> AS record_id, <res> AS country_residence_code FROM ({clean_arrivals}))
-SELECT a.record_id, a.country_residence_code, c.average_temperature, c.id AS temperature_id
-FROM a LEFT JOIN (<countries>) c ON c.code = a.country_residence_code
-""").replace("<record>", _INT.format(c="cicid", t="BIGINT")).replace("<res>", _INT.format(c="i94res", t="INTEGER")).replace(
-    "<countries>", DIM_COUNTRY_SQL)
+MERGE_ARRIVAL_REDELIVERIES_SQL = """
+SELECT cicid, i94yr, i94mon, arrdate, depdate, entdepd, matflag, visatype, delivered_at, versions FROM (
+  SELECT *, count(*) OVER (PARTITION BY cicid, i94yr, i94mon) AS versions,
+    row_number() OVER (PARTITION BY cicid, i94yr, i94mon
+      ORDER BY delivered_at DESC, depdate DESC NULLS LAST, admnum DESC NULLS LAST,
+               arrdate DESC NULLS LAST, entdepd DESC NULLS LAST, matflag DESC NULLS LAST, visatype DESC NULLS LAST) AS rn
+  FROM arrivals WHERE cicid IS NOT NULL AND i94yr IS NOT NULL AND i94mon IS NOT NULL
+) WHERE rn = 1
+"""
 
-LOAD_DEMOGRAPHICS_DIMENSION_SQL = _expand("""
+LOAD_DEMOGRAPHICS_DIMENSION_SQL = _with("""
 SELECT <key> AS id, city, state, race, count, median_age, male_population, female_population, total_population,
   number_of_veterans, foreign_born, average_household_size, state_code
-FROM ({clean_demographics})
-""").replace("<key>", sql_key("city", "state", "state_code", "race"))
+FROM (<clean_demographics>)
+""", key=sql_key("city", "state", "state_code", "race"))
 
-LOAD_TEMPERATURES_DIMENSION_SQL = _expand("""
+LOAD_TEMPERATURES_DIMENSION_SQL = _with("""
 SELECT <key> AS id, dt AS date, AverageTemperature AS average_temperature,
   AverageTemperatureUncertainty AS average_temperature_uncertainty, City AS city, Country AS country,
   Latitude AS latitude, Longitude AS longitude
-FROM ({clean_temperatures})
-""").replace("<key>", sql_key("dt", "City", "Country"))
+FROM (<clean_temperatures>)
+""", key=sql_key("dt", "City", "Country"))
 
-LOAD_ARRIVALS_WAREHOUSE_SQL = _expand("""
-SELECT <record> AS record_id, <yr> AS i94yr, <mon> AS i94mon, <res> AS country_residence_code, i94port,
-  a AS arrival_date, dd AS departure_date, i94addr AS state_code, <bir> AS i94bir, visatype, gender, airline,
-  <visa_key> AS visa_type_key, <date_key> AS arrival_date_id
-FROM (SELECT *, <arrival> AS a, <departure> AS dd FROM ({clean_arrivals}))
-""").replace("<arrival>", _SAS.format(c="arrdate")).replace("<departure>", _SAS.format(c="depdate")).replace(
-    "<record>", _INT.format(c="cicid", t="BIGINT")).replace("<yr>", _INT.format(c="i94yr", t="INTEGER")).replace(
-    "<mon>", _INT.format(c="i94mon", t="INTEGER")).replace("<res>", _INT.format(c="i94res", t="INTEGER")).replace(
-    "<bir>", _INT.format(c="i94bir", t="INTEGER")).replace("<visa_key>", sql_key("visatype")).replace(
-    "<date_key>", sql_key("a"))
-
-LOAD_FLIGHTS_DIMENSION_SQL = _expand("""
-SELECT <key> AS flight_key,
-  CAST(coalesce(
-    CASE WHEN regexp_full_match(data_dte, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime(data_dte, '%m/%d/%Y') END,
-    CASE WHEN regexp_full_match(data_dte, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(data_dte, '%Y-%m-%d') END) AS DATE)
-    AS flight_date,
+LOAD_FLIGHTS_DIMENSION_SQL = _with("""
+SELECT <key> AS flight_key, <month_text> AS flight_date,
   usg_apt_id, usg_apt AS us_airport_code, fg_apt_id, fg_apt AS foreign_airport_code, airlineid,
   carrier AS air_carrier_code, type AS flight_type, Scheduled AS scheduled, Charter AS charter
 FROM (SELECT *, row_number() OVER (PARTITION BY data_dte, usg_apt_id, usg_apt, usg_wac, fg_apt_id, fg_apt, fg_wac,
-        airlineid, carrier, carriergroup, type, Scheduled, Charter) - 1 AS copy FROM ({clean_flights}))
-""").replace("<key>", sql_key("data_dte", "usg_apt_id", "usg_apt", "usg_wac", "fg_apt_id", "fg_apt", "fg_wac",
-                              "airlineid", "carrier", "carriergroup", "type", "Scheduled", "Charter", "copy"))
-
-STREAM_PORT_DAILY_COUNTS_SQL = _expand("""
-SELECT i94port, d AS arrival_date, count(*) AS arrivals
-FROM (SELECT i94port, <arrival> AS d FROM ({clean_arrivals})) WHERE i94port IS NOT NULL AND d IS NOT NULL GROUP BY 1, 2
-""").replace("<arrival>", _SAS.format(c="arrdate"))
+        airlineid, carrier, carriergroup, type, Scheduled, Charter) - 1 AS copy FROM (<clean_flights>))
+""", key=sql_key("data_dte", "usg_apt_id", "usg_apt", "usg_wac", "fg_apt_id", "fg_apt", "fg_wac",
+                 "airlineid", "carrier", "carriergroup", "type", "Scheduled", "Charter", "copy"))
 
-STREAM_FIRST_DELIVERY_SQL = """
-SELECT cicid, i94yr, i94mon, arrdate, depdate, delivered_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY cicid, i94yr, i94mon
-    ORDER BY delivered_at, depdate NULLS FIRST, admnum NULLS FIRST, arrdate NULLS FIRST) AS rn
-  FROM arrivals WHERE cicid IS NOT NULL AND i94yr IS NOT NULL AND i94mon IS NOT NULL) WHERE rn = 1
-"""
+LOAD_ARRIVALS_WAREHOUSE_SQL = _with("""
+SELECT <record> AS record_id, <yr> AS i94yr, <mon> AS i94mon, <res> AS country_residence_code, i94port,
+  a AS arrival_date, dd AS departure_date, i94addr AS state_code, <bir> AS i94bir, visatype, gender, airline,
+  <visa_key> AS visa_type_key, <date_key> AS arrival_date_id
+FROM (SELECT *, <arrival> AS a, <departure> AS dd FROM (<clean_arrivals>))
+""", bir=_int("i94bir"), visa_key=sql_key("visatype"), date_key=sql_key("a"))
 
-FACT_ARRIVALS_SQL = _expand("""
+FACT_ARRIVALS_SQL = _with("""
 WITH a AS (
   SELECT CASE WHEN i94yr = floor(i94yr) AND i94yr BETWEEN 1 AND 9999 AND i94mon = floor(i94mon) AND i94mon BETWEEN 1 AND 12
               AND cicid = floor(cicid) AND cicid >= 0 AND cicid < 10000000000
@@ -391,18 +366,26 @@ WITH a AS (
          ELSE -<triple_key> - 1 END AS id,
     <record> AS record_id, <yr> AS i94yr, <mon> AS i94mon, <res> AS country_residence_code, i94addr AS state_code,
     d AS arrival_date, visatype, airline, <visa_key> AS visa_type_key, <date_key> AS arrival_date_id
-  FROM (SELECT *, <arrival> AS d FROM ({clean_arrivals})))
+  FROM (SELECT *, <arrival> AS d FROM (<clean_arrivals>)))
 SELECT a.*, s.id AS demographics_id, m.id AS flight_id, c.id AS temperature_id
 FROM a
 LEFT JOIN (<states>) s ON s.state_code = a.state_code
 LEFT JOIN (<carrier_months>) m ON m.carrier = a.airline AND m.year = year(a.arrival_date) AND m.month = month(a.arrival_date)
 LEFT JOIN (<countries>) c ON c.code = a.country_residence_code
-""").replace("<arrival>", _SAS.format(c="arrdate")).replace("<record>", _INT.format(c="cicid", t="BIGINT")).replace(
-    "<yr>", _INT.format(c="i94yr", t="INTEGER")).replace("<mon>", _INT.format(c="i94mon", t="INTEGER")).replace(
-    "<res>", _INT.format(c="i94res", t="INTEGER")).replace("<visa_key>", sql_key("visatype")).replace(
-    "<date_key>", sql_key("d")).replace("<triple_key>", sql_key("i94yr", "i94mon", "cicid")).replace(
-    "<states>", DIM_STATE_SQL).replace("<carrier_months>", DIM_CARRIER_MONTH_SQL).replace("<countries>", DIM_COUNTRY_SQL)
+""", triple_key=sql_key("i94yr", "i94mon", "cicid"), visa_key=sql_key("visatype"), date_key=sql_key("d"),
+    states=DIM_STATE_SQL, carrier_months=DIM_CARRIER_MONTH_SQL, countries=DIM_COUNTRY_SQL)
+
+STREAM_PORT_DAILY_COUNTS_SQL = _with("""
+SELECT i94port, d AS arrival_date, count(*) AS arrivals
+FROM (SELECT i94port, <arrival> AS d FROM (<clean_arrivals>)) WHERE i94port IS NOT NULL AND d IS NOT NULL GROUP BY 1, 2
+""")
 
+STREAM_FIRST_DELIVERY_SQL = """
+SELECT cicid, i94yr, i94mon, arrdate, depdate, delivered_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY cicid, i94yr, i94mon
+    ORDER BY delivered_at, depdate NULLS FIRST, admnum NULLS FIRST, arrdate NULLS FIRST) AS rn
+  FROM arrivals WHERE cicid IS NOT NULL AND i94yr IS NOT NULL AND i94mon IS NOT NULL) WHERE rn = 1
+"""
 
 # Arrivals per visa type and calendar year through the published star schema, in Spark SQL.
 WAREHOUSE_VISA_YEAR_STATEMENT = """
@@ -429,7 +412,7 @@ def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sql(spark, tables, WAREHOUSE_VISA_YEAR_STATEMENT)
 
 
-WAREHOUSE_SQL_SQL = _expand("""
+WAREHOUSE_SQL_SQL = _with("""
 SELECT CAST(year(d) AS INTEGER) AS arrival_year, visatype, count(*) AS arrivals, count(DISTINCT d) AS days
-FROM (SELECT <arrival> AS d, visatype FROM ({clean_arrivals})) GROUP BY 1, 2
-""").replace("<arrival>", _SAS.format(c="arrdate"))
+FROM (SELECT <arrival> AS d, visatype FROM (<clean_arrivals>)) GROUP BY 1, 2
+""")
