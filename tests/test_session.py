@@ -23,3 +23,15 @@ def test_concurrent_jobs_keep_order_and_raise_errors(spark):
 
     with pytest.raises(ValueError, match="failed job"):
         run_concurrently([lambda: df.count(), boom])
+
+
+def test_command_line_resolves_and_runs_a_query(spark, small_dir, tmp_path):
+    from starmart.__main__ import main, resolve
+    from starmart.plans import reports
+
+    assert resolve("reports.weekly_arrivals") is reports.weekly_arrivals
+    with pytest.raises(SystemExit):
+        resolve("weekly_arrivals")
+    out = str(tmp_path / "weekly")
+    main(["reports.weekly_arrivals", small_dir, "--output", out])
+    assert spark.read.parquet(out).count() == reports.weekly_arrivals(spark, small_dir).count()
