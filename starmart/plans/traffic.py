@@ -143,3 +143,26 @@ SELECT y.carrier, y.usg_apt_id, y.fg_apt_id, y.Year, y.passengers, p.passengers
 FROM y LEFT JOIN y p ON p.carrier = y.carrier AND p.usg_apt_id = y.usg_apt_id AND p.fg_apt_id = y.fg_apt_id
   AND p.Year = y.Year - 1
 """
+
+VALIDATE_FLIGHT_REPORT_SQL = """
+WITH t AS (
+  SELECT *, CAST(coalesce(
+      CASE WHEN regexp_full_match(data_dte, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(data_dte, '%m/%d/%Y') END,
+      CASE WHEN regexp_full_match(data_dte, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(data_dte, '%Y-%m-%d') END)
+    AS DATE) AS d,
+    count(*) OVER (PARTITION BY data_dte, Year, Month, usg_apt_id, usg_apt, usg_wac, fg_apt_id, fg_apt, fg_wac,
+                   airlineid, carrier, carriergroup, type, Scheduled, Charter, Total) AS copies
+  FROM flight_traffic)
+SELECT Year, Month, usg_apt_id, fg_apt_id, airlineid, data_dte, Total,
+  list_sort(list_filter([
+    CASE WHEN d IS NULL THEN 'bad_date' END,
+    CASE WHEN data_dte IS NULL AND usg_apt_id IS NULL AND usg_apt IS NULL AND usg_wac IS NULL AND fg_apt_id IS NULL
+              AND fg_apt IS NULL AND fg_wac IS NULL AND airlineid IS NULL AND carrier IS NULL AND carriergroup IS NULL
+              AND type IS NULL AND Scheduled IS NULL AND Charter IS NULL THEN 'blank' END,
+    CASE WHEN d IS NOT NULL AND (year(d) <> Year OR month(d) <> Month) THEN 'date_mismatch' END,
+    CASE WHEN carrier IS NULL THEN 'no_carrier' END,
+    CASE WHEN copies > 1 THEN 'repeated' END,
+    CASE WHEN Scheduled IS NOT NULL AND Charter IS NOT NULL AND Total <> Scheduled + Charter THEN 'total_mismatch' END
+  ], lambda x: x IS NOT NULL)) AS reasons
+FROM t
+"""
