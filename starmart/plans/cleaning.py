@@ -181,3 +181,9 @@ UNION ALL SELECT 'flight_traffic', rows_in, rows_in - rows_out, 0::BIGINT, rows_
 UNION ALL SELECT 'city_temperatures', rows_in, rows_in - complete, complete - rows_out, rows_out FROM t, tk
 UNION ALL SELECT 'city_demographics', rows_in, rows_in - complete, complete - rows_out, rows_out FROM d, dk
 """
+
+RENAME_COLUMNS_SQL = "SELECT " + ", ".join(
+    f'"{c}" AS "{REGISTER_RENAMES.get(c, c)}"' for c in (
+        "cicid i94yr i94mon i94cit i94res i94port arrdate i94mode i94addr depdate i94bir i94visa count dtadfile "
+        "visapost occup entdepa entdepd entdepu matflag biryear dtaddto gender insnum airline admnum fltno visatype "
+        "delivered_at").split()) + " FROM arrivals"

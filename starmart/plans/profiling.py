@@ -163,3 +163,13 @@ FROM (SELECT *, CAST(coalesce(
        AS DATE) AS d
       FROM flight_traffic)
 """
+
+
+def _key_sql(*cols: str) -> str:
+    from starmart.plans.warehouse import sql_key
+
+    return sql_key(*cols)
+
+
+SURROGATE_KEY_SQL = ("SELECT visatype, i94port, " + _key_sql("visatype", "i94port")
+                     + " AS key FROM (SELECT DISTINCT visatype, i94port FROM arrivals)")
