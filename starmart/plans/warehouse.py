@@ -416,3 +416,26 @@ WAREHOUSE_SQL_SQL = _with("""
 SELECT CAST(year(d) AS INTEGER) AS arrival_year, visatype, count(*) AS arrivals, count(DISTINCT d) AS days
 FROM (SELECT <arrival> AS d, visatype FROM (<clean_arrivals>)) GROUP BY 1, 2
 """)
+
+_DIMENSION_SQL = {
+    "dim_visa": (DIM_VISA_SQL, "visa_type_key"),
+    "dim_calendar": (DIM_CALENDAR_SQL, "id"),
+    "dim_demographics": (LOAD_DEMOGRAPHICS_DIMENSION_SQL, "id"),
+    "dim_flight": (LOAD_FLIGHTS_DIMENSION_SQL, "flight_key"),
+    "dim_temperature": (LOAD_TEMPERATURES_DIMENSION_SQL, "id"),
+    "dim_country": (DIM_COUNTRY_SQL, "id"),
+    "dim_state": (DIM_STATE_SQL, "id"),
+    "dim_carrier_month": (DIM_CARRIER_MONTH_SQL, "id"),
+}
+
+CHECK_PRIMARY_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, '{key}' AS key_column, count(*) AS rows, count(*) FILTER (WHERE {key} IS NULL) AS null_keys, "
+    f"count(*) - count(*) FILTER (WHERE {key} IS NULL) - count(DISTINCT {key}) AS repeated_keys, "
+    f"count(*) FILTER (WHERE {key} IS NULL) = 0 AND count(*) - count(*) FILTER (WHERE {key} IS NULL) - count(DISTINCT {key}) = 0 AS passed "
+    f"FROM ({sql})" for name, (sql, key) in _DIMENSION_SQL.items())
+
+CHECK_FOREIGN_KEYS_SQL = "WITH f AS (" + FACT_ARRIVALS_SQL + ") " + " UNION ALL ".join(
+    f"SELECT '{fk}' AS fk_column, count(*) FILTER (WHERE f.{fk} IS NULL) AS null_keys, "
+    f"count(*) FILTER (WHERE f.{fk} IS NOT NULL AND f.{fk} NOT IN (SELECT {key} FROM ({_DIMENSION_SQL[dim][0]}) WHERE {key} IS NOT NULL)) AS orphan_keys, "
+    f"count(*) FILTER (WHERE f.{fk} IS NOT NULL AND f.{fk} NOT IN (SELECT {key} FROM ({_DIMENSION_SQL[dim][0]}) WHERE {key} IS NOT NULL)) = 0 AS passed "
+    f"FROM f" for fk, dim, key in pipelines.FOREIGN_KEYS)
