@@ -35,3 +35,9 @@ def approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFr
 def approx_heavy_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ports carrying at least one percent of all arrivals, with their counts."""
     return heavy_hitters(inputs.source(spark, data_dir, "arrivals"), "i94port", HEAVY_PORT_SHARE, "arrivals")
+
+# The counts are exact, so the result can be stated in SQL.
+APPROX_HEAVY_PORTS_SQL = """
+WITH c AS (SELECT i94port, count(*) AS arrivals FROM arrivals WHERE i94port IS NOT NULL GROUP BY 1)
+SELECT i94port, arrivals FROM c WHERE arrivals >= 0.01 * (SELECT sum(arrivals) FROM c)
+"""

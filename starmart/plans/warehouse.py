@@ -439,3 +439,8 @@ CHECK_FOREIGN_KEYS_SQL = "WITH f AS (" + FACT_ARRIVALS_SQL + ") " + " UNION ALL
     f"count(*) FILTER (WHERE f.{fk} IS NOT NULL AND f.{fk} NOT IN (SELECT {key} FROM ({_DIMENSION_SQL[dim][0]}) WHERE {key} IS NOT NULL)) AS orphan_keys, "
     f"count(*) FILTER (WHERE f.{fk} IS NOT NULL AND f.{fk} NOT IN (SELECT {key} FROM ({_DIMENSION_SQL[dim][0]}) WHERE {key} IS NOT NULL)) = 0 AS passed "
     f"FROM f" for fk, dim, key in pipelines.FOREIGN_KEYS)
+
+BUILD_WAREHOUSE_SQL = " UNION ALL ".join(
+    [f"SELECT '{name}' AS table_name, count(*) AS row_count, count(*) > 0 AS passed FROM ({sql})"
+     for name, (sql, _) in _DIMENSION_SQL.items()]
+    + [f"SELECT 'fact_arrivals' AS table_name, count(*) AS row_count, count(*) > 0 AS passed FROM ({FACT_ARRIVALS_SQL})"])
