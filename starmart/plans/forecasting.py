@@ -120,3 +120,28 @@ def departure_match_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
             "i94port", "i94res", "i94bir", "airline", "matflag"]
     records = latest_versions(inputs.source(spark, data_dir, "arrivals"), cols, None)
     return score_departure_matches(records)
+
+
+def _forecast_sql() -> str:
+    from starmart.plans.cleaning import CLEAN_ARRIVALS_SQL
+
+    return """
+WITH s AS (
+  SELECT i94port, y, m, count(*) AS n, y * 12 + m - 1 AS t FROM (
+    SELECT i94port, CASE WHEN isnan(i94yr) THEN NULL ELSE TRY_CAST(trunc(i94yr) AS INTEGER) END AS y,
+           CASE WHEN isnan(i94mon) THEN NULL ELSE TRY_CAST(trunc(i94mon) AS INTEGER) END AS m
+    FROM (<clean_arrivals>) WHERE i94port IS NOT NULL)
+  WHERE y IS NOT NULL AND m BETWEEN 1 AND 12 GROUP BY 1, 2, 3),
+fit AS (SELECT i94port, avg(n) AS mean, count(*) AS history_months FROM s GROUP BY 1),
+months AS (SELECT i94port, t % 12 + 1 AS m, avg(n) AS month_mean, count(*) AS k FROM s GROUP BY 1, 2),
+seasonal AS (SELECT months.i94port, m, k / (k + 2.0) * (month_mean / mean) + (1 - k / (k + 2.0)) AS factor
+             FROM months JOIN fit USING (i94port)),
+future AS (SELECT i94port, mean, history_months, (SELECT max(t) FROM s) + h AS t
+           FROM fit, range(1, 7) r(h))
+SELECT future.i94port, make_date(CAST(floor(t / 12) AS INTEGER), CAST(t % 12 + 1 AS INTEGER), 1) AS month_start,
+  greatest(mean * coalesce(factor, 1.0), 0.0) AS forecast_arrivals, history_months
+FROM future LEFT JOIN seasonal ON seasonal.i94port = future.i94port AND seasonal.m = future.t % 12 + 1
+""".replace("<clean_arrivals>", CLEAN_ARRIVALS_SQL)
+
+
+ARRIVAL_VOLUME_FORECAST_SQL = _forecast_sql()
