@@ -30,3 +30,16 @@ def airport_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("Total").cast("double").alias("weight"))
     ranks = weighted_pagerank(edges)
     return ranks.select(F.col("node").cast("int").alias("airport_id"), "rank")
+
+
+# Every node reaches every other node of its component; the smallest reachable id labels it.
+AIRPORT_NETWORK_COMPONENTS_SQL = """WITH RECURSIVE e AS (
+  SELECT DISTINCT usg_apt_id AS a, fg_apt_id AS b FROM flight_traffic WHERE usg_apt_id IS NOT NULL AND fg_apt_id IS NOT NULL
+  UNION SELECT DISTINCT fg_apt_id, usg_apt_id FROM flight_traffic WHERE usg_apt_id IS NOT NULL AND fg_apt_id IS NOT NULL),
+reach(node, label) AS (
+  SELECT a, a FROM e
+  UNION
+  SELECT e.b, reach.label FROM reach JOIN e ON e.a = reach.node),
+lab AS (SELECT node, min(label) AS component FROM reach GROUP BY node)
+SELECT node AS airport_id, component, count(*) OVER (PARTITION BY component) AS component_size FROM lab
+"""
