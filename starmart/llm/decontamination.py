@@ -49,11 +49,13 @@ def simhash(shingles: str) -> Column:
     # Beyond the room of a lane, the count is taken over the first hashes; similarity uses all of them.
     counted = F.slice(shingles, 1, _LANE_HALF)
     most = (F.lit(_LANE_HALF - 1) - F.floor(F.size(counted) / 2)) * F.lit(_LANES)
-    bits = []
-    for k in range(BLOCK_BITS):
-        total = F.aggregate(counted, F.lit(0).cast("long"), lambda n, h, k=k: n + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(_LANES)))
-        bits.append(F.shiftleft(F.shiftrightunsigned(total + most, 14).bitwiseAND(F.lit(_LANES)), k))
-    return reduce(Column.bitwiseOR, bits)
+
+    def majority(k: int) -> Column:
+        """Every 16th bit of the result, from bit ``k`` on."""
+        total = F.aggregate(counted, F.lit(0).cast("long"), lambda n, h: n + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(_LANES)))
+        return F.shiftleft(F.shiftrightunsigned(total + most, 14).bitwiseAND(F.lit(_LANES)), k)
+
+    return reduce(Column.bitwiseOR, map(majority, range(BLOCK_BITS)))
 
 
 def unit_cells(shingles: str) -> Column:
@@ -62,10 +64,8 @@ def unit_cells(shingles: str) -> Column:
     return F.transform(shingles, lambda s, i: F.xxhash64(s, i - F.array_position(shingles, s)))
 
 
-def _block(fingerprint: Column, block: Column | int) -> Column:
-    shift = block * BLOCK_BITS
-    moved = F.shiftrightunsigned(fingerprint, shift) if isinstance(block, int) else F.call_function("shiftrightunsigned", fingerprint, shift)
-    return moved.bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
+def _block(fingerprint: Column, block: int) -> Column:
+    return F.shiftrightunsigned(fingerprint, block * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
 
 
 def _fingerprinted(rows: DataFrame) -> DataFrame:
@@ -80,11 +80,12 @@ def _row_key() -> Column:
 
 def _leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``row_key, doc_id, item_id, first_word, similarity`` of every window that repeats an item."""
-    items = with_shingles(benchmark, "text", F.col("item_id")).where(F.size("shingles") > 0).distinct()
-    items = stage(items.withColumn("item", F.xxhash64("item_id", "shingles")), "benchmark-items")
+    items = with_shingles(benchmark, "text", F.col("item_id")).distinct()
+    items = stage(items.withColumn("item", F.xxhash64("item_id", "shingles")), "benchmark-items").where(F.size("shingles") > 0)
     anchors = items.select(F.size("shingles").alias("size"), F.posexplode("shingles").alias("offset", "shingle")).distinct()
 
-    shingles = with_shingles(documents, "text", _row_key().alias("row_key")).select("row_key", F.posexplode("shingles").alias("at", "shingle"))
+    # A plain explode first filters by the size of the array, and would compute the words anew for each shingle.
+    shingles = with_shingles(documents, "text", _row_key().alias("row_key")).select("row_key", F.posexplode_outer("shingles").alias("at", "shingle"))
     met = shingles.join(checked_broadcast(anchors), "shingle")
     windows = stage(met.select("row_key", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("first_word"), "size").distinct(), "windows")
 
@@ -119,8 +120,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are
     ignored. A document repeats an item if a window of the item's length has a weighted Jaccard similarity of
-    at least 0.8 with it; the most similar window is reported, the first one of equals, by the number of words
-    before it. Words are compared in lower case and without punctuation. Missing, empty and wordless texts
+    at least 0.8 with it. Windows are laid in line with the item, so that some run of five words stands at the
+    same place in both; the most similar one is reported, the first of equals, by the number of words before it. Words are compared in lower case and without punctuation. Missing, empty and wordless texts
     repeat nothing. Repeated rows are reported once; rows without an id are reported under NULL.
     """
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("before"))).alias("best")

@@ -29,6 +29,8 @@ class DoubleArrayTrie:
         self.value = np.full(room, -1, np.int64)
         self.check[0] = 0
         free, todo = 1, [(0, 0)]
+        # Where a state with so many children last found room; the gaps before it are left to smaller ones.
+        last: dict[int, int] = {}
         while todo:
             node, state = todo.pop()
             self.value[state] = values[node]
@@ -37,17 +39,25 @@ class DoubleArrayTrie:
             letters = np.array(sorted(children[node]))
             while self.check[free] >= 0:
                 free += 1
-            base = max(1, free - int(letters[0]))
-            while True:
-                if base + 256 >= len(self.check):
-                    self._grow()
-                if (self.check[base + letters] < 0).all():
-                    break
-                base += 1
+            base = self._room(letters, max(free, last.get(len(letters), 0)))
+            last[len(letters)] = base + int(letters[0])
             self.base[state] = base
             self.check[base + letters] = state
             todo += [(children[node][c], base + c) for c in letters.tolist()]
 
+    def _room(self, letters: np.ndarray, free: int) -> int:
+        """The first base from ``free`` on at which the places of all ``letters`` are free."""
+        start, width = free, 64
+        while True:
+            while start + width + 512 >= len(self.check):
+                self._grow()
+            bases = start + np.flatnonzero(self.check[start:start + width] < 0) - letters[0]
+            bases = bases[bases >= 1]
+            fits = (self.check[bases[:, None] + letters] < 0).all(axis=1)
+            if fits.any():
+                return int(bases[fits.argmax()])
+            start, width = start + width, 2 * width
+
     def _grow(self) -> None:
         n = len(self.check)
         self.base, self.value = np.append(self.base, np.zeros(n, np.int64)), np.append(self.value, np.full(n, -1))
