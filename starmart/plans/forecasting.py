@@ -13,6 +13,7 @@ from starmart.functions.dates import parse_mmddyyyy, sas_to_date
 from starmart.functions.numbers import to_int
 from starmart.model.records import latest_versions
 from starmart.plans import inputs
+from starmart.sources.tables import stage
 
 # Months forecast after the last file month.
 FORECAST_HORIZON = 6
@@ -115,11 +116,13 @@ def score_departure_matches(records: DataFrame) -> DataFrame:
 
 
 def departure_match_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chance of a matched departure per admission record (latest version of each)."""
+    """Chance of a matched departure per admission record (latest version of each).
+
+    The scores are written out first, so that callers read a plain table and not the fitted model."""
     cols = ["cicid", "i94yr", "i94mon", "arrdate", "dtaddto", "visatype", "i94visa", "i94mode", "gender",
             "i94port", "i94res", "i94bir", "airline", "matflag"]
     records = latest_versions(inputs.source(spark, data_dir, "arrivals"), cols, None)
-    return score_departure_matches(records)
+    return stage(score_departure_matches(records), "departure-matches")
 
 
 def _forecast_sql() -> str:
