@@ -150,6 +150,8 @@ def weighted_pagerank(
             continue
         state = stage(state, "pagerank")
         delta = state.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
-        if delta is not None and delta < tolerance:
+        if delta is None or delta < tolerance:
             break
+    else:
+        raise RuntimeError("the ranks did not converge")
     return state.select("node", "rank")
