@@ -1,6 +1,6 @@
 """Token counts of whole texts, exactly as a SentencePiece model gives them, in bounded memory.
 
-Most texts are encoded whole. A huge one is encoded in chunks that overlap, with the offsets of their
+Most texts are encoded word by word, each distinct word once. A huge one is encoded in chunks that overlap, with the offsets of their
 tokens, and the encodings are spliced inside the overlap. The place must be a token boundary in both
 encodings that no piece of the vocabulary can span: a space after another character, in a vocabulary
 whose pieces hold spaces only at their start. What lies left and right of such a boundary never
@@ -23,22 +23,44 @@ from starmart.llm.text import chunks
 CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 256
 _BOUNDARY = re.compile(r"(?<=[^ ▁]) ")
+# A word with the spaces before it, and for the last one those after it.
+_WORD = re.compile(r"[ ▁]*[^ ▁]+(?:[ ▁]+\Z)?|[ ▁]+")
+# Words whose counts a task keeps for later texts, and the characters of the longest such word.
+KNOWN_WORDS = 500_000
+KNOWN_CHARS = 32
 
 
 class TokenCounter:
     def __init__(self, model: bytes, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS):
         self.processor, self.chunk, self.overlap = SentencePieceProcessor(model_proto=model), chunk, overlap
+        self.known: dict[str, int] = {}
         pieces = (self.processor.id_to_piece(i) for i in range(self.processor.vocab_size()))
         self.splits_at_spaces = not any("▁" in p.lstrip("▁") for p in pieces)
 
     def count(self, texts: list[str | None]) -> list[int]:
         """Tokens of each text; a missing text counts as an empty one."""
-        whole = [t if t and not self._is_huge(t) else "" for t in texts]
-        counts = [len(ids) for ids in self.processor.encode(whole, num_threads=1)]
-        return [self.count_chunked(t) if t and self._is_huge(t) else n for t, n in zip(texts, counts, strict=True)]
+        if not self.splits_at_spaces:
+            return [len(ids) for ids in self.processor.encode([t or "" for t in texts], num_threads=1)]
+        return [self.count_chunked(t) if self._is_huge(t) else self.count_words(t) for t in (t or "" for t in texts)]
+
+    def count_words(self, text: str) -> int:
+        """The tokens of ``text``, from those of its words. The model puts a space before each word that
+        it encodes, which stands for the one left out here."""
+        if not text:
+            return 0
+        words, known = _WORD.findall(f" {text}"), self.known
+        new = list({w for w in words if w not in known})
+        if not new:
+            return sum(map(known.__getitem__, words))
+        counts = dict(zip(new, map(len, self.processor.encode([w[1:] for w in new], num_threads=1)), strict=True))
+        total = sum(known[w] if w in known else counts[w] for w in words)
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        known.update((w, n) for w, n in counts.items() if len(w) <= KNOWN_CHARS)
+        return total
 
     def _is_huge(self, text: str) -> bool:
-        return self.splits_at_spaces and len(text) > self.chunk
+        return len(text) > self.chunk
 
     def _starts(self, text: str, begin: int, end: int) -> np.ndarray:
         """Where the tokens of ``text[begin:end]`` start in ``text``."""
