@@ -28,31 +28,28 @@ def port_month_series(clean: DataFrame) -> DataFrame:
         "t", F.col("y") * 12 + F.col("m") - 1)
 
 
-# Pseudo-observations that pull each calendar-month factor towards 1.
+# Pseudo-observations that pull each calendar month's mean towards the port's overall mean.
 SEASONAL_SHRINK = 2.0
 
 
-def forecast_port_arrivals(series: DataFrame, last_t: int, horizon: int = FORECAST_HORIZON,
+def forecast_port_arrivals(series: DataFrame, first_t: int, last_t: int, horizon: int = FORECAST_HORIZON,
                            shrink: float = SEASONAL_SHRINK) -> DataFrame:
-    """Per port: the mean monthly arrivals times a calendar-month factor.
+    """Per port: its mean monthly arrivals, moved towards its mean in the calendar month.
 
-    The factor of a calendar month is the port's mean in that month over its overall mean,
-    shrunk towards 1 with weight ``k / (k + shrink)`` for ``k`` observed months, so a month seen
-    once moves the forecast less than a month seen every year. In back-tests on the register a
-    least-squares trend made forecasts worse, so none is fitted. Everything is a grouped
-    aggregate per port, joined on the port.
+    Both means cover every month from ``first_t`` to ``last_t``; a month without a row in ``series``
+    had no arrivals and counts as zero. A calendar month that the range holds ``k`` times has the
+    weight ``k / (k + shrink)``, so a month seen once moves the forecast less than one seen every
+    year. In back-tests on the register a least-squares trend made forecasts worse, so none is
+    fitted. Everything is a grouped aggregate per port, joined on the port.
     """
-    fit = series.groupBy("i94port").agg(F.avg("n").alias("mean"), F.count(F.lit(1)).alias("history_months"))
-    months = series.withColumn("m", F.col("t") % 12 + 1).groupBy("i94port", "m").agg(
-        F.avg("n").alias("month_mean"), F.count(F.lit(1)).alias("k"))
-    weight = F.col("k") / (F.col("k") + F.lit(float(shrink)))
-    seasonal = months.join(fit, "i94port").select(
-        "i94port", "m",
-        (weight * F.try_divide(F.col("month_mean"), F.col("mean")) + (F.lit(1.0) - weight)).alias("factor"))
-    future = fit.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
-        "t", F.lit(last_t) + F.col("h")).withColumn("m", (F.col("t") % 12) + 1)
-    out = future.join(seasonal, ["i94port", "m"], "left")
-    value = F.greatest(F.col("mean") * F.coalesce("factor", F.lit(1.0)), F.lit(0.0))
+    fit = series.groupBy("i94port").agg((F.sum("n") / F.lit(last_t - first_t + 1)).alias("mean"),
+                                        F.count(F.lit(1)).alias("history_months"))
+    months = series.groupBy("i94port", (F.col("t") % 12 + 1).alias("m")).agg(F.sum("n").alias("month_total"))
+    future = fit.withColumn("t", F.explode(F.sequence(F.lit(last_t + 1), F.lit(last_t + horizon)))).withColumn(
+        "m", F.col("t") % 12 + 1)
+    out = future.join(months, ["i94port", "m"], "left")
+    k = F.floor((F.lit(last_t + 1) - F.col("m")) / 12) - F.floor((F.lit(first_t) - F.col("m")) / 12)
+    value = (F.coalesce("month_total", F.lit(0)) + F.lit(float(shrink)) * F.col("mean")) / (k + F.lit(float(shrink)))
     return out.select(
         "i94port",
         F.make_date(F.floor(F.col("t") / 12).cast("int"), F.col("m").cast("int"), F.lit(1)).alias("month_start"),
@@ -63,11 +60,12 @@ def forecast_port_arrivals(series: DataFrame, last_t: int, horizon: int = FORECA
 
 def arrival_volume_forecast(spark: SparkSession, data_dir: str, horizon: int = FORECAST_HORIZON) -> DataFrame:
     """Forecast arrivals per port for the ``horizon`` months after the last file month."""
-    series = port_month_series(inputs.clean_arrivals(spark, data_dir))
-    last_t = series.agg(F.max("t")).first()[0]
+    held = inputs.arrivals_holding(spark, data_dir, "i94port", "i94yr", "i94mon")
+    series = stage(port_month_series(held), "port-months")
+    first_t, last_t = series.agg(F.min("t"), F.max("t")).first()
     if last_t is None:
         return spark.createDataFrame([], "i94port string, month_start date, forecast_arrivals double, history_months bigint")
-    return forecast_port_arrivals(series, int(last_t), horizon)
+    return forecast_port_arrivals(series, int(first_t), int(last_t), horizon)
 
 
 # Register fields known when a traveller is admitted, used to predict a matched departure.
@@ -135,15 +133,17 @@ WITH s AS (
            CASE WHEN isnan(i94mon) THEN NULL ELSE TRY_CAST(trunc(i94mon) AS INTEGER) END AS m
     FROM (<clean_arrivals>) WHERE i94port IS NOT NULL)
   WHERE y IS NOT NULL AND m BETWEEN 1 AND 12 GROUP BY 1, 2, 3),
-fit AS (SELECT i94port, avg(n) AS mean, count(*) AS history_months FROM s GROUP BY 1),
-months AS (SELECT i94port, t % 12 + 1 AS m, avg(n) AS month_mean, count(*) AS k FROM s GROUP BY 1, 2),
-seasonal AS (SELECT months.i94port, m, k / (k + 2.0) * (month_mean / mean) + (1 - k / (k + 2.0)) AS factor
-             FROM months JOIN fit USING (i94port)),
-future AS (SELECT i94port, mean, history_months, (SELECT max(t) FROM s) + h AS t
-           FROM fit, range(1, 7) r(h))
+span AS (SELECT min(t) AS first_t, max(t) AS last_t FROM s),
+every_month AS (SELECT i94port, u.t, coalesce(n, 0) AS n
+                FROM (SELECT DISTINCT i94port FROM s)
+                CROSS JOIN (SELECT unnest(range(first_t, last_t + 1)) AS t FROM span) u
+                LEFT JOIN s USING (i94port, t)),
+fit AS (SELECT i94port, avg(n) AS mean, count(*) FILTER (n > 0) AS history_months FROM every_month GROUP BY 1),
+months AS (SELECT i94port, t % 12 AS m, avg(n) AS month_mean, count(*) AS k FROM every_month GROUP BY 1, 2),
+future AS (SELECT i94port, mean, history_months, last_t + h AS t FROM fit, span, range(1, 7) r(h))
 SELECT future.i94port, make_date(CAST(floor(t / 12) AS INTEGER), CAST(t % 12 + 1 AS INTEGER), 1) AS month_start,
-  greatest(mean * coalesce(factor, 1.0), 0.0) AS forecast_arrivals, history_months
-FROM future LEFT JOIN seasonal ON seasonal.i94port = future.i94port AND seasonal.m = future.t % 12 + 1
+  coalesce(k / (k + 2.0) * month_mean + 2.0 / (k + 2.0) * mean, mean) AS forecast_arrivals, history_months
+FROM future LEFT JOIN months ON months.i94port = future.i94port AND months.m = future.t % 12
 """.replace("<clean_arrivals>", CLEAN_ARRIVALS_SQL)
 
 

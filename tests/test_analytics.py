@@ -186,22 +186,39 @@ def test_forecast_repeats_a_shrunk_seasonal_pattern(spark):
     rows = [("P", 2016 + (m - 1) // 12, (m - 1) % 12 + 1, 200 if m % 2 == 0 else 100) for m in range(1, 25)]
     series = spark.createDataFrame(pd.DataFrame(rows, columns=["i94port", "y", "m", "n"]))
     series = series.withColumn("t", F.col("y") * 12 + F.col("m") - 1)
-    last = series.agg(F.max("t")).first()[0]
-    out = forecasting.forecast_port_arrivals(series, last, 3).orderBy("month_start").collect()
+    first, last = series.agg(F.min("t"), F.max("t")).first()
+    out = forecasting.forecast_port_arrivals(series, first, last, 3).orderBy("month_start").collect()
     assert [r.month_start for r in out] == [dt.date(2018, 1, 1), dt.date(2018, 2, 1), dt.date(2018, 3, 1)]
     # Mean 150; each calendar month seen twice, so its factor is half way to 1.
     assert [round(r.forecast_arrivals, 6) for r in out] == [125.0, 175.0, 125.0]
 
 
+def test_forecast_counts_months_without_arrivals_as_zero(spark):
+    first = 2016 * 12
+    series = spark.createDataFrame([("RARE", first + 5, 1)], "i94port string, t int, n long")
+    out = forecasting.forecast_port_arrivals(series, first, first + 23, 12).collect()
+    # One arrival in two years: half an arrival over the next twelve months, most of it in June.
+    assert sum(r.forecast_arrivals for r in out) == pytest.approx(0.5)
+    assert max(out, key=lambda r: r.forecast_arrivals).month_start == dt.date(2018, 6, 1)
+
+
+def test_forecast_totals_match_held_out_months(spark, medium_dir):
+    series = forecasting.port_month_series(inputs.clean_arrivals(spark, medium_dir)).toPandas()
+    first, cut = int(series.t.min()), int(series.t.max()) - 6
+    train = spark.createDataFrame(series[series.t <= cut])
+    forecast = forecasting.forecast_port_arrivals(train, first, cut, 6).agg(F.sum("forecast_arrivals")).first()[0]
+    assert forecast == pytest.approx(series[series.t > cut].n.sum(), rel=0.15)
+
+
 def test_forecast_beats_or_matches_the_mean_on_held_out_months(spark, medium_dir):
     series = forecasting.port_month_series(inputs.clean_arrivals(spark, medium_dir))
-    last = series.agg(F.max("t")).first()[0]
+    first, last = series.agg(F.min("t"), F.max("t")).first()
     cut = last - 6
     train = series.where(F.col("t") <= cut)
-    fc = forecasting.forecast_port_arrivals(train, cut, 6).withColumn(
+    fc = forecasting.forecast_port_arrivals(train, first, cut, 6).withColumn(
         "t", F.year("month_start") * 12 + F.month("month_start") - 1)
     actual = series.where(F.col("t") > cut).select("i94port", "t", "n")
-    mean = train.groupBy("i94port").agg(F.avg("n").alias("mean"))
+    mean = train.groupBy("i94port").agg((F.sum("n") / (cut - first + 1)).alias("mean"))
     joined = fc.join(actual, ["i94port", "t"], "left").join(mean, "i94port").fillna(0, ["n"])
     errors = joined.agg(F.avg(F.abs(F.col("forecast_arrivals") - F.col("n"))).alias("model"),
                         F.avg(F.abs(F.col("mean") - F.col("n"))).alias("mean")).first()
