@@ -1,6 +1,6 @@
 """Approximate aggregates backed by mergeable sketches.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` (Greenwald-Khanna) keep a
+``hll_sketch_agg`` (HyperLogLog) and ``percentile_approx`` (Greenwald-Khanna) keep a
 fixed-size sketch per group, pre-aggregate on the map side and merge after the shuffle, so
 memory does not grow with the rows of a group.
 """
@@ -13,38 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.missing import qcol
-from starmart.operators.joins import checked_broadcast
 from starmart.sources.tables import stage
 
-# Relative standard deviation asked of the distinct-count sketch.
-DEFAULT_RSD = 0.01
+# The distinct-count sketch keeps 2^14 registers: a relative standard error of about 0.7%.
+SKETCH_LOG_REGISTERS = 14
 # Quantile sketch accuracy: rank error is at most rows / accuracy.
 DEFAULT_ACCURACY = 10_000
 
 
-# Groups whose sketch estimate is below this are counted exactly.
-DEFAULT_EXACT_BELOW = 1000
 
+def approx_distinct_by(df: DataFrame, groups: Sequence[str], col: str, alias: str,
+                       log_registers: int = SKETCH_LOG_REGISTERS) -> DataFrame:
+    """Estimated number of distinct ``col`` values per group, in one pre-aggregated pass.
 
-def approx_distinct_by(df: DataFrame, groups: Sequence[str], col: str, alias: str, rsd: float = DEFAULT_RSD,
-                       exact_below: int = DEFAULT_EXACT_BELOW) -> DataFrame:
-    """Number of distinct ``col`` values per group: a HyperLogLog++ estimate for large groups,
-    an exact count for groups whose estimate is below ``exact_below``.
-
-    The sketch pass is one pre-aggregated scan. Small groups are then re-counted exactly over
-    a semi-join restricted to them, so the exact pass shuffles at most about ``exact_below``
-    distinct values per small group, never the values of the large ones.
+    The HyperLogLog sketch lists the values of a small group one by one, so small counts are as
+    good as exact; its error grows to that of its registers from there.
     """
-    keys = [qcol(g) for g in groups]
-    names = list(groups)
-    hashed = df.select(*keys, F.xxhash64(qcol(col)).alias("_h"), qcol(col).alias("_v"))
-    estimates = stage(hashed.groupBy(*names).agg(F.approx_count_distinct("_h", rsd).alias("_estimate")),
-                      "distinct-estimates")
-    small = estimates.where(F.col("_estimate") < F.lit(exact_below)).select(*names)
-    exact = hashed.join(checked_broadcast(small, materialize=False), names, "left_semi").groupBy(*names).agg(
-        F.count_distinct("_v").alias("_exact"))
-    joined = estimates.join(exact, names, "left")
-    return joined.select(*names, F.coalesce("_exact", "_estimate").alias(alias))
+    sketch = F.hll_sketch_agg(F.xxhash64(qcol(col)), log_registers)
+    return df.groupBy(*[qcol(g) for g in groups]).agg(F.hll_sketch_estimate(sketch).alias(alias))
 
 
 def approx_quantiles_by(
