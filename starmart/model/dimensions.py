@@ -1,6 +1,6 @@
 """Dimensions and roll-ups of the arrivals warehouse.
 
-Every key is a deterministic hash of the member's natural key (see
+Every key but that of flights is a deterministic hash of the member's natural key (see
 :mod:`starmart.functions.keys`), so reruns, incremental loads and streams produce the same keys,
 and the fact can compute its visa and calendar keys without a join.
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import calendar_parts, parse_month_text, sas_to_date
 from starmart.functions.keys import surrogate_key
-from starmart.operators.copies import number_copies
+from starmart.operators.copies import number_rows
 
 # Prefixes of lookup labels that are placeholders rather than countries.
 PLACEHOLDER_PREFIXES = ("INVALID:", "Collapsed", "No Country Code")
@@ -77,13 +77,11 @@ def dim_demographics(clean_demographics: DataFrame) -> DataFrame:
 def dim_flight(clean_flights: DataFrame) -> DataFrame:
     """Cleaned traffic rows with readable names and a parsed ``flight_date``.
 
-    Repeated rows stay, so the key hashes the whole row plus the copy's number among identical
-    rows; the numbering comes from a count of copies, not from a window over them.
+    Repeated rows stay and no column tells them apart, so the key is the row's number in the order
+    of all columns: distinct on every row, and the same whenever the same report is loaded.
     """
-    numbered = number_copies(clean_flights, "_copy")
-    key = surrogate_key(*[F.col(c) for c in clean_flights.columns], F.col("_copy"))
-    return numbered.select(
-        key.alias("flight_key"),
+    return number_rows(clean_flights, "flight_key").select(
+        "flight_key",
         parse_month_text("data_dte").alias("flight_date"),
         "usg_apt_id",
         F.col("usg_apt").alias("us_airport_code"),

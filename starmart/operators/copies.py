@@ -10,10 +10,11 @@ spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.missing import qcol
+from starmart.sources.tables import stage
 
 # Most copies of one row that a single task regenerates.
 DEFAULT_CHUNK_ROWS = 1 << 20
@@ -53,3 +54,24 @@ def number_copies(df: DataFrame, index_as: str = "copy_index", chunk_rows: int =
     deterministically (the numbering depends only on the rows, not their order)."""
     counted = collapse_copies(df, "_copies")
     return expand_copies(counted, "_copies", index_as, chunk_rows).drop("_copies")
+
+
+def number_rows(df: DataFrame, number_as: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """The same rows, numbered from 1 in the order of their values.
+
+    Numbers are distinct by construction and depend only on the rows, not on their order or
+    partitioning. Distinct rows are sorted by range; each range is numbered on its own and shifted by
+    the rows of the ranges before it, so no task holds more than one range.
+    """
+    cols = [qcol(c) for c in df.columns]
+    ranges = collapse_copies(df, "_copies").repartitionByRange(*cols).withColumn("_range", F.spark_partition_id())
+    ranges = stage(ranges, "row-ranges")
+    # One row per range: their number is that of the shuffle partitions.
+    sizes = ranges.groupBy("_range").agg(F.sum("_copies").alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("_range").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranges.join(F.broadcast(starts), "_range").withColumn(
+        "_start", F.col("_start") + F.coalesce(F.sum("_copies").over(inside), F.lit(0))).drop("_range")
+    numbered = expand_copies(placed, "_copies", "_copy", chunk_rows)
+    return numbered.withColumn(number_as, F.col("_start") + F.col("_copy") + 1).drop("_start", "_copies", "_copy")

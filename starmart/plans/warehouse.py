@@ -343,13 +343,13 @@ FROM (<clean_temperatures>)
 """, key=sql_key("dt", "City", "Country"))
 
 LOAD_FLIGHTS_DIMENSION_SQL = _with("""
-SELECT <key> AS flight_key, <month_text> AS flight_date,
+SELECT row_number() OVER (ORDER BY data_dte NULLS FIRST, usg_apt_id NULLS FIRST, usg_apt NULLS FIRST, usg_wac NULLS FIRST, fg_apt_id NULLS FIRST, fg_apt NULLS FIRST,
+    fg_wac NULLS FIRST, airlineid NULLS FIRST, carrier NULLS FIRST, carriergroup NULLS FIRST, type NULLS FIRST, Scheduled NULLS FIRST, Charter NULLS FIRST) AS flight_key,
+  <month_text> AS flight_date,
   usg_apt_id, usg_apt AS us_airport_code, fg_apt_id, fg_apt AS foreign_airport_code, airlineid,
   carrier AS air_carrier_code, type AS flight_type, Scheduled AS scheduled, Charter AS charter
-FROM (SELECT *, row_number() OVER (PARTITION BY data_dte, usg_apt_id, usg_apt, usg_wac, fg_apt_id, fg_apt, fg_wac,
-        airlineid, carrier, carriergroup, type, Scheduled, Charter) - 1 AS copy FROM (<clean_flights>))
-""", key=sql_key("data_dte", "usg_apt_id", "usg_apt", "usg_wac", "fg_apt_id", "fg_apt", "fg_wac",
-                 "airlineid", "carrier", "carriergroup", "type", "Scheduled", "Charter", "copy"))
+FROM (<clean_flights>)
+""")
 
 LOAD_ARRIVALS_WAREHOUSE_SQL = _with("""
 SELECT <record> AS record_id, <yr> AS i94yr, <mon> AS i94mon, <res> AS country_residence_code, i94port,
