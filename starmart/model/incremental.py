@@ -16,7 +16,7 @@ from starmart.model import dimensions as dims
 from starmart.model.cleaners import clean_arrivals
 from starmart.model.fact import FACT_COLUMNS, arrival_facts
 from starmart.model.pipelines import CALENDAR_PARTITIONS, FACT_PARTITIONS, FACT_TABLE
-from starmart.sources.tables import is_complete, read_table, table_path, write_table
+from starmart.sources.tables import is_complete, read_table, stage, table_path, write_table
 
 
 def latest_file_month(arrivals: DataFrame) -> tuple[int, int]:
@@ -28,8 +28,9 @@ def latest_file_month(arrivals: DataFrame) -> tuple[int, int]:
 
 
 def file_month_rows(arrivals: DataFrame, year: int, month: int) -> DataFrame:
-    """Register rows of one file month."""
-    return arrivals.where((to_int("i94yr") == year) & (to_int("i94mon") == month))
+    """Register rows of one file month. The ranges are plain comparisons, so they reach the Parquet scan."""
+    in_year = (F.col("i94yr") >= float(year)) & (F.col("i94yr") < float(year + 1))
+    return arrivals.where(in_year & (F.col("i94mon") >= float(month)) & (F.col("i94mon") < float(month + 1)))
 
 
 def _append_new_members(spark: SparkSession, members: DataFrame, root: str, name: str, key: str,
@@ -54,7 +55,7 @@ def load_arrivals_month(spark: SparkSession, arrivals: DataFrame, root: str,
     """
     if year is None or month is None:
         year, month = latest_file_month(arrivals)
-    facts = arrival_facts(clean_arrivals(file_month_rows(arrivals, year, month)))
+    facts = stage(arrival_facts(clean_arrivals(file_month_rows(arrivals, year, month))), "month-facts")
     _append_new_members(spark, dims.dim_visa(facts), root, "dim_visa", "visa_type_key")
     calendar = dims.calendar_members(facts.select(F.col("arrival_date").alias("arrdate")))
     _append_new_members(spark, calendar, root, "dim_calendar", "id", CALENDAR_PARTITIONS)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from starmart.model import cleaners
 from starmart.model import dimensions as dims
 from starmart.model.fact import arrival_facts, decode_countries, linked_facts
+from starmart.model.incremental import file_month_rows
+from starmart.operators.copies import number_rows
 from tests import rows as R
 
 NAN = float("nan")
@@ -146,6 +148,24 @@ def test_flight_dimension_keys_every_copy(spark):
     assert dim[0].flight_date == dt.date(2016, 4, 1)
 
 
+def test_numbered_rows_cover_one_to_the_row_count(spark):
+    df = spark.range(1000).select((F.col("id") % 7).alias("a"), F.when(F.col("id") % 3 > 0, F.col("id") % 11).alias("b"))
+    numbered = [tuple(r) for r in number_rows(df, "n", chunk_rows=5).orderBy("n").collect()]
+    assert [n for *_, n in numbered] == list(range(1, 1001))
+    assert [r[:2] for r in numbered] == [tuple(r) for r in df.orderBy("a", "b").collect()]
+
+
+def test_month_load_filters_the_scan(spark, small_dir):
+    rows = file_month_rows(spark.read.parquet(f"{small_dir}/arrivals.parquet"), 2016, 4)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    try:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "GreaterThanOrEqual(i94yr,2016.0)" in pushed and "LessThan(i94mon,5.0)" in pushed
+
+
 def test_demographics_and_temperature_dimension_columns(spark):
     demo = dims.dim_demographics(cleaners.clean_demographics(R.demographics(spark, [R.city("A", "R1", 5)])))
     assert demo.columns[:5] == ["id", "city", "state", "race", "count"] and demo.columns[-1] == "state_code"
