@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starmart.llm import dart_minhash, decontamination, line_dedup, nearest, pseudonyms, token_counts, tool_calls, unigram, warc
 
 WORDS = [f"word{i}" for i in range(500)]
@@ -42,6 +43,27 @@ def test_lines_of_many_documents_go(spark):
     assert got[13] == ("rare\nrare", 2, 0)
 
 
+def test_first_document_keeps_the_lines_of_many(spark):
+    copy = "one text\n\nof two lines"
+    texts = [(i, copy) for i in range(20, 5, -1)] + [(3, "own\nof two lines"), (30, "own too\none text"), (31, ""), (32, None)]
+    without_id = [(None, f"no id\n{i}") for i in range(12)]
+    rows = spark.createDataFrame(texts + without_id, DOCUMENTS).repartition(5)
+    got = line_dedup.drop_frequent_lines(rows, keep_first=True)
+    assert got.columns == ["doc_id", "text", "n_lines", "n_dropped"]
+    kept = {r.doc_id: r.text for r in got.where("doc_id is not null").collect()}
+    assert kept == {3: "own\nof two lines", 6: "one text\n", 30: "own too", 31: "", 32: ""}
+    held = [r.text for r in got.where("doc_id is null").collect()]
+    assert len(held) == 12 and sum(t.startswith("no id\n") for t in held) == 1
+
+
+def test_pipeline_keeps_one_whole_copy(spark):
+    copy = "\n".join(prose(80 + i, 30) for i in range(4))
+    rows = spark.createDataFrame([(i, copy, len(copy)) for i in range(12)] + [(20, "other", 5)], DOCUMENTS + ", n_chars long")
+    for step in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.keep_one_of_each_group):
+        rows = step(spark, rows, "")
+    assert sorted(map(tuple, rows.collect())) == [(0, copy, len(copy)), (20, "other", 5)]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     v = np.random.default_rng(3).standard_normal((300, 48)).astype("f4").astype(float)
     v[7] = v[8]
