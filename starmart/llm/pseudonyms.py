@@ -24,14 +24,17 @@ ROUNDS = 10
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 CACHED_VALUES = 100_000
 
-_FOUND = re.compile(
+_FORMS = (
     r"(?P<email>(?<![\w.+-])[\w.+-]+(?=@[\w-]+(?:\.[\w-]+)+))"
     r"|(?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)"
     r"|(?<![\w-])(?P<date>\d{4}-\d\d-\d\d)(?![\w-])"
-    r"|(?<!\w)(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"
-    r"|(?<!\w)(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)",
-    re.ASCII,
+    r"|(?<!\w)(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3})?|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)"
+    r"|(?<!\w)(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)"
 )
+# Numbers side by side, which can hold a card number in other groups than the usual ones.
+_NUMBERS = r"(?<!\w)(?P<numbers>\d(?:[ -]?\d){12,18})(?!\w)"
+_FORM, _RUN, _FOUND = (re.compile(p, re.ASCII) for p in (_FORMS, _NUMBERS, f"{_FORMS}|{_NUMBERS}"))
+_GROUP = re.compile(r"\d+", re.ASCII)
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 
 
@@ -122,17 +125,37 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     return _KINDS[kind](text, key)
 
 
-def replace_values(text: str | None, key: bytes) -> tuple[str | None, int]:
-    """The text with pseudonyms in place of personal values, and how many there are."""
-    n = 0
+def _card_among_numbers(text: str, run: re.Match, key: bytes) -> tuple[int, str | None]:
+    """The end and the pseudonym of the longest card number that begins a run of numbers and ends with one of
+    them, before the next value of a usual form. Without any, the end of the first number and None."""
+    groups = [g.span() for g in _GROUP.finditer(text, *run.span())]
+    ends = [groups[0][1]]
+    for start, end in groups[1:]:
+        form = _FORM.match(text, start)
+        if form and pseudonym(form.lastgroup, form.group(), key) is not None:
+            break
+        ends.append(end)
+    for end in reversed(ends):
+        value = text[run.start():end]
+        if sum(map(str.isdigit, value)) >= 13 and (new := pseudonym("card", value, key)) is not None:
+            return end, new
+    return ends[0], None
 
-    def replace(m: re.Match) -> str:
-        nonlocal n
-        new = pseudonym(m.lastgroup, m.group(), key)
-        n += new is not None
-        return m.group() if new is None else new
 
-    return (None, 0) if text is None else (_FOUND.sub(replace, text), n)
+def replace_values(text: str | None, key: bytes) -> tuple[str | None, int]:
+    """The text with pseudonyms in place of personal values, and how many there are."""
+    if text is None:
+        return None, 0
+    parts, n, copied, at = [], 0, 0, 0
+    while m := _FOUND.search(text, at):
+        start, at = m.span()
+        new = None if m.lastgroup == "numbers" else pseudonym(m.lastgroup, m.group(), key)
+        if new is None and (run := _RUN.match(text, start)):
+            at, new = _card_among_numbers(text, run, key)
+        if new is not None:
+            parts += text[copied:start], new
+            n, copied = n + 1, at
+    return "".join([*parts, text[copied:]]), n
 
 
 def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:

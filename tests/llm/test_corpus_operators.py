@@ -132,6 +132,23 @@ def test_pseudonyms_keep_the_format(spark):
     assert pseudonyms.check_digit(card[:-1]) == int(card[-1])
 
 
+@pytest.mark.parametrize("text", [
+    # Made-up personal data: test card numbers beside other numbers, and a reserved phone number.
+    "<4111 1111 1111 1111> 123", "<4111111111111111> 12/27", "<4111-1111-1111-1111> 12/27", "7 <4111 1111 1111 1111>",
+    "12345 <4111 1111 1111 1111> 99", "1234 <4111 1111 1111 1111>", "<3782 822463 10005> 1234", "<41111111 11111111> 123",
+    "<4111 1111 1111 1111> <5500 0000 0000 0004>", "<4111 1111 1111 1111> <212 555 0123>", "<212-555-0123> <4111 1111 1111 1111>",
+    "<4111 1111 1111 1111> <2024-02-29>",
+])
+def test_values_beside_other_numbers_are_replaced(text):
+    plain = re.sub("[<>]", "", text)
+    new, n = pseudonyms.replace_values(plain, b"key")
+    kept, values = re.split("<.*?>", text), re.findall("<(.*?)>", text)
+    same_form = lambda value: re.sub(r"\d", r"\\d", value)
+    assert n == len(values) and len(new) == len(plain)
+    found = re.fullmatch("".join(re.escape(k) + (f"({same_form(v)})" if v else "") for k, v in zip(kept, [*values, ""], strict=True)), new)
+    assert found and not set(found.groups()) & set(values)
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 1000])
 def test_permutation_is_one_to_one(size):
     assert sorted(pseudonyms.permute(i, size, b"key", "x") for i in range(size)) == list(range(size))
