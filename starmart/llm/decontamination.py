@@ -3,8 +3,8 @@
 Texts are compared by their five-word shingles, weighted by how often they occur. A window as long as a
 benchmark item is laid wherever a document shares a shingle with that item, in line with it: any other
 window has a similarity of 0. Each window and each item gets a SimHash fingerprint of 64 bits (Charikar,
-"Similarity estimation techniques from rounding algorithms", STOC 2002). The fingerprints are cut into four
-blocks; two of them that differ in at most ``RADIUS`` bits differ in at most ``RADIUS // 4`` bits of some
+"Similarity estimation techniques from rounding algorithms", STOC 2002). The fingerprints are cut into five
+blocks; two of them that differ in at most ``RADIUS`` bits differ in at most ``RADIUS // 5`` bits of some
 block, so an index of the items under all such neighbours of their blocks misses none of them. The exact
 weighted Jaccard similarity decides about every pair found.
 
@@ -24,11 +24,12 @@ from starmart.sources.tables import stage
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Two texts at the similarity of 0.8 differ in 10 of 64 bits on average, with a standard deviation of 3.
-RADIUS = 15
-BLOCKS, BLOCK_BITS = 4, 16
+RADIUS = 19
+# The last block has one bit less.
+BLOCKS, BLOCK_BITS = 5, 13
 BLOCK_RADIUS = RADIUS // BLOCKS
 # One bit in each of four 16-bit lanes of a long, so that four sums of bits are taken at once.
-_LANES = 0x0001000100010001
+_LANES, _LANE_BITS = 0x0001000100010001, 16
 # Half a lane; a fingerprint can be taken of this many shingles before a lane overflows.
 _LANE_HALF = 1 << 14
 
@@ -55,7 +56,7 @@ def simhash(shingles: str) -> Column:
         total = F.aggregate(counted, F.lit(0).cast("long"), lambda n, h: n + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(_LANES)))
         return F.shiftleft(F.shiftrightunsigned(total + most, 14).bitwiseAND(F.lit(_LANES)), k)
 
-    return reduce(Column.bitwiseOR, map(majority, range(BLOCK_BITS)))
+    return reduce(Column.bitwiseOR, map(majority, range(_LANE_BITS)))
 
 
 def unit_cells(shingles: str) -> Column:

@@ -118,6 +118,15 @@ def test_benchmark_leaks_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {2, 3, 5, 6, 7}
 
 
+def test_leaks_at_the_least_similarity_are_found(spark):
+    items = [prose(1000 + i, 49) for i in range(400)]
+    # The last five of 49 words differ: 40 of 50 shingles are shared.
+    texts = [" ".join(item.split()[:44]) + " " + " ".join(f"other{i}x{k}" for k in range(5)) for i, item in enumerate(items)]
+    documents, benchmark = (spark.createDataFrame(list(enumerate(t)), f"{c} long, text string") for t, c in ((texts, "doc_id"), (items, "item_id")))
+    found = decontamination.benchmark_leaks(documents, benchmark).where("doc_id = item_id and similarity = 0.8").count()
+    assert found == len(items)
+
+
 def test_pseudonyms_keep_the_format(spark):
     # Made-up personal data: a test card number, reserved addresses and phone numbers.
     text = "Card 4111 1111 1111 1111, (212) 555-0123, 192.0.2.7, 2024-02-29, jo.do7@example.com; not 4111111111111112 or 999.1.1.1."
