@@ -30,8 +30,9 @@ BLOCKS, BLOCK_BITS = 5, 13
 BLOCK_RADIUS = RADIUS // BLOCKS
 # One bit in each of four 16-bit lanes of a long, so that four sums of bits are taken at once.
 _LANES, _LANE_BITS = 0x0001000100010001, 16
-# Half a lane; a fingerprint can be taken of this many shingles before a lane overflows.
-_LANE_HALF = 1 << 14
+# Bits of so many shingles are summed before a lane overflows; the sums go on in lanes of twice the width.
+_SLICE = (1 << 15) - 1
+_WIDE = 0x0000FFFF0000FFFF
 
 
 def with_shingles(rows: DataFrame, text: str = "text", *keep: Column) -> DataFrame:
@@ -45,16 +46,26 @@ def with_shingles(rows: DataFrame, text: str = "text", *keep: Column) -> DataFra
     return hashed.withColumn("shingles", run).drop("word_hashes")
 
 
+def _bit_30(sums: Column) -> Column:
+    """Bit 30 of both halves of a long, each as the lowest bit of its half."""
+    return F.shiftrightunsigned(sums, 30).bitwiseAND(F.lit(1 << 32 | 1))
+
+
 def simhash(shingles: str) -> Column:
     """The SimHash of an array of hashes: each bit is the one that most of them have there."""
-    # Beyond the room of a lane, the count is taken over the first hashes; similarity uses all of them.
-    counted = F.slice(shingles, 1, _LANE_HALF)
-    most = (F.lit(_LANE_HALF - 1) - F.floor(F.size(counted) / 2)) * F.lit(_LANES)
+    slices = F.transform(F.sequence(F.lit(0), F.floor(F.size(shingles) / _SLICE).cast("int")), lambda i: F.slice(shingles, i * _SLICE + 1, _SLICE))
+    # Added to a sum, this sets bit 30 if the sum is more than half of the shingles.
+    most = (F.lit((1 << 30) - 1) - F.floor(F.size(shingles) / 2)) * F.lit(1 << 32 | 1)
+    zero = F.lit(0).cast("long")
 
     def majority(k: int) -> Column:
         """Every 16th bit of the result, from bit ``k`` on."""
-        total = F.aggregate(counted, F.lit(0).cast("long"), lambda n, h: n + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(_LANES)))
-        return F.shiftleft(F.shiftrightunsigned(total + most, 14).bitwiseAND(F.lit(_LANES)), k)
+        totals = F.transform(slices, lambda part: F.aggregate(part, zero, lambda n, h: n + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(_LANES))))
+        return F.aggregate(
+            totals, F.struct(zero.alias("even"), zero.alias("odd")),
+            lambda n, t: F.struct((n["even"] + t.bitwiseAND(F.lit(_WIDE))).alias("even"),
+                                  (n["odd"] + F.shiftrightunsigned(t, _LANE_BITS).bitwiseAND(F.lit(_WIDE))).alias("odd")),
+            lambda n: F.shiftleft(_bit_30(n["even"] + most).bitwiseOR(F.shiftleft(_bit_30(n["odd"] + most), _LANE_BITS)), k))
 
     return reduce(Column.bitwiseOR, map(majority, range(_LANE_BITS)))
 

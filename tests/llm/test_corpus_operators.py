@@ -127,6 +127,16 @@ def test_leaks_at_the_least_similarity_are_found(spark):
     assert found == len(items)
 
 
+def test_every_shingle_votes_for_the_fingerprint(spark):
+    sizes = [0, 1, 2, 5, 1000, 32767, 32768, 70_000]
+    hashes = [np.sort(np.random.default_rng(n).integers(-2**63, 2**63, n)) for n in sizes]
+    rows = spark.createDataFrame([(n, h.tolist()) for n, h in zip(sizes, hashes, strict=True)], "n long, shingles array<long>")
+    got = {r.n: r.f for r in rows.select("n", decontamination.simhash("shingles").alias("f")).collect()}
+    for n, h in zip(sizes, hashes, strict=True):
+        votes = [int((h.view("u8") >> np.uint64(k) & np.uint64(1)).sum()) for k in range(64)]
+        assert got[n] % 2**64 == sum(1 << k for k, v in enumerate(votes) if v > n // 2)
+
+
 def test_pseudonyms_keep_the_format(spark):
     # Made-up personal data: a test card number, reserved addresses and phone numbers.
     text = "Card 4111 1111 1111 1111, (212) 555-0123, 192.0.2.7, 2024-02-29, jo.do7@example.com; not 4111111111111112 or 999.1.1.1."
