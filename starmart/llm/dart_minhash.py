@@ -7,11 +7,15 @@ earliest dart that lands in it (Christiani, "DartMinHash: Fast Sketching for Wei
 Two documents agree in a coordinate with the probability of their weighted Jaccard similarity. The time
 for a document does not grow with the length of the signature times that of the text.
 
-Documents with equal words are one text from the start. Documents that agree in a band of coordinates
-meet in a bucket. All members of a bucket are first compared with one of them, so a bucket that holds a
-third of all documents costs one comparison per member; links found make components. Only pairs of a
-bucket that lie in different components can still join two groups, and all of these are compared next.
-Every comparison is an exact one of the shingle counts.
+Documents with equal words are one text from the start. Texts that agree in a band of coordinates meet in a
+bucket. All members of a bucket are first compared with one of them, the one with the smallest share of shingles
+that no other text has: it is the closest to what the members have in common, so it finds nearly all links, and a
+bucket that holds a third of all documents costs one comparison per member. Links found make components.
+
+Where a bucket still holds several components, only pairs across them can join two groups. Similar texts must share
+one of their rarest shingles, early enough in both for the rest to suffice (Xiao et al., "Efficient Similarity Joins
+for Near Duplicate Detection", 2008). That rule loses no pair and leaves few to compare. Every comparison is an exact
+one of the shingle counts.
 """
 
 from __future__ import annotations
@@ -36,6 +40,10 @@ BAND_COORDINATES = 6
 # Darts are thrown in slabs of the rank axis; the first is this wide, each later one as wide as all before.
 FIRST_SLAB = 1 / 16
 
+# Counters of the table that tells rare cells from common ones. Cells may share a counter: any order of cells finds
+# all pairs, a true one only finds fewer false ones.
+COUNTERS = 1 << 20
+
 _SKETCH_SCHEMA = "doc_id long, words_a long, words_b long, bands array<long>, cells array<int>"
 
 
@@ -103,42 +111,103 @@ def _sketches(documents: DataFrame) -> DataFrame:
 def _links(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     """The ``(a, b)`` pairs whose weighted Jaccard similarity is at least ``SIMILARITY``."""
     pairs = checked_broadcast(pairs)
-    first = cells.select(F.col("doc_id").alias("a"), F.col("cells").alias("cells_a"))
-    second = cells.select(F.col("doc_id").alias("b"), F.col("cells").alias("cells_b"))
+    first = cells.select(F.col("text_id").alias("a"), F.col("cells").alias("cells_a"))
+    second = cells.select(F.col("text_id").alias("b"), F.col("cells").alias("cells_b"))
     heads = checked_broadcast(pairs.select("a").distinct())
     both = second.join(pairs, "b").join(first.join(heads, "a"), "a")
     shared = F.size(F.array_intersect("cells_a", "cells_b"))
     return both.where(shared >= SIMILARITY * (F.size("cells_a") + F.size("cells_b") - shared)).select("a", "b")
 
 
+def _by_rarity(texts: DataFrame) -> DataFrame:
+    """``text_id, cells, own``: the cells of each text, the rarest among ``texts`` first, and how many of them are
+    certain to be in no other text."""
+    counter = F.explode(F.transform("cells", lambda c: c.bitwiseAND(F.lit(COUNTERS - 1)))).alias("counter")
+    counted = texts.select(counter).groupBy("counter").count().toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted["counter"].to_numpy()] = counted["count"].to_numpy()
+    held = texts.sparkSession.sparkContext.broadcast(counts)
+
+    @F.pandas_udf("cells array<int>, own int")
+    def sort(cells: pd.Series) -> pd.DataFrame:
+        rows = []
+        for c in cells:
+            n = held.value[c & (COUNTERS - 1)]
+            rows.append((c[np.lexsort((c, n))], int((n == 1).sum())))
+        return pd.DataFrame(rows, columns=["cells", "own"])
+
+    return texts.select("text_id", sort("cells").alias("s")).select("text_id", "s.*")
+
+
+def _pairs_across(texts: DataFrame) -> DataFrame:
+    """The ``(a, b)`` pairs of texts in different groups that can be similar, judged by their rarest cells.
+
+    ``texts`` has ``text_id, cells, own`` as from :func:`_by_rarity`, and ``component`` and ``members``, its group and
+    the size of that.
+    """
+    size = F.size("cells")
+    # A similar text of any size shares one of these cells, and none that this text has for itself.
+    reach = size - F.ceil(SIMILARITY * size).cast("int") + 1
+    rare = F.slice("cells", F.col("own") + 1, F.greatest(reach - F.col("own"), F.lit(0)))
+    postings = texts.select("text_id", "component", "members", "own", size.alias("size"), F.posexplode(rare).alias("at", "cell"))
+    postings = stage(postings.withColumn("left", F.col("size") - F.col("own") - F.col("at")).drop("own", "at"), "rare-cells")
+    # The largest group of a cell meets the others, and never itself.
+    most = F.max(F.struct("members", "component"))["component"].alias("largest")
+    mixed = postings.groupBy("cell").agg(most, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("cell", "largest")
+    postings = stage(postings.join(mixed, "cell").drop("members"), "mixed-cells")
+    x, y = postings.where("component <> largest").alias("x"), postings.alias("y")
+    apart = (F.col("x.component") < F.col("y.component")) | (F.col("y.component") == F.col("y.largest"))
+    needed = (F.col("x.size") + F.col("y.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    enough = F.least("x.left", "y.left") >= needed
+    met = x.join(y, (F.col("x.cell") == F.col("y.cell")) & (F.col("x.component") != F.col("y.component")) & apart & enough)
+    return met.select(F.least("x.text_id", "y.text_id").alias("a"), F.greatest("x.text_id", "y.text_id").alias("b")).distinct()
+
+
+def _components(buckets: DataFrame, cells: DataFrame) -> DataFrame:
+    """``(text_id, component)`` of the texts that are linked to another one. ``buckets`` has ``band, text_id``."""
+    texts = stage(_by_rarity(cells), "cells-by-rarity")
+    share = texts.select("text_id", (F.col("own") / F.size("cells")).alias("share"))
+    heads = buckets.join(share, "text_id").groupBy("band").agg(F.min(F.struct("share", "text_id"))["text_id"].alias("a"))
+    pairs = buckets.join(heads, "band").select("a", F.col("text_id").alias("b")).where("a <> b").distinct()
+    links = stage(_links(pairs, texts), "links")
+    groups = stage(connected_components(links, "a", "b").select(F.col("node").alias("text_id"), "component"), "groups")
+
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    grouped = stage(buckets.join(groups, "text_id", "left").withColumn("component", F.coalesce("component", "text_id")), "grouped-buckets")
+    mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_ = grouped.join(mixed, "band", "left_semi").select("text_id", "component").distinct().join(sizes, "component", "left").fillna(1, "members")
+    more = stage(_links(_pairs_across(texts.join(open_, "text_id")), texts), "more-links")
+    if more.isEmpty():
+        return groups
+    of = lambda side: open_.select(F.col("text_id").alias(side), F.col("component").alias(f"of_{side}"))
+    joined = connected_components(more.join(of("a"), "a").join(of("b"), "b").select("of_a", "of_b"), "of_a", "of_b")
+    every = groups.unionByName(open_.where("members = 1").select("text_id", "component")).distinct()
+    return every.join(joined, F.col("component") == F.col("node"), "left").select("text_id", F.coalesce(joined["component"], every["component"]).alias("component"))
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """``(doc_id, class_id)``: one row per row of ``documents``, where documents linked by a weighted
     Jaccard similarity of at least 0.8, directly or through others, share the smallest of their ids.
 
     Words are compared in lower case and without punctuation. A document of fewer than five words has
     one shingle of all its words. Missing, empty and wordless texts resemble nothing and are classes of
-    their own, as are rows without an id, whose class is NULL. Repeated rows share their class.
+    their own, as are rows without an id, whose class is NULL. Repeated rows share their class, and rows that
+    share an id but not their text are compared each by its own text.
     """
+    key = ["words_a", "words_b"]
     rows = stage(_sketches(documents), "sketches")
     worded = rows.where(F.col("words_a").isNotNull() & F.col("doc_id").isNotNull())
-    texts = stage(worded.groupBy("words_a", "words_b").agg(F.min("doc_id").alias("text_id")), "texts")
-    kept = worded.join(checked_broadcast(texts.select(F.col("text_id").alias("doc_id")), materialize=False), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-
-    members = kept.select(F.col("doc_id").alias("b"), F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("b").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    buckets = stage(members.join(buckets, "band"), "buckets")
-    cells = kept.select("doc_id", "cells")
-    links = stage(_links(buckets.where("a <> b").select("a", "b").distinct(), cells), "links")
-    groups = stage(connected_components(links, "a", "b"), "groups")
-
-    group = lambda column: groups.select(F.col("node").alias(column), F.col("component").alias(f"group_{column}"))
-    apart = buckets.join(group("b"), "b", "left").join(group("a"), "a", "left").select(
-        "band", "b", F.coalesce("group_b", "b").alias("own"), F.coalesce("group_a", "a").alias("head"))
-    strangers = apart.where("own <> head").select("band", F.col("b").alias("c"), F.col("own").alias("other"))
-    pairs = apart.join(strangers, "band").where("own <> other").select(F.least("b", "c").alias("a"), F.greatest("b", "c").alias("b"))
-    more = stage(_links(pairs.distinct(), cells), "more-links")
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more), "a", "b")
-
-    classes = texts.join(groups, F.col("text_id") == F.col("node"), "left").select("words_a", "words_b", F.coalesce("component", "text_id").alias("class_id"))
-    return rows.select("doc_id", "words_a", "words_b").join(classes, ["words_a", "words_b"], "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    texts = worded.groupBy(*key).agg(F.min("doc_id").alias("first_id")).withColumn("text_id", F.monotonically_increasing_id())
+    texts = stage(texts, "texts")
+    kept = worded.join(checked_broadcast(texts, materialize=False), key).where("doc_id = first_id").select("text_id", "bands", "cells")
+
+    members = kept.select("text_id", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high")).where("low < high")
+    buckets = stage(members.join(shared, "band", "left_semi").distinct(), "buckets")
+    near = checked_broadcast(buckets.select("text_id").distinct())
+    groups = _components(buckets, kept.select("text_id", "cells").join(near, "text_id", "left_semi").dropDuplicates(["text_id"]))
+
+    grouped = stage(texts.join(groups, "text_id"), "grouped-texts")
+    first = grouped.groupBy("component").agg(F.min("first_id").alias("class_id"))
+    classes = texts.join(grouped.join(first, "component").select("text_id", "class_id"), "text_id", "left").select(*key, F.coalesce("class_id", "first_id").alias("class_id"))
+    return rows.select("doc_id", *key).join(classes, key, "left").select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id"))

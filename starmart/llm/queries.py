@@ -11,10 +11,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import dart_minhash, decontamination, line_dedup, nearest, pseudonyms, token_counts, toxicity, unigram
+from starmart.llm import (
+    dart_minhash,
+    decontamination,
+    fill_in_middle,
+    line_dedup,
+    nearest,
+    pseudonyms,
+    secret_scan,
+    token_counts,
+    toxicity,
+    unigram,
+)
 
 PIECE_MODEL = "piece_bpe_32k.model"
 FOLDS = 5
+# Kinds of secrets whose places a digest of their own covers, and the seed of the published cuts.
+BASE_SECRETS = ("assign", "access", "hex")
+CUT_SEED = 7
 # Names the permutation of the published pseudonyms; a job on real data passes a secret of its own.
 PUBLIC_KEY = b"published sample"
 
@@ -79,3 +93,23 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return token_counts.count_tokens(table(spark, data_dir, "documents"), piece_model())
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of all secrets in every document, how many there are of the three base kinds, and a digest of these."""
+    found = secret_scan.find_secrets(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in BASE_SECRETS]
+    base = listed(F.filter("secrets", lambda s: s["kind"].isin(*BASE_SECRETS)))
+    return found.select("doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def middle_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the new text and of the restored one."""
+    made = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents").select("doc_id", "text"), seed=CUT_SEED)
+    back = fill_in_middle.restored(F.col("text"), F.col("form"))
+    digests = [F.sha2(c.cast("binary"), 256).alias(name) for c, name in ((F.col("text"), "output_sha256"), (back, "restored_sha256"))]
+    return made.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
