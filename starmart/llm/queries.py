@@ -102,9 +102,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in BASE_SECRETS]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = listed(F.filter("secrets", lambda s: s["kind"].isin(*BASE_SECRETS)))
-    return found.select("doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", *map(count, BASE_SECRETS), F.sha2(base.cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 
 def middle_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
