@@ -181,8 +181,9 @@ def _components(buckets: DataFrame, cells: DataFrame) -> DataFrame:
         return groups
     of = lambda side: open_.select(F.col("text_id").alias(side), F.col("component").alias(f"of_{side}"))
     joined = connected_components(more.join(of("a"), "a").join(of("b"), "b").select("of_a", "of_b"), "of_a", "of_b")
+    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("whole"))
     every = groups.unionByName(open_.where("members = 1").select("text_id", "component")).distinct()
-    return every.join(joined, F.col("component") == F.col("node"), "left").select("text_id", F.coalesce(joined["component"], every["component"]).alias("component"))
+    return every.join(joined, "component", "left").select("text_id", F.coalesce("whole", "component").alias("component"))
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
