@@ -153,10 +153,13 @@ def dim_state(clean_demographics: DataFrame) -> DataFrame:
 def dim_carrier_month(clean_flights: DataFrame) -> DataFrame:
     """Carrier and month roll-up of the traffic report: distinct routes, report rows and
     scheduled and charter sums, for rows with a carrier and a readable month."""
-    dated = clean_flights.select(
-        "carrier", parse_month_text("data_dte").alias("flight_date"),
-        "usg_apt_id", "fg_apt_id", "Scheduled", "Charter",
-    ).where(F.col("carrier").isNotNull() & F.col("flight_date").isNotNull())
+    return carrier_months(clean_flights.select(
+        "carrier", parse_month_text("data_dte").alias("flight_date"), "usg_apt_id", "fg_apt_id", "Scheduled", "Charter"))
+
+
+def carrier_months(flights: DataFrame) -> DataFrame:
+    """The roll-up of :func:`dim_carrier_month` over rows that have their month as a date in ``flight_date``."""
+    dated = flights.where(F.col("carrier").isNotNull() & F.col("flight_date").isNotNull())
     keyed = dated.select(
         "carrier", F.year("flight_date").alias("year"), F.month("flight_date").alias("month"),
         "usg_apt_id", "fg_apt_id", "Scheduled", "Charter",

@@ -19,12 +19,7 @@ FACT_COLUMNS = (
     "state_code", "i94bir", "visatype", "gender", "airline", "visa_type_key", "arrival_date_id",
 )
 # Columns of the fact with every documented link resolved.
-LINKED_FACT_COLUMNS = (
-    "id", "record_id", "i94yr", "i94mon", "country_residence_code", "state_code", "arrival_date", "visatype",
-    "airline", "visa_type_key", "arrival_date_id", "demographics_id", "flight_id", "temperature_id",
-)
-# Columns the warehouse build publishes: both of the above.
-WAREHOUSE_FACT_COLUMNS = LINKED_FACT_COLUMNS + ("i94port", "departure_date", "i94bir", "gender")
+LINKED_FACT_COLUMNS = ("id", *FACT_COLUMNS, "demographics_id", "flight_id", "temperature_id")
 
 
 def arrival_facts(clean_arrivals: DataFrame, with_id: bool = False) -> DataFrame:
@@ -89,7 +84,7 @@ def link_country(facts: DataFrame, dim_country: DataFrame, materialize: bool = T
 def linked_facts(clean_arrivals: DataFrame, dim_state: DataFrame, dim_carrier_month: DataFrame,
                  dim_country: DataFrame, stored_dimensions: bool = False) -> DataFrame:
     """The fact with all five documented keys; one row per cleaned arrival, in
-    :data:`WAREHOUSE_FACT_COLUMNS`. Each roll-up is broadcast after its size is checked, so
+    :data:`LINKED_FACT_COLUMNS`. Each roll-up is broadcast after its size is checked, so
     the fact is never shuffled and skewed codes cost nothing extra. ``stored_dimensions``
     says the roll-ups were read from published tables (no need to materialise them)."""
     return link_facts(arrival_facts(clean_arrivals, with_id=True), dim_state, dim_carrier_month, dim_country,
@@ -108,7 +103,7 @@ def link_facts(facts: DataFrame, dim_state: DataFrame, dim_carrier_month: DataFr
     facts = link_state(facts, dim_state, keep)
     facts = link_carrier_month(facts, dim_carrier_month, keep)
     facts = link_country(facts, dim_country, keep)
-    return facts.select(*WAREHOUSE_FACT_COLUMNS)
+    return facts.select(*LINKED_FACT_COLUMNS)
 
 
 def decode_countries(arrivals: DataFrame, country_codes: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Month-by-month loading of the arrivals fact into an existing warehouse.
 
 The fact is partitioned by file year and month, so loading a month replaces exactly that
-partition (dynamic partition overwrite) and leaves every other month's files alone. The visa and
+partition and leaves every other month's files alone. The visa and
 calendar dimensions only ever gain members; their keys are functions of the member's value, so
 a new member added by a month load gets the same key a full rebuild would give it.
 """
@@ -16,7 +16,8 @@ from starmart.model import dimensions as dims
 from starmart.model.cleaners import clean_arrivals
 from starmart.model.fact import FACT_COLUMNS, arrival_facts
 from starmart.model.pipelines import CALENDAR_PARTITIONS, FACT_PARTITIONS, FACT_TABLE
-from starmart.sources.tables import is_complete, read_table, stage, table_path, write_table
+from starmart.sources.published import is_published, publish, read_published
+from starmart.sources.tables import stage, table_path
 
 
 def latest_file_month(arrivals: DataFrame) -> tuple[int, int]:
@@ -36,13 +37,9 @@ def file_month_rows(arrivals: DataFrame, year: int, month: int) -> DataFrame:
 def _append_new_members(spark: SparkSession, members: DataFrame, root: str, name: str, key: str,
                         partition_by=()) -> None:
     path = table_path(root, name)
-    if is_complete(spark, path):
-        existing = spark.read.parquet(path).select(key)
-        members = members.join(existing, key, "left_anti")
-        mode = "append"
-    else:
-        mode = "overwrite"
-    write_table(members, path, partition_by, mode=mode, cluster=bool(partition_by))
+    if is_published(spark, path):
+        members = members.join(read_published(spark, path).select(key), key, "left_anti")
+    publish(members, path, partition_by, mode="append", cluster=bool(partition_by))
 
 
 def load_arrivals_month(spark: SparkSession, arrivals: DataFrame, root: str,
@@ -60,6 +57,5 @@ def load_arrivals_month(spark: SparkSession, arrivals: DataFrame, root: str,
     calendar = dims.calendar_members(facts.select(F.col("arrival_date").alias("arrdate")))
     _append_new_members(spark, calendar, root, "dim_calendar", "id", CALENDAR_PARTITIONS)
     fact_path = table_path(root, FACT_TABLE)
-    write_table(facts.select(*FACT_COLUMNS), fact_path, FACT_PARTITIONS, dynamic_partitions=True)
-    schema = facts.select(*FACT_COLUMNS).schema
-    return read_table(spark, fact_path, schema)
+    publish(facts.select(*FACT_COLUMNS), fact_path, FACT_PARTITIONS, mode="replace_parts")
+    return read_published(spark, fact_path)

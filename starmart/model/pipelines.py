@@ -1,21 +1,20 @@
 """Load pipelines: raw sources in, published Parquet tables out.
 
 Each pipeline reads its source once, writes its tables below a warehouse root (one folder per
-table, replaced on rerun), checks what it wrote and returns the published table read back.
+table, replaced in one step on rerun), checks what it wrote and returns the published table read back.
 The warehouse build writes dimensions and roll-ups first and the fact last, so a reader never
-finds fact keys whose dimension is missing; with ``resume`` it reuses tables whose write had
-committed and rewrites the rest, which gives the same output because every key is a function
+finds fact keys whose dimension is missing; with ``resume`` it reuses tables that were published from
+the same source files and writes the rest, which gives the same output because every key is a function
 of the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starmart.model import cleaners
 from starmart.model import dimensions as dims
@@ -28,8 +27,12 @@ from starmart.operators.quality import (
     not_empty_report,
     primary_key_report,
 )
+from starmart.operators.profiling import column_contents
 from starmart.session import run_concurrently
-from starmart.sources.tables import is_complete, read_table, table_path, write_table
+from starmart.sources.published import fingerprint, is_published, publish, read_published
+from starmart.sources.readers import read_csv, read_demographics_csv
+from starmart.sources.schemas import SOURCES
+from starmart.sources.tables import stage, table_path
 
 # Partitioning of published tables.
 CALENDAR_PARTITIONS = ("arrival_year", "arrival_month", "arrival_week")
@@ -59,42 +62,43 @@ FOREIGN_KEYS = (
 
 
 def _publish(spark: SparkSession, df: DataFrame, root: str, name: str, partition_by=(), cluster=False,
-             resume: bool = False) -> DataFrame:
-    """Write ``df`` as table ``name`` (unless resuming and already committed); return it read back."""
+             inputs: str | None = None) -> DataFrame:
+    """Publish ``df`` as table ``name`` unless it already is, from these ``inputs``; return it read back."""
     path = table_path(root, name)
-    schema: StructType = df.schema
-    if not (resume and is_complete(spark, path)):
-        write_table(df, path, partition_by, cluster=cluster)
-    return read_table(spark, path, schema)
+    if inputs is None or not is_published(spark, path, inputs):
+        publish(df, path, partition_by, cluster=cluster, inputs=inputs)
+    return read_published(spark, path)
 
 
 def _require_rows(tables: Mapping[str, DataFrame]) -> None:
     enforce(not_empty_report(tables), "written table check")
 
 
+def _members(facts: DataFrame) -> DataFrame:
+    """The distinct visa types and arrival dates of the fact, from which both of its own dimensions follow."""
+    return stage(facts.select("visatype", F.col("arrival_date").alias("arrdate")).distinct(), "fact-members")
+
+
 def load_arrivals_warehouse(spark: SparkSession, arrivals: DataFrame, root: str) -> DataFrame:
     """Clean the arrivals register and publish the visa dimension, the calendar dimension
     (partitioned by year, month and week) and the fact (partitioned by file year and month).
 
-    The cleaned, typed rows are computed once and kept (memory, spilling to disk) while the two
-    dimensions and the fact are derived from them, so the raw register is scanned once.
+    One scan finds the members of both dimensions, a second one writes the fact; no copy of the register is kept.
     Raises :class:`QualityCheckError` when a written table is empty. Returns the fact.
     """
-    facts = arrival_facts(cleaners.clean_arrivals(arrivals)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        facts.count()
-        visa, calendar = run_concurrently([
-            lambda: _publish(spark, dims.dim_visa(facts), root, "dim_visa"),
-            lambda: _publish(spark, dims.calendar_members(facts.select(F.col("arrival_date").alias("arrdate"))),
-                             root, "dim_calendar", CALENDAR_PARTITIONS, cluster=True),
-        ])
-        fact = _publish(spark, facts.select(*FACT_COLUMNS), root, FACT_TABLE, FACT_PARTITIONS)
-    finally:
-        facts.unpersist()
+    facts = arrival_facts(cleaners.clean_arrivals(arrivals))
+    members = _members(facts)
+    visa, calendar, fact = run_concurrently([
+        lambda: _publish(spark, dims.dim_visa(members), root, "dim_visa"),
+        lambda: _publish(spark, dims.calendar_members(members), root, "dim_calendar", CALENDAR_PARTITIONS, cluster=True),
+        lambda: _publish(spark, facts.select(*FACT_COLUMNS), root, FACT_TABLE, FACT_PARTITIONS),
+    ])
     _require_rows({"dim_visa": visa, "dim_calendar": calendar, FACT_TABLE: fact})
     return fact
 
 
+# What became of the rows of each source, published beside the dimensions loaded from them.
+AUDIT_TABLE = "load_audit"
 AUDIT_SCHEMA = "source string, rows_in bigint, dropped_missing bigint, dropped_duplicate bigint, rows_out bigint"
 
 
@@ -104,7 +108,9 @@ def _observed_load(spark: SparkSession, source_name: str, raw: DataFrame, comple
     scan (``DataFrame.observe``); rows kept come from the written table's footers, so the audit
     costs no extra pass over the source."""
     observation = Observation(f"{name}-audit")
-    observed = raw.observe(observation, F.count(F.lit(1)).alias("rows_in"), F.count_if(complete).alias("complete"))
+    # The checksum uses every column, so a value that does not fit its type fails the load even where it would be dropped.
+    observed = raw.observe(observation, F.count(F.lit(1)).alias("rows_in"), F.count_if(complete).alias("complete"),
+                           F.bit_xor(F.xxhash64(*raw.columns)).alias("checksum"))
     dim = _publish(spark, build(clean(observed)), root, name)
     metrics = observation.get
     rows_in, kept_complete = int(metrics["rows_in"]), int(metrics["complete"])
@@ -112,6 +118,7 @@ def _observed_load(spark: SparkSession, source_name: str, raw: DataFrame, comple
     _require_rows({name: dim})
     audit = spark.createDataFrame(
         [(source_name, rows_in, rows_in - kept_complete, kept_complete - rows_out, rows_out)], AUDIT_SCHEMA)
+    publish(audit, table_path(root, AUDIT_TABLE), ["source"], mode="replace_parts")
     return dim, audit
 
 
@@ -141,59 +148,80 @@ def load_temperatures_dimension(spark: SparkSession, temperatures: DataFrame, ro
                           dims.dim_temperature, root, "dim_temperature")
 
 
-def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], root: str,
-                    resume: bool = False) -> DataFrame:
-    """Build every dimension, roll-up and the linked fact, then check them.
+def load_dimensions_from_files(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Publish the flight, temperature and demographics dimensions and the country lookup from delivered CSV files.
+
+    ``folder`` holds ``flight_traffic.csv``, ``city_temperatures.csv``, ``city_demographics.csv`` (semicolons and
+    published headers) and ``country_codes.csv``. A value that does not fit its column's type fails the load. What became
+    of the rows of each file is published as ``load_audit``. Returns what each published column holds (see
+    :func:`starmart.operators.profiling.column_contents`).
+    """
+    def csv(name: str) -> DataFrame:
+        return read_csv(spark, f"{folder}/{name}.csv", SOURCES[name])
+
+    tables = {
+        "dim_flight": load_flights_dimension(spark, csv("flight_traffic"), root)[0],
+        "dim_temperature": load_temperatures_dimension(spark, csv("city_temperatures"), root)[0],
+        "dim_demographics": load_demographics_dimension(spark, read_demographics_csv(spark, f"{folder}/city_demographics.csv"), root)[0],
+        "country_codes": _publish(spark, csv("country_codes"), root, "country_codes"),
+    }
+    _require_rows(tables)
+    return reduce(DataFrame.unionByName, [column_contents(df, name) for name, df in tables.items()])
+
+
+def write_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], root: str, resume: bool = False) -> dict[str, DataFrame]:
+    """Publish every dimension, roll-up and the linked fact.
 
     ``sources`` maps ``arrivals``, ``flight_traffic``, ``city_temperatures``,
     ``city_demographics`` and ``country_codes`` to DataFrames. Steps: completeness gate on the
-    sources (counts from file footers); each source cleaned once and kept; dimensions and
-    roll-ups published side by side; the fact published last, its links resolved
-    against the published roll-ups; then the empty-table, primary-key and foreign-key checks,
-    which raise :class:`QualityCheckError` after writing when any fails. With ``resume``,
-    tables whose write had committed are reused. Returns one row per table:
-    ``table_name, row_count, passed``.
+    sources (counts from file footers); dimensions published side by side; roll-ups derived from the published
+    dimensions, so no source is cleaned twice or kept in memory; the fact published last, its links resolved
+    against the published roll-ups. With ``resume``, tables published from the same source files are reused.
+    Returns the tables by name.
     """
     check_not_empty(sources)
-    arrivals = cleaners.clean_arrivals(sources["arrivals"])
-    # Each cleaned source feeds a dimension and a roll-up: keep it (memory, spilling to disk)
-    # so every raw source is read once per build.
-    level = StorageLevel.MEMORY_AND_DISK
-    flights = cleaners.clean_flights(sources["flight_traffic"]).persist(level)
-    temperatures = cleaners.clean_temperatures(sources["city_temperatures"]).persist(level)
-    demographics = cleaners.clean_demographics(sources["city_demographics"]).persist(level)
-
+    inputs = fingerprint(spark, sources)
+    # Without names for its inputs a table can never be told to be up to date.
+    known = inputs if resume else None
+    facts = arrival_facts(cleaners.clean_arrivals(sources["arrivals"]), with_id=True)
     published: dict[str, DataFrame] = {}
-    base = arrival_facts(arrivals, with_id=True).persist(level)
-    kept = (base, flights, temperatures, demographics)
-    try:
-        run_concurrently([df.count for df in kept])
-        builders = {
-            "dim_visa": (lambda: dims.dim_visa(base), (), False),
-            "dim_calendar": (lambda: dims.calendar_members(base.select(F.col("arrival_date").alias("arrdate"))),
-                             CALENDAR_PARTITIONS, True),
-            "dim_demographics": (lambda: dims.dim_demographics(demographics), (), False),
-            "dim_flight": (lambda: dims.dim_flight(flights), (), False),
-            "dim_temperature": (lambda: dims.dim_temperature(temperatures), (), False),
-            "dim_country": (lambda: dims.dim_country(sources["country_codes"], temperatures), (), False),
-            "dim_state": (lambda: dims.dim_state(demographics), (), False),
-            "dim_carrier_month": (lambda: dims.dim_carrier_month(flights), (), False),
-        }
-
-        def publish(name):
-            build, parts, cluster = builders[name]
-            return _publish(spark, build(), root, name, parts, cluster, resume)
-
-        # The dimensions are independent of each other: their jobs run side by side.
-        results = run_concurrently([lambda n=name: publish(n) for name in DIMENSION_TABLES])
-        published.update(zip(DIMENSION_TABLES, results))
-        fact = link_facts(base, published["dim_state"], published["dim_carrier_month"], published["dim_country"],
-                          stored_dimensions=True)
-        published[FACT_TABLE] = _publish(spark, fact, root, FACT_TABLE, FACT_PARTITIONS, False, resume)
-    finally:
-        for df in kept:
-            df.unpersist()
 
+    def build(tables: Mapping[str, Callable[[], DataFrame]]) -> None:
+        def one(name: str) -> DataFrame:
+            path = table_path(root, name)
+            if known is None or not is_published(spark, path, known):
+                parts = {"dim_calendar": CALENDAR_PARTITIONS, FACT_TABLE: FACT_PARTITIONS}.get(name, ())
+                publish(tables[name](), path, parts, inputs=inputs, cluster=name == "dim_calendar")
+            return read_published(spark, path)
+
+        published.update(zip(tables, run_concurrently([lambda n=name: one(n) for name in tables]), strict=True))
+
+    needed = known is None or not all(is_published(spark, table_path(root, t), known) for t in ("dim_visa", "dim_calendar"))
+    members = _members(facts) if needed else None
+    build({
+        "dim_visa": lambda: dims.dim_visa(members),
+        "dim_calendar": lambda: dims.calendar_members(members),
+        "dim_demographics": lambda: dims.dim_demographics(cleaners.clean_demographics(sources["city_demographics"])),
+        "dim_flight": lambda: dims.dim_flight(cleaners.clean_flights(sources["flight_traffic"])),
+        "dim_temperature": lambda: dims.dim_temperature(cleaners.clean_temperatures(sources["city_temperatures"])),
+    })
+    build({
+        "dim_country": lambda: dims.dim_country(sources["country_codes"], published["dim_temperature"].withColumnsRenamed(
+            {"country": "Country", "average_temperature": "AverageTemperature"})),
+        "dim_state": lambda: dims.dim_state(published["dim_demographics"]),
+        "dim_carrier_month": lambda: dims.carrier_months(published["dim_flight"].withColumnRenamed("air_carrier_code", "carrier")),
+    })
+    build({FACT_TABLE: lambda: link_facts(facts, published["dim_state"], published["dim_carrier_month"], published["dim_country"], stored_dimensions=True)})
+    return published
+
+
+def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], root: str, resume: bool = False) -> DataFrame:
+    """Publish the warehouse (see :func:`write_warehouse`), then check it.
+
+    The empty-table, primary-key and foreign-key checks raise :class:`QualityCheckError` after writing when any
+    fails. Returns one row per table: ``table_name, row_count, passed``.
+    """
+    published = write_warehouse(spark, sources, root, resume)
     summary, pk, fk = run_concurrently([
         lambda: not_empty_report(published).collect(),
         lambda: primary_key_report([(n, published[n], k) for n, k in PRIMARY_KEYS.items()]).collect(),
@@ -208,4 +236,4 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], root:
 
 def warehouse_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The published tables of a warehouse root, by name."""
-    return {name: spark.read.parquet(table_path(root, name)) for name in WAREHOUSE_TABLES}
+    return {name: read_published(spark, table_path(root, name)) for name in WAREHOUSE_TABLES}

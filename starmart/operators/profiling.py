@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.missing import is_missing, qcol
+from starmart.functions.missing import is_missing, is_present, qcol
 from starmart.functions.numbers import ratio
 
 
@@ -91,3 +91,13 @@ def unpivot_columns(
     """Wide to long: one row per input row and measure; NULL values are kept."""
     typed = df.select(*[qcol(c) for c in ids], *[qcol(m).cast(value_type).alias(m) for m in measures])
     return typed.unpivot(list(ids), list(measures), name_as, value_as)
+
+
+def column_contents(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column of ``df``: ``table_name, column_name, row_count, missing, distinct_values``. Missing values
+    (NULL, or NaN on doubles) are no distinct value."""
+    kept = df.select(*[F.when(is_present(df, c), qcol(c)).alias(f"c{i}") for i, c in enumerate(df.columns)])
+    total = F.count(F.lit(1))
+    facts = [F.struct(F.lit(c).alias("column_name"), total.alias("row_count"), (total - F.count(f"c{i}")).alias("missing"), F.count_distinct(f"c{i}").alias("distinct_values"))
+             for i, c in enumerate(df.columns)]
+    return kept.agg(F.array(*facts).alias("facts")).select(F.lit(table_name).alias("table_name"), F.explode("facts").alias("f")).select("table_name", "f.*")

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import cleaners
 from starmart.operators import cleaning as ops
-from starmart.operators.profiling import sparse_columns
+from starmart.operators.profiling import drop_sparse_columns as drop_sparse
 from starmart.plans import inputs
+from starmart.session import run_folder
+from starmart.sources.published import publish
 
 
 def clean_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +59,11 @@ def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per arrivals column: percentage missing and whether it is over 90% missing (dropped)."""
-    return sparse_columns(inputs.source(spark, data_dir, "arrivals"), 90.0)
+    """Publish the register without its columns that are over 90% missing; return per column the percentage missing
+    and whether it was dropped."""
+    report, kept = drop_sparse(inputs.source(spark, data_dir, "arrivals"), 90.0)
+    publish(kept, run_folder(spark, "register-without-sparse-columns"))
+    return report
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

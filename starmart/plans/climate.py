@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
-from starmart.model.dimensions import normalised_country
+from starmart.model.dimensions import is_valid_label, normalised_country
 from starmart.operators.joins import join_small
 from starmart.plans import inputs
 
@@ -112,3 +112,41 @@ SELECT t.dt, t.City, t.Country, t.Latitude, t.Longitude,
 FROM city_temperatures t LEFT JOIN m ON m.City = t.City AND m.Country = t.Country AND m.Latitude = t.Latitude
   AND m.Longitude = t.Longitude AND m.moy = month(t.dt)
 """
+
+
+# Labels suggested for each name.
+SUGGESTIONS = 3
+
+
+def _words(text: Column) -> Column:
+    """Runs of letters and digits in upper case."""
+    return F.regexp_extract_all(F.upper(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+
+
+def suggest_country_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup labels closest to each temperature country name that matches none. A name is compared with the
+    first words of a label, however many of them fit best, since labels often say more than the name."""
+    codes = inputs.source(spark, data_dir, "country_codes").where(is_valid_label(F.col("Name")) & (F.size(_words(F.col("Name"))) > 0))
+    # The lookup has a few hundred rows; each name meets them as one array.
+    labels = codes.agg(F.collect_list(F.struct("code", "Name", _words(F.col("Name")).alias("words")))).scalar()
+    name = F.array_join(_words(F.col("country_name")), " ")
+
+    def compared(label: Column) -> Column:
+        starts = F.transform(F.sequence(F.lit(1), F.size(label["words"])), lambda n: F.levenshtein(F.col("name"), F.array_join(F.slice(label["words"], 1, n), " ")))
+        return F.struct(F.array_min(starts).alias("distance"), label["code"].alias("code"), label["Name"].alias("label"))
+
+    names = unmatched_country_names(spark, data_dir).select("country_name", name.alias("name"), labels.alias("labels"))
+    nearest = F.slice(F.array_sort(F.transform("labels", compared)), 1, SUGGESTIONS)
+    ranked = names.select("country_name", F.posexplode(nearest).alias("at", "s"))
+    return ranked.select("country_name", (F.col("at") + 1).alias("rank"), "s.code", "s.label", "s.distance")
+
+
+SUGGEST_COUNTRY_ALIASES_SQL = f"""
+WITH n AS (SELECT country_name, array_to_string(regexp_extract_all(country_name, '[\\pL\\pN]+'), ' ') AS name FROM ({UNMATCHED_COUNTRY_NAMES_SQL})),
+l AS (SELECT code, Name AS label, regexp_extract_all(upper(Name), '[\\pL\\pN]+') AS words FROM country_codes
+      WHERE NOT (starts_with(Name, 'INVALID:') OR starts_with(Name, 'Collapsed') OR starts_with(Name, 'No Country Code'))),
+d AS (SELECT country_name, code, label, min(levenshtein(name, array_to_string(words[1:k], ' '))) AS distance
+      FROM n, l, range(1, 30) r(k) WHERE k <= len(words) GROUP BY 1, 2, 3)
+SELECT country_name, CAST(rank AS INTEGER) AS rank, code, label, CAST(distance AS INTEGER) AS distance
+FROM (SELECT *, row_number() OVER (PARTITION BY country_name ORDER BY distance, code) AS rank FROM d) WHERE rank <= 3
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -13,6 +13,7 @@ from starmart.functions.dates import parse_mmddyyyy, sas_to_date
 from starmart.functions.numbers import to_int
 from starmart.model.records import latest_versions
 from starmart.plans import inputs
+from starmart.session import run_folder
 from starmart.sources.tables import stage
 
 # Months forecast after the last file month.
@@ -94,7 +95,7 @@ def match_features(records: DataFrame) -> DataFrame:
     ).fillna(0.0, ["has_airline", "duration_of_status"]).fillna(0.0, ["label"])
 
 
-def match_model(num_features: int = 1 << 14, max_iter: int = 30, reg_param: float = 0.5) -> Pipeline:
+def match_model(num_features: int = 1 << 14, max_iter: int = 100, reg_param: float = 0.5) -> Pipeline:
     """Hashed features into a regularised logistic regression; no pass over the data is needed
     to index categories, so the model trains in one distributed optimisation."""
     hasher = FeatureHasher(inputCols=list(MATCH_FEATURES), outputCol="features", numFeatures=num_features,
@@ -103,12 +104,26 @@ def match_model(num_features: int = 1 << 14, max_iter: int = 30, reg_param: floa
     return Pipeline(stages=[hasher, lr])
 
 
+def _fitted(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
+    """Fit the model and return it as saved below the checkpoint folder. Raises if the training did not converge.
+
+    A model fresh from training carries a summary that refers to the session, which not every session can send to
+    its executors; a saved one has none.
+    """
+    model = pipeline.fit(rows)
+    regression = model.stages[-1]
+    if regression.summary.totalIterations >= regression.getMaxIter():
+        raise RuntimeError(f"the departure model did not converge within {regression.getMaxIter()} iterations")
+    path = run_folder(rows.sparkSession, "departure-model")
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def score_departure_matches(records: DataFrame) -> DataFrame:
     """Train on every record's match flag and score every record; ``match_probability`` is the
     model's chance that a departure gets matched to the record."""
     feats = match_features(records)
-    model = match_model().fit(feats)
-    scored = model.transform(feats)
+    scored = _fitted(match_model(), feats).transform(feats)
     return scored.select("cicid", "i94yr", "i94mon", F.col("label").cast("boolean").alias("matched"),
                          vector_to_array("probability")[1].alias("match_probability"))
 
@@ -119,7 +134,7 @@ def departure_match_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     The scores are written out first, so that callers read a plain table and not the fitted model."""
     cols = ["cicid", "i94yr", "i94mon", "arrdate", "dtaddto", "visatype", "i94visa", "i94mode", "gender",
             "i94port", "i94res", "i94bir", "airline", "matflag"]
-    records = latest_versions(inputs.source(spark, data_dir, "arrivals"), cols, None)
+    records = stage(latest_versions(inputs.source(spark, data_dir, "arrivals"), cols, None), "latest-records")
     return stage(score_departure_matches(records), "departure-matches")
 
 

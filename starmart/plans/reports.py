@@ -13,7 +13,9 @@ from starmart.model import dimensions as dims
 from starmart.model.fact import arrival_facts, link_country
 from starmart.model.records import latest_versions
 from starmart.operators.joins import join_small
+from starmart.operators.cube import cube_counts
 from starmart.plans import inputs
+from starmart.plans.deliveries import LATEST_RECORDS_SQL
 from starmart.plans.warehouse import DIM_CARRIER_MONTH_SQL, DIM_COUNTRY_SQL
 from starmart.sources.tables import stage
 
@@ -353,21 +355,11 @@ FROM (SELECT {_INT.format(c='i94yr')} AS y, {_INT.format(c='i94mon')} AS m, <arr
 WHERE y IS NOT NULL AND m IS NOT NULL GROUP BY 1, 2
 """)
 
-_LATEST = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cicid, i94yr, i94mon
-      ORDER BY delivered_at DESC, depdate DESC NULLS LAST, admnum DESC NULLS LAST{ties}) AS rn
-    FROM arrivals WHERE cicid IS NOT NULL AND i94yr IS NOT NULL AND i94mon IS NOT NULL) WHERE rn = 1)"""
-
-
-def _latest(*ties: str) -> str:
-    # Versions tied on delivery, departure and admission number are told apart by the
-    # remaining columns, largest first, as the merge does.
-    return _LATEST.format(ties="".join(f", {t} DESC NULLS LAST" for t in ties))
-
 LENGTH_OF_STAY_BY_VISA_SQL = _sql(f"""
 SELECT visatype, count(*) AS records, count(stay) AS departed, avg(stay) AS avg_stay_days,
        CAST(max(stay) AS INTEGER) AS max_stay_days
 FROM (SELECT visatype, CASE WHEN a IS NOT NULL AND dd IS NOT NULL AND dd >= a THEN date_diff('day', a, dd) END AS stay
-      FROM (SELECT visatype, <arrival> AS a, <departure> AS dd FROM {_latest("visatype", "arrdate")}))
+      FROM (SELECT visatype, <arrival> AS a, <departure> AS dd FROM ({LATEST_RECORDS_SQL})))
 GROUP BY 1
 """)
 
@@ -376,7 +368,7 @@ SELECT cicid, i94yr, i94mon, visatype, u AS admitted_until, dd AS departure_date
   CAST(date_diff('day', u, coalesce(dd, DATE '2018-06-30')) AS INTEGER) AS overstay_days
 FROM (SELECT cicid, i94yr, i94mon, visatype, <departure> AS dd,
         CASE WHEN regexp_full_match(dtaddto, '[0-9]{{8}}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS u
-      FROM {_latest("visatype", "dtaddto")})
+      FROM ({LATEST_RECORDS_SQL}))
 WHERE u IS NOT NULL AND (dd > u OR (dd IS NULL AND u < DATE '2018-06-30'))
 """)
 
@@ -425,7 +417,7 @@ FROM (SELECT visatype, {_INT.format(c='i94res')} AS residence_code,
         coalesce(dd > u, false) OR (dd IS NULL AND u < DATE '2018-06-30') AS over, u
       FROM (SELECT visatype, i94res, <departure> AS dd,
               CASE WHEN regexp_full_match(dtaddto, '[0-9]{{8}}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS u
-            FROM {_latest("visatype", "i94res", "dtaddto")}))
+            FROM ({LATEST_RECORDS_SQL})))
 WHERE u IS NOT NULL GROUP BY 1, 2
 """)
 
@@ -447,3 +439,26 @@ SELECT CAST(floor(c.average_temperature / 5) * 5 AS DOUBLE) AS band, count(*) AS
 FROM a LEFT JOIN c ON c.code = a.code GROUP BY 1
 """)
 
+
+
+CUBE_COLUMNS = ("arrival_year", "visatype", "residence_code", "state_code")
+
+
+def arrivals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals and distinct admission records for every combination of year, visa type, residence and state, with all
+    subtotals."""
+    rows = inputs.clean_arrivals(spark, data_dir).select(
+        F.year(sas_to_date("arrdate")).alias("arrival_year"), "visatype", to_int("i94res").alias("residence_code"), F.col("i94addr").alias("state_code"),
+        "i94yr", "i94mon", "cicid")
+    return cube_counts(rows, CUBE_COLUMNS, ("i94yr", "i94mon", "cicid"), "arrivals", "records")
+
+
+ARRIVALS_CUBE_SQL = _sql(f"""
+WITH r AS (SELECT CAST(year(d) AS INTEGER) AS arrival_year, visatype, {_INT.format(c='i94res')} AS residence_code, i94addr AS state_code,
+             CASE WHEN i94yr IS NOT NULL AND i94mon IS NOT NULL AND cicid IS NOT NULL THEN [i94yr, i94mon, cicid] END AS record
+           FROM (SELECT *, <arrival> AS d FROM (<clean_arrivals>)))
+SELECT concat_ws(',', CASE WHEN grouping(arrival_year) = 0 THEN 'arrival_year' END, CASE WHEN grouping(visatype) = 0 THEN 'visatype' END,
+         CASE WHEN grouping(residence_code) = 0 THEN 'residence_code' END, CASE WHEN grouping(state_code) = 0 THEN 'state_code' END) AS grouped_by,
+  arrival_year, visatype, residence_code, state_code, count(*) AS arrivals, count(DISTINCT record) AS records
+FROM r GROUP BY CUBE (arrival_year, visatype, residence_code, state_code)
+""")

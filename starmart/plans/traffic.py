@@ -6,8 +6,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import parse_month_text
+from starmart.functions.dates import parse_month_text, sas_to_date
 from starmart.functions.numbers import ratio
+from starmart.operators.allocation import allocate
 from starmart.operators.copies import collapse_copies, expand_copies
 from starmart.plans import inputs
 from starmart.sources.tables import write_table
@@ -166,3 +167,31 @@ SELECT Year, Month, usg_apt_id, fg_apt_id, airlineid, data_dte, Total,
   ], lambda x: x IS NOT NULL)) AS reasons
 FROM t
 """
+
+
+def estimate_origin_gateways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Air arrivals per port, carrier and month, spread over the foreign gateways from which the carrier reported
+    passengers into that port in that month."""
+    day = sas_to_date("arrdate")
+    key = ["port", "carrier", "year", "month"]
+    held = inputs.arrivals_holding(spark, data_dir, "i94port", "airline", "arrdate", "i94mode").where((F.col("i94mode") == 1) & day.isNotNull())
+    arrivals = held.groupBy(F.col("i94port").alias("port"), F.col("airline").alias("carrier"), F.year(day).alias("year"), F.month(day).alias("month"))
+    traffic = inputs.source(spark, data_dir, "flight_traffic").where("usg_apt IS NOT NULL AND carrier IS NOT NULL AND fg_apt IS NOT NULL")
+    routes = traffic.groupBy(F.upper("usg_apt").alias("port"), "carrier", F.col("Year").alias("year"), F.col("Month").alias("month"), F.col("fg_apt").alias("foreign_gateway"))
+    passengers = routes.agg(F.sum("Total").cast("bigint").alias("passengers")).where("passengers > 0")
+    spread = allocate(arrivals.agg(F.count(F.lit(1)).alias("arrivals")), passengers, key, "arrivals", "passengers", "estimated_arrivals")
+    return spread.select(*key, "foreign_gateway", "arrivals", "passengers", "estimated_arrivals")
+
+
+ESTIMATE_ORIGIN_GATEWAYS_SQL = """
+WITH a AS (
+  SELECT i94port AS port, airline AS carrier, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, count(*) AS arrivals
+  FROM (SELECT *, CASE WHEN arrdate IS NULL OR isnan(arrdate) OR arrdate = 0 THEN NULL ELSE DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) END AS d FROM arrivals)
+  WHERE i94mode = 1 AND i94port IS NOT NULL AND airline IS NOT NULL AND d IS NOT NULL GROUP BY 1, 2, 3, 4),
+p AS (
+  SELECT upper(usg_apt) AS port, carrier, Year AS year, Month AS month, fg_apt AS foreign_gateway, CAST(sum(Total) AS BIGINT) AS passengers
+  FROM flight_traffic WHERE usg_apt IS NOT NULL AND carrier IS NOT NULL AND fg_apt IS NOT NULL GROUP BY 1, 2, 3, 4, 5 HAVING sum(Total) > 0)
+SELECT a.port, a.carrier, a.year, a.month, foreign_gateway, arrivals, passengers,
+  coalesce(arrivals * passengers / sum(passengers) OVER (PARTITION BY a.port, a.carrier, a.year, a.month), arrivals) AS estimated_arrivals
+FROM a LEFT JOIN p ON a.port = p.port AND a.carrier = p.carrier AND a.year = p.year AND a.month = p.month
+"""

@@ -16,18 +16,17 @@ from starmart.model.fact import (
     link_state,
     linked_facts,
 )
-from starmart.model.records import latest_versions
 from starmart.model.staging import write_staging
 from starmart.operators.quality import foreign_key_report, primary_key_report
 from starmart.plans import inputs
 from starmart.session import run_folder
-from starmart.sources.tables import read_table, write_table
+from starmart.sources.published import publish, read_published
 
 
 def _published(spark: SparkSession, df: DataFrame, name: str, partition_by=(), cluster=False) -> DataFrame:
     path = run_folder(spark, name)
-    write_table(df, path, partition_by, cluster=cluster)
-    return read_table(spark, path, df.schema)
+    publish(df, path, partition_by, cluster=cluster)
+    return read_published(spark, path)
 
 
 def dim_visa(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,35 +143,22 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.build_warehouse(spark, inputs.sources(spark, data_dir), root)
 
 
-def _dimension_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    arrivals = inputs.clean_arrivals(spark, data_dir)
-    flights = inputs.clean_flights(spark, data_dir)
-    temps = inputs.clean_temperatures(spark, data_dir)
-    demo = inputs.clean_demographics(spark, data_dir)
-    return {
-        "dim_visa": dims.dim_visa(arrivals),
-        "dim_calendar": dims.dim_calendar(arrivals),
-        "dim_demographics": dims.dim_demographics(demo),
-        "dim_flight": dims.dim_flight(flights),
-        "dim_temperature": dims.dim_temperature(temps),
-        "dim_country": dims.dim_country(inputs.source(spark, data_dir, "country_codes"), temps),
-        "dim_state": dims.dim_state(demo),
-        "dim_carrier_month": dims.dim_carrier_month(flights),
-    }
-
-
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, NULL keys and repeated keys of every dimension and roll-up."""
-    frames = _dimension_frames(spark, data_dir)
-    return primary_key_report([(n, frames[n], k) for n, k in pipelines.PRIMARY_KEYS.items()])
+    """Rows, NULL keys and repeated keys of every dimension and roll-up of a warehouse."""
+    tables = _warehouse(spark, data_dir)
+    return primary_key_report([(n, tables[n], k) for n, k in pipelines.PRIMARY_KEYS.items()])
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NULL and orphan counts of each fact foreign key."""
-    frames = _dimension_frames(spark, data_dir)
-    fact = linked_facts(inputs.clean_arrivals(spark, data_dir), frames["dim_state"], frames["dim_carrier_month"],
-                        frames["dim_country"])
-    return foreign_key_report(fact, [(fk, frames[dim], key) for fk, dim, key in pipelines.FOREIGN_KEYS])
+    """NULL and orphan counts of each fact foreign key of a warehouse."""
+    tables = _warehouse(spark, data_dir)
+    return foreign_key_report(tables[pipelines.FACT_TABLE], [(fk, tables[dim], key) for fk, dim, key in pipelines.FOREIGN_KEYS])
+
+
+def _warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    root = run_folder(spark, "warehouse")
+    pipelines.write_warehouse(spark, inputs.sources(spark, data_dir), root)
+    return pipelines.warehouse_tables(spark, root)
 
 
 def stage_raw_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,11 +167,6 @@ def stage_raw_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_staging(spark, inputs.source(spark, data_dir, "arrivals"), f"{root}/staged", f"{root}/quarantine")
 
 
-def merge_arrival_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest delivered version of every admission record, with its number of versions."""
-    return latest_versions(inputs.source(spark, data_dir, "arrivals"))
-
-
 # SQL statements of the same results, over the source tables as views. Fragments are written
 # once and placed into the statements with <name> markers.
 
@@ -319,16 +300,6 @@ SELECT <record> AS cicid, <yr> AS i94yr, <mon> AS i94mon,
 FROM arrivals
 """)
 
-MERGE_ARRIVAL_REDELIVERIES_SQL = """
-SELECT cicid, i94yr, i94mon, arrdate, depdate, entdepd, matflag, visatype, delivered_at, versions FROM (
-  SELECT *, count(*) OVER (PARTITION BY cicid, i94yr, i94mon) AS versions,
-    row_number() OVER (PARTITION BY cicid, i94yr, i94mon
-      ORDER BY delivered_at DESC, depdate DESC NULLS LAST, admnum DESC NULLS LAST,
-               arrdate DESC NULLS LAST, entdepd DESC NULLS LAST, matflag DESC NULLS LAST, visatype DESC NULLS LAST) AS rn
-  FROM arrivals WHERE cicid IS NOT NULL AND i94yr IS NOT NULL AND i94mon IS NOT NULL
-) WHERE rn = 1
-"""
-
 LOAD_DEMOGRAPHICS_DIMENSION_SQL = _with("""
 SELECT <key> AS id, city, state, race, count, median_age, male_population, female_population, total_population,
   number_of_veterans, foreign_born, average_household_size, state_code
@@ -364,15 +335,16 @@ WITH a AS (
               AND cicid = floor(cicid) AND cicid >= 0 AND cicid < 10000000000
          THEN (CAST(i94yr AS BIGINT) * 100 + CAST(i94mon AS BIGINT)) * 10000000000 + CAST(cicid AS BIGINT)
          ELSE -<triple_key> - 1 END AS id,
-    <record> AS record_id, <yr> AS i94yr, <mon> AS i94mon, <res> AS country_residence_code, i94addr AS state_code,
-    d AS arrival_date, visatype, airline, <visa_key> AS visa_type_key, <date_key> AS arrival_date_id
+    <record> AS record_id, <yr> AS i94yr, <mon> AS i94mon, <res> AS country_residence_code, i94port,
+    d AS arrival_date, <departure> AS departure_date, i94addr AS state_code, <bir> AS i94bir, visatype, gender, airline,
+    <visa_key> AS visa_type_key, <date_key> AS arrival_date_id
   FROM (SELECT *, <arrival> AS d FROM (<clean_arrivals>)))
 SELECT a.*, s.id AS demographics_id, m.id AS flight_id, c.id AS temperature_id
 FROM a
 LEFT JOIN (<states>) s ON s.state_code = a.state_code
 LEFT JOIN (<carrier_months>) m ON m.carrier = a.airline AND m.year = year(a.arrival_date) AND m.month = month(a.arrival_date)
 LEFT JOIN (<countries>) c ON c.code = a.country_residence_code
-""", triple_key=sql_key("i94yr", "i94mon", "cicid"), visa_key=sql_key("visatype"), date_key=sql_key("d"),
+""", bir=_int("i94bir"), triple_key=sql_key("i94yr", "i94mon", "cicid"), visa_key=sql_key("visatype"), date_key=sql_key("d"),
     states=DIM_STATE_SQL, carrier_months=DIM_CARRIER_MONTH_SQL, countries=DIM_COUNTRY_SQL)
 
 STREAM_PORT_DAILY_COUNTS_SQL = _with("""
@@ -406,8 +378,8 @@ def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = pipelines.load_arrivals_warehouse(spark, inputs.source(spark, data_dir, "arrivals"), root)
     tables = {
         "fact_arrivals": fact,
-        "dim_visa": spark.read.parquet(f"{root}/dim_visa"),
-        "dim_calendar": spark.read.parquet(f"{root}/dim_calendar"),
+        "dim_visa": read_published(spark, f"{root}/dim_visa"),
+        "dim_calendar": read_published(spark, f"{root}/dim_calendar"),
     }
     return run_sql(spark, tables, WAREHOUSE_VISA_YEAR_STATEMENT)
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from starmart.model import cleaners
 from starmart.model.incremental import latest_file_month, load_arrivals_month
 from starmart.model.pipelines import WAREHOUSE_TABLES, build_warehouse, load_arrivals_warehouse
-from starmart.model.records import MERGED_COLUMNS, latest_versions, merge_delivery
 from starmart.model.staging import stage_arrivals
 from starmart.operators.quality import QualityCheckError
 from starmart.plans import inputs
-from starmart.sources.tables import is_complete, table_path
+from starmart.sources.published import is_published, read_published, versions
+from starmart.sources.tables import table_path
 from tests import rows as R
 
 
@@ -37,9 +37,9 @@ def test_arrivals_load_writes_partitioned_tables_and_reruns(spark, small_dir):
     arrivals = inputs.source(spark, small_dir, "arrivals")
     fact = load_arrivals_warehouse(spark, arrivals, root)
     assert fact.count() == cleaners.clean_arrivals(arrivals).count()
-    assert os.path.isdir(os.path.join(root, "fact_arrivals"))
-    assert any(n.startswith("i94yr=") for n in os.listdir(os.path.join(root, "fact_arrivals")))
-    assert any(n.startswith("arrival_year=") for n in os.listdir(os.path.join(root, "dim_calendar")))
+    assert os.path.isdir(os.path.join(root, "fact_arrivals", "data"))
+    assert any(n.startswith("i94yr=") for n in os.listdir(os.path.join(root, "fact_arrivals", "data")))
+    assert any(n.startswith("arrival_year=") for n in os.listdir(os.path.join(root, "dim_calendar", "data")))
     first = _rows(fact)
     again = load_arrivals_warehouse(spark, arrivals, root)
     assert _rows(again) == first
@@ -58,25 +58,21 @@ def test_build_warehouse_and_resume(spark, small_dir):
     assert set(summary) == set(WAREHOUSE_TABLES)
     assert all(p for _, p in summary.values())
     assert summary["fact_arrivals"][0] == cleaners.clean_arrivals(sources["arrivals"]).count()
-    assert all(is_complete(spark, table_path(root, t)) for t in WAREHOUSE_TABLES)
+    assert all(is_published(spark, table_path(root, t)) for t in WAREHOUSE_TABLES)
     # A second build resuming over a finished one reuses every table and reports the same.
     resumed = {r.table_name: (r.row_count, r.passed) for r in build_warehouse(spark, sources, root, resume=True).collect()}
     assert resumed == summary
+    assert all(versions(spark, table_path(root, t)).count() == 1 for t in WAREHOUSE_TABLES)
 
 
-def test_resume_rewrites_an_unfinished_table(spark, small_dir):
+def test_resume_builds_again_from_changed_sources(spark, small_dir):
     sources = inputs.sources(spark, small_dir)
-    full_root = _fresh_root()
-    build_warehouse(spark, sources, full_root)
-    broken_root = _fresh_root()
-    build_warehouse(spark, sources, broken_root)
-    os.remove(os.path.join(broken_root, "dim_flight", "_SUCCESS"))
-    assert not is_complete(spark, table_path(broken_root, "dim_flight"))
-    build_warehouse(spark, sources, broken_root, resume=True)
-    for name in ("dim_flight", "fact_arrivals"):
-        a = spark.read.parquet(table_path(full_root, name))
-        b = spark.read.parquet(table_path(broken_root, name)).select(*a.columns)
-        assert _rows(a) == _rows(b)
+    root, path = _fresh_root(), os.path.join(_fresh_root(), "codes")
+    build_warehouse(spark, sources, root, resume=True)
+    sources["country_codes"].limit(40).write.parquet(path)
+    build_warehouse(spark, sources | {"country_codes": spark.read.parquet(path)}, root, resume=True)
+    assert read_published(spark, table_path(root, "dim_country")).count() == 40
+    assert versions(spark, table_path(root, "fact_arrivals")).count() == 2
 
 
 def test_month_load_matches_full_load_and_is_repeatable(spark, small_dir):
@@ -86,34 +82,14 @@ def test_month_load_matches_full_load_and_is_repeatable(spark, small_dir):
     full = load_arrivals_warehouse(spark, arrivals, _fresh_root())
     root = _fresh_root()
     load_arrivals_warehouse(spark, arrivals.where(~F.coalesce(chosen, F.lit(False))), root)
-    visa_before = {r.visatype: r.visa_type_key for r in spark.read.parquet(table_path(root, "dim_visa")).collect()}
+    visa_before = {r.visatype: r.visa_type_key for r in read_published(spark, table_path(root, "dim_visa")).collect()}
     once = load_arrivals_month(spark, arrivals, root, year, month)
     assert _rows(once) == _rows(full)
     twice = load_arrivals_month(spark, arrivals, root, year, month)
     assert _rows(twice) == _rows(full)
-    visa_after = {r.visatype: r.visa_type_key for r in spark.read.parquet(table_path(root, "dim_visa")).collect()}
+    visa_after = {r.visatype: r.visa_type_key for r in read_published(spark, table_path(root, "dim_visa")).collect()}
     assert all(visa_after[k] == v for k, v in visa_before.items())
-    assert spark.read.parquet(table_path(root, "dim_calendar")).groupBy("arrdate").count().where("count > 1").count() == 0
-
-
-def test_merging_deliveries_one_at_a_time_equals_all_at_once(spark, small_dir):
-    arrivals = inputs.source(spark, small_dir, "arrivals").where(F.col("delivered_at").isNotNull())
-    expected = _rows(latest_versions(arrivals, MERGED_COLUMNS))
-    cuts = list(arrivals.select(F.percentile_approx("delivered_at", [0.3, 0.6], 1000)).first()[0])
-    edges = [None] + cuts + [None]
-    merged = None
-    for lo, hi in zip(edges, edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("delivered_at") > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("delivered_at") <= F.lit(hi))
-        merged = merge_delivery(merged, arrivals.where(cond))
-        merged = spark.createDataFrame(merged.collect(), merged.schema)
-    assert _rows(merged) == expected
-    # Replaying an older delivery changes nothing.
-    replayed = merge_delivery(merged, arrivals.where(F.col("delivered_at") <= F.lit(cuts[0])))
-    assert _rows(replayed) == expected
+    assert read_published(spark, table_path(root, "dim_calendar")).groupBy("arrdate").count().where("count > 1").count() == 0
 
 
 def test_staging_flags_each_rule(spark):

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from starmart.plans import approximate, cleaning, climate, demographics, profiling, reports, traffic, warehouse
+from starmart.plans import approximate, cleaning, climate, deliveries, demographics, profiling, reports, traffic, warehouse
 
 QUERIES = [
     cleaning.clean_arrivals, cleaning.clean_flights, cleaning.clean_temperatures, cleaning.clean_demographics,
@@ -19,7 +19,8 @@ QUERIES = [
     warehouse.dim_country, warehouse.dim_state, warehouse.dim_carrier_month, warehouse.link_visa,
     warehouse.link_calendar, warehouse.link_demographics, warehouse.link_flights, warehouse.link_temperature,
     warehouse.decode_country, warehouse.check_primary_keys, warehouse.check_foreign_keys,
-    warehouse.merge_arrival_redeliveries,
+    deliveries.merge_arrival_redeliveries, deliveries.arrival_record_history, deliveries.visitors_present_daily,
+    deliveries.monthly_delivery_drift, reports.arrivals_cube, climate.suggest_country_aliases, traffic.estimate_origin_gateways,
     reports.arrivals_by_month_and_visa, reports.arrivals_by_residence_country, reports.arrivals_per_capita_by_state,
     reports.port_arrivals_vs_passengers, reports.carrier_arrivals_vs_passengers,
     reports.arrivals_by_origin_temperature, reports.length_of_stay_by_visa, reports.overstay_candidates,
