@@ -44,7 +44,7 @@ FIRST_SLAB = 1 / 16
 # all pairs, a true one only finds fewer false ones.
 COUNTERS = 1 << 20
 
-_SKETCH_SCHEMA = "doc_id long, words_a long, words_b long, bands array<long>, cells array<int>"
+_SKETCH_SCHEMA = "doc_id long, text_hash long, words_a long, words_b long, bands array<long>, cells array<int>"
 
 
 @cache
@@ -103,9 +103,9 @@ def _sketches(documents: DataFrame) -> DataFrame:
     def run(batches):
         for b in batches:
             for part in chunks(b["text"]):
-                yield sketch(b["text"].iloc[part].tolist()).assign(doc_id=b["doc_id"].iloc[part].array)
+                yield sketch(b["text"].iloc[part].tolist()).assign(doc_id=b["doc_id"].iloc[part].array, text_hash=b["text_hash"].iloc[part].array)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, _SKETCH_SCHEMA)
+    return documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInPandas(run, _SKETCH_SCHEMA)
 
 
 def _links(pairs: DataFrame, cells: DataFrame) -> DataFrame:
@@ -187,20 +187,22 @@ def _components(buckets: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
-    """``(doc_id, class_id)``: one row per row of ``documents``, where documents linked by a weighted
+    """``(doc_id, text_hash, class_id, class_hash)``: one row per row of ``documents``, where documents linked by a weighted
     Jaccard similarity of at least 0.8, directly or through others, share the smallest of their ids.
 
     Words are compared in lower case and without punctuation. A document of fewer than five words has
     one shingle of all its words. Missing, empty and wordless texts resemble nothing and are classes of
     their own, as are rows without an id, whose class is NULL. Repeated rows share their class, and rows that
-    share an id but not their text are compared each by its own text.
+    share an id but not their text are compared each by its own text. ``text_hash`` is the ``xxhash64`` of the text, which
+    tells such rows apart, and ``class_id`` and ``class_hash`` are those of the first row of the class. Both hashes are NULL for
+    texts without words.
     """
     key = ["words_a", "words_b"]
     rows = stage(_sketches(documents), "sketches")
     worded = rows.where(F.col("words_a").isNotNull() & F.col("doc_id").isNotNull())
-    texts = worded.groupBy(*key).agg(F.min("doc_id").alias("first_id")).withColumn("text_id", F.monotonically_increasing_id())
+    texts = worded.groupBy(*key).agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).withColumn("text_id", F.monotonically_increasing_id())
     texts = stage(texts, "texts")
-    kept = worded.join(checked_broadcast(texts, materialize=False), key).where("doc_id = first_id").select("text_id", "bands", "cells")
+    kept = worded.join(checked_broadcast(texts, materialize=False), key).where("doc_id = first.doc_id AND text_hash = first.text_hash").select("text_id", "bands", "cells")
 
     members = kept.select("text_id", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high")).where("low < high")
@@ -209,6 +211,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     groups = _components(buckets, kept.select("text_id", "cells").join(near, "text_id", "left_semi").dropDuplicates(["text_id"]))
 
     grouped = stage(texts.join(groups, "text_id"), "grouped-texts")
-    first = grouped.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    classes = texts.join(grouped.join(first, "component").select("text_id", "class_id"), "text_id", "left").select(*key, F.coalesce("class_id", "first_id").alias("class_id"))
-    return rows.select("doc_id", *key).join(classes, key, "left").select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id"))
+    first = grouped.groupBy("component").agg(F.min("first").alias("class"))
+    classes = texts.join(grouped.join(first, "component").select("text_id", "class"), "text_id", "left").select(*key, F.coalesce("class", "first").alias("class"))
+    found = rows.select("doc_id", F.when(F.col("words_a").isNotNull(), F.col("text_hash")).alias("text_hash"), *key).join(classes, key, "left")
+    own = F.when(F.col("doc_id").isNotNull(), F.coalesce("class.doc_id", "doc_id"))
+    return found.select("doc_id", "text_hash", own.alias("class_id"), F.when(F.col("doc_id").isNotNull(), F.col("class.text_hash")).alias("class_hash"))

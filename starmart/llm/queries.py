@@ -82,7 +82,7 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
-    return dart_minhash.near_duplicate_classes(table(spark, data_dir, "documents"))
+    return dart_minhash.near_duplicate_classes(table(spark, data_dir, "documents")).select("doc_id", "class_id")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
