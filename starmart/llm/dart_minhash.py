@@ -8,8 +8,8 @@ Two documents agree in a coordinate with the probability of their weighted Jacca
 for a document does not grow with the length of the signature times that of the text.
 
 Documents with equal words are one text from the start. Texts that agree in a band of coordinates meet in a
-bucket. All members of a bucket are first compared with one of them, the one with the smallest share of shingles
-that no other text has: it is the closest to what the members have in common, so it finds nearly all links, and a
+bucket. All members of a bucket are first compared with one of them, the one whose shingles are in the
+most other texts: it is the closest to what the members have in common, so it finds nearly all links, and a
 bucket that holds a third of all documents costs one comparison per member. Links found make components.
 
 Where a bucket still holds several components, only pairs across them can join two groups. Similar texts must share
@@ -120,21 +120,21 @@ def _links(pairs: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _by_rarity(texts: DataFrame) -> DataFrame:
-    """``text_id, cells, own``: the cells of each text, the rarest among ``texts`` first, and how many of them are
-    certain to be in no other text."""
+    """``text_id, cells, own, common``: the cells of each text, the rarest among ``texts`` first, how many of them are
+    certain to be in no other text, and the mean logarithm of their numbers of texts."""
     counter = F.explode(F.transform("cells", lambda c: c.bitwiseAND(F.lit(COUNTERS - 1)))).alias("counter")
     counted = texts.select(counter).groupBy("counter").count().toArrow()
     counts = np.zeros(COUNTERS, np.int64)
     counts[counted["counter"].to_numpy()] = counted["count"].to_numpy()
     held = texts.sparkSession.sparkContext.broadcast(counts)
 
-    @F.pandas_udf("cells array<int>, own int")
+    @F.pandas_udf("cells array<int>, own int, common double")
     def sort(cells: pd.Series) -> pd.DataFrame:
         rows = []
         for c in cells:
             n = held.value[c & (COUNTERS - 1)]
-            rows.append((c[np.lexsort((c, n))], int((n == 1).sum())))
-        return pd.DataFrame(rows, columns=["cells", "own"])
+            rows.append((c[np.lexsort((c, n))], int((n == 1).sum()), float(np.log(n).mean())))
+        return pd.DataFrame(rows, columns=["cells", "own", "common"])
 
     return texts.select("text_id", sort("cells").alias("s")).select("text_id", "s.*")
 
@@ -166,8 +166,7 @@ def _pairs_across(texts: DataFrame) -> DataFrame:
 def _components(buckets: DataFrame, cells: DataFrame) -> DataFrame:
     """``(text_id, component)`` of the texts that are linked to another one. ``buckets`` has ``band, text_id``."""
     texts = stage(_by_rarity(cells), "cells-by-rarity")
-    share = texts.select("text_id", (F.col("own") / F.size("cells")).alias("share"))
-    heads = buckets.join(share, "text_id").groupBy("band").agg(F.min(F.struct("share", "text_id"))["text_id"].alias("a"))
+    heads = buckets.join(texts.select("text_id", "common"), "text_id").groupBy("band").agg(F.max(F.struct("common", "text_id"))["text_id"].alias("a"))
     pairs = buckets.join(heads, "band").select("a", F.col("text_id").alias("b")).where("a <> b").distinct()
     links = stage(_links(pairs, texts), "links")
     groups = stage(connected_components(links, "a", "b").select(F.col("node").alias("text_id"), "component"), "groups")
