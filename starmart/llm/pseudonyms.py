@@ -1,6 +1,6 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Card numbers, phone numbers, IPv4 addresses, ISO dates and the names in e-mail addresses are found by
+Card, account, phone and social security numbers, IPv4 addresses, dates and the names in e-mail addresses are found by
 their form and checked. Each value is a number within the range of its format, and a keyed Feistel
 network permutes that range (Black and Rogaway, "Ciphers with arbitrary finite domains", CT-RSA 2002). The
 pseudonym of a card number is again a valid card number, that of a date a real date. Equal values get equal
@@ -12,6 +12,7 @@ from __future__ import annotations
 import hmac
 import re
 import string
+import unicodedata
 from collections.abc import Callable
 from datetime import date
 from functools import lru_cache
@@ -23,12 +24,18 @@ from pyspark.sql import functions as F
 ROUNDS = 10
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 CACHED_VALUES = 100_000
+# Longest name of an e-mail address.
+NAME_CHARS = 64
 
 _FORMS = (
-    r"(?P<email>(?<![\w.+-])[\w.+-]+(?=@[\w-]+(?:\.[\w-]+)+))"
+    r"(?P<email>(?<![\w.+-])(?u:[\w.+-]+)(?=@(?u:[\w-]+(?:\.[\w-]+)+)))"
     r"|(?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)"
     r"|(?<![\w-])(?P<date>\d{4}-\d\d-\d\d)(?![\w-])"
+    r"|(?<![\w/.])(?P<day_text>\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/]|\.\d)"
+    r"|(?<![\w-])(?P<social>\d{3}-\d\d-\d{4})(?![\w-])"
+    r"|(?<!\w)(?P<account>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
     r"|(?<!\w)(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3})?|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)"
+    r"|(?<!\w)(?P<abroad>\+(?!1\b)\d{1,3}(?:[ .-]\d{1,5}){2,5})(?!\w)"
     r"|(?<!\w)(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)"
 )
 # Numbers side by side, which can hold a card number in other groups than the usual ones.
@@ -49,7 +56,7 @@ def permute(value: int, size: int, key: bytes, name: str) -> int:
     while True:
         left, right = value >> half, value & mask
         for i in range(ROUNDS):
-            digest = hmac.digest(key, b"%s %d %d %d" % (name.encode(), size, i, right), "sha512")
+            digest = hmac.digest(key, b"%s %x %d %x" % (name.encode(), size, i, right), "sha512")
             left, right = right, left ^ int.from_bytes((digest * (n_bytes // 64 + 1))[:n_bytes]) & mask
         value = left << half | right
         if value < size:
@@ -100,14 +107,89 @@ def _date(text: str, key: bytes) -> str | None:
     return date.fromordinal(FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")).isoformat()
 
 
+def _walk(value: int, size: int, key: bytes, name: str, valid: Callable[[int], bool]) -> int:
+    """Permutes the valid numbers below ``size`` among themselves."""
+    while not valid(value := permute(value, size, key, name)):
+        pass
+    return value
+
+
+def _day_text(text: str, key: bytes) -> str | None:
+    """Dates with points have the day first; those with slashes the month, unless it would be above 12."""
+    first, second, year = int(text[:2]), int(text[3:5]), int(text[6:])
+    day_first = text[2] == "." or first > 12
+    try:
+        day = date(year, second if day_first else first, first if day_first else second).toordinal()
+    except ValueError:
+        return None
+    if not FIRST_DAY <= day <= LAST_DAY:
+        return None
+    # Days above 12 stay so where only they tell the day from the month.
+    clear = text[2] == "/" and day_first
+    new = date.fromordinal(FIRST_DAY + _walk(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date", lambda n: not clear or date.fromordinal(FIRST_DAY + n).day > 12))
+    parts = (new.day, new.month) if day_first else (new.month, new.day)
+    return f"{parts[0]:02d}{text[2]}{parts[1]:02d}{text[2]}{new.year}"
+
+
+def _social(text: str, key: bytes) -> str | None:
+    """Social security numbers: no part is all zeros, and the first is neither 666 nor above 899."""
+    def valid(n: int) -> bool:
+        area = n // 10**6
+        return 0 < area < 900 and area != 666 and n // 10**4 % 100 > 0 and n % 10**4 > 0
+
+    value = int(text.replace("-", ""))
+    return _fill(text, f"{_walk(value, 10**9, key, 'social', valid):09d}") if valid(value) else None
+
+
+def _account_check(country: str, body: str) -> int:
+    return 98 - int("".join(str(int(c, 36)) for c in f"{body}{country}00")) % 97
+
+
+def _account(text: str, key: bytes) -> str | None:
+    """International account numbers keep their country and get new check digits."""
+    plain = text.replace(" ", "")
+    country, body = plain[:2], plain[4:]
+    if int(plain[2:4]) != _account_check(country, body):
+        return None
+    body = _characters(body, key, f"account {country}")
+    new = iter(f"{country}{_account_check(country, body):02d}{body}")
+    return "".join(c if c == " " else next(new) for c in text)
+
+
+def _abroad(text: str, key: bytes) -> str | None:
+    """Keeps the country code, which ends at the first separator."""
+    code = re.match(r"\+\d+", text, re.ASCII)[0]
+    digits = re.sub(r"\D", "", text[len(code):])
+    if not 7 <= len(digits) + len(code) - 1 <= 15:
+        return None
+    return code + _fill(text[len(code):], f"{permute(int(digits), 10 ** len(digits), key, f'phone {code}'):0{len(digits)}d}")
+
+
+@lru_cache(maxsize=4096)
+def _alphabet(c: str) -> str:
+    """The characters that ``c`` may become: digits, or letters of its case, outside of ASCII from its part of Unicode."""
+    for a in _ALPHABETS:
+        if c in a:
+            return a
+    if not c.isalnum():
+        return ""
+    start = ord(c) // 64 * 64
+    return "".join(x for x in map(chr, range(start, start + 64)) if unicodedata.category(x) == unicodedata.category(c) and not x.isascii())
+
+
 def _email(text: str, key: bytes) -> str:
-    """Permutes the letters and digits of the name, each within its kind."""
-    alphabets = [next((a for a in _ALPHABETS if c in a), "") for c in text]
+    """Permutes the name in pieces as long as a valid one can be."""
+    return "".join(_characters(text[i:i + NAME_CHARS], key, f"email {i}" if i else "email") for i in range(0, len(text), NAME_CHARS))
+
+
+def _characters(text: str, key: bytes, name: str) -> str:
+    """Permutes the letters and digits of a text, each within its kind."""
+    alphabets = [_alphabet(c) for c in text]
     value, size = 0, 1
     for c, a in zip(text, alphabets, strict=True):
         if a:
             value, size = value * len(a) + a.index(c), size * len(a)
-    value, out = permute(value, size, key, "email"), []
+    value, out = permute(value, size, key, name), []
     for c, a in zip(reversed(text), reversed(alphabets), strict=True):
         if a:
             value, at = divmod(value, len(a))
@@ -116,7 +198,8 @@ def _email(text: str, key: bytes) -> str:
     return "".join(reversed(out))
 
 
-_KINDS: dict[str, Callable[[str, bytes], str | None]] = {"card": _card, "phone": _phone, "ip": _ip, "date": _date, "email": _email}
+_KINDS: dict[str, Callable[[str, bytes], str | None]] = {"card": _card, "phone": _phone, "ip": _ip, "date": _date, "email": _email,
+                                                            "day_text": _day_text, "social": _social, "account": _account, "abroad": _abroad}
 
 
 @lru_cache(maxsize=CACHED_VALUES)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from math import isfinite
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -67,14 +68,41 @@ def canonical(value) -> str:
     return json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
 
 
+def _number(text: str) -> int | float:
+    """Numbers without a fraction are whole, however they are written."""
+    value = float(text)
+    if not isfinite(value):
+        raise ValueError("out of range")
+    return int(value) if value.is_integer() else value
+
+
+def _no_number(text: str) -> None:
+    raise ValueError(f"{text} is not JSON")
+
+
+def read_json(text: str):
+    """The value of a JSON text. Raises ``ValueError`` for anything else, such as NaN or half of a surrogate pair."""
+    value = json.loads(text, parse_float=_number, parse_constant=_no_number)
+    canonical(value).encode()
+    return value
+
+
 def _checked(arguments: str | None, schema: str | None) -> tuple[str | None, list[str], list[str]]:
     """Canonical arguments, the calls they use and their faults."""
     try:
-        value = json.loads(arguments or "")
+        value = read_json(arguments or "")
+        found = canonical(value), sorted(references(value))
     except ValueError:
         return None, [], ["$: not JSON"]
-    faults = ["$: unknown tool"] if schema is None else violations(value, json.loads(schema))
-    return canonical(value), sorted(references(value)), faults
+    except RecursionError:
+        return None, [], ["$: nested too deeply"]
+    if schema is None:
+        return *found, ["$: unknown tool"]
+    try:
+        return *found, violations(value, read_json(schema))
+    # A schema can be broken in any place and way, and that is no fault of the job.
+    except (ValueError, KeyError, TypeError, AttributeError, RecursionError, re.error):
+        return *found, ["schema: not valid"]
 
 
 def _check_all(arguments: pd.Series, schemas: pd.Series) -> pd.DataFrame:
@@ -112,8 +140,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     call_id`` puts every call after the calls it uses. ``status`` is the first that holds of
 
     * ``cyclic``: the call uses its own result, directly or through others; its level is NULL,
-    * ``invalid``: the arguments are no JSON, break the schema or belong to an unknown tool, or a call that
-      they use does not exist; ``faults`` lists where,
+    * ``invalid``: the arguments are no JSON or nested too deeply, break the schema or belong to an unknown tool, the schema is
+      not valid, or a call that they use does not exist; ``faults`` lists where,
     * ``unanswered``: there is no result,
     * ``ok``.
 
@@ -141,7 +169,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     @F.pandas_udf("string")
     def message(ids: pd.Series, names: pd.Series, arguments: pd.Series, contents: pd.Series) -> pd.Series:
         rows = zip(ids, names, arguments, contents, strict=True)
-        return pd.Series([canonical({"id": i, "name": n, "arguments": None if a is None else json.loads(a), "result": c}) for i, n, a, c in rows], dtype=object)
+        # The arguments are canonical already, and the keys are in order.
+        return pd.Series([f'{{"arguments":{a or "null"},"id":{canonical(i)},"name":{canonical(n)},"result":{canonical(c)}}}' for i, n, a, c in rows], dtype=object)
 
     return linked.withColumn("faults", faults).select(
         *key, "turn", "level", status.alias("status"), "faults", message("call_id", "name", "arguments", "answer.content").alias("message"))

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import json
 import os
 import re
 
@@ -180,7 +181,8 @@ def test_derived_records_refer_to_their_response(spark):
     records = warc.derive_records(responses)
     got = {r.warc_type: r for r in records.where("refers_to = '<urn:1>'").collect()}
     assert got["conversion"].block == "A & B\nOne two\nThree link"
-    assert got["metadata"].block == '{"links": ["/x"], "title": "A & B"}'
+    assert json.loads(got["metadata"].block) == {"links": ["/x"], "title": "A & B", "source_headers": "HTTP/1.1 200 OK",
+                                                 "source_digest": "sha1:" + hashlib.sha1(page.encode()).hexdigest()}
     for r in got.values():
         assert r.block_digest == "sha1:" + hashlib.sha1(r.block.encode()).hexdigest()
         assert r.source_digest == "sha1:" + hashlib.sha1(page.encode()).hexdigest()
