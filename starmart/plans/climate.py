@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_start
+from starmart.functions.dates import month_start, sas_to_date
+from starmart.functions.numbers import to_int
 from starmart.model.dimensions import is_valid_label, normalised_country
 from starmart.operators.joins import join_small
 from starmart.plans import inputs
@@ -150,3 +151,29 @@ d AS (SELECT country_name, code, label, min(levenshtein(name, array_to_string(wo
 SELECT country_name, CAST(rank AS INTEGER) AS rank, code, label, CAST(distance AS INTEGER) AS distance
 FROM (SELECT *, row_number() OVER (PARTITION BY country_name ORDER BY distance, code) AS rank FROM d) WHERE rank <= 3
 """
+
+
+def arrivals_by_home_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperature at home in the months in which people of each residence code travel, against that of the whole
+    year: above it, they travel in their warm months."""
+    normals = inputs.clean_temperatures(spark, data_dir).groupBy(
+        normalised_country(F.col("Country")).alias("country"), F.month("dt").alias("month")).agg(F.avg("AverageTemperature").alias("normal"))
+    codes = inputs.source(spark, data_dir, "country_codes").select("code", F.col("Name").alias("name"), normalised_country(F.col("Name")).alias("country"))
+    # The register is counted first, so the joins see at most twelve rows per residence code.
+    trips = inputs.arrivals_holding(spark, data_dir, "arrdate", "i94res").groupBy(
+        to_int("i94res").cast("bigint").alias("code"), F.month(sas_to_date("arrdate")).alias("month")).agg(F.count(F.lit(1)).alias("trips"))
+    months = codes.join(normals, "country").join(trips, ["code", "month"], "left")
+    seasons = months.groupBy("code", "name").agg(
+        F.sum("trips").alias("arrivals"), (F.sum(F.col("trips") * F.col("normal")) / F.sum("trips")).alias("travel_temperature"),
+        F.avg("normal").alias("yearly_temperature"), F.count(F.lit(1)).alias("months"))
+    return seasons.where((F.col("months") == 12) & (F.col("arrivals") > 0)).drop("months")
+
+
+ARRIVALS_BY_HOME_SEASON_SQL = _with_clean("""
+WITH n AS (SELECT upper(trim(Country)) AS country, month(dt) AS m, avg(AverageTemperature) AS normal FROM (<clean_temperatures>) GROUP BY 1, 2),
+y AS (SELECT country, avg(normal) AS yearly_temperature FROM n GROUP BY 1 HAVING count(*) = 12),
+a AS (SELECT CAST(trunc(i94res) AS BIGINT) AS code, month(DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER)) AS m
+      FROM arrivals WHERE NOT isnan(i94res) AND NOT isnan(arrdate) AND arrdate <> 0)
+SELECT c.code, c.Name AS name, count(*) AS arrivals, avg(n.normal) AS travel_temperature, any_value(y.yearly_temperature) AS yearly_temperature
+FROM a JOIN country_codes c USING (code) JOIN y ON y.country = upper(trim(c.Name)) JOIN n ON n.country = y.country AND n.m = a.m GROUP BY 1, 2
+""")

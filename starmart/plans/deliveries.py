@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import sas_to_date
+from starmart.functions.dates import month_start, sas_to_date
 from starmart.functions.numbers import to_int
 from starmart.model.records import (
     RECORD_COLUMNS,
@@ -16,11 +16,13 @@ from starmart.model.records import (
     merge_deliveries,
     refresh_summary,
 )
+from starmart.operators.anonymity import counts_of_at_least
 from starmart.operators.drift import mix_shift
 from starmart.operators.intervals import present_per_day
 from starmart.plans import inputs
 from starmart.plans.cleaning import CLEAN_ARRIVALS_SQL
 from starmart.session import run_folder
+from starmart.sources.published import publish, read_published
 from starmart.sources.schemas import ARRIVALS
 
 # Parts in which a backlog of deliveries is applied.
@@ -29,6 +31,9 @@ HISTORY_COLUMNS = ("cicid", "i94yr", "i94mon", "version", "valid_from", "valid_t
 # Register columns whose codes should keep their mix from one delivery month to the next.
 CODE_COLUMNS = ("i94cit", "i94res", "i94port", "i94mode", "i94addr", "i94visa", "visapost", "entdepa", "entdepd", "matflag", "gender", "airline", "visatype")
 
+# Admission records that each row of the public table stands for, at least.
+PUBLIC_GROUP = 10
+
 
 def merge_arrival_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivered version of every admission record, with the number of deliveries that held it, from a record
@@ -74,6 +79,22 @@ def monthly_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
                         "column_name", "missing_pct", "shift")
 
 
+def publish_anonymised_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admission records counted in as much detail as leaves at least ten of them in every published row."""
+    records = latest_versions(inputs.source(spark, data_dir, "arrivals"), ["arrdate", "visatype", "i94res", "i94addr", "biryear"], None)
+    attributes = {
+        "arrival_month": month_start(sas_to_date("arrdate")),
+        "visatype": F.col("visatype"),
+        "residence_code": to_int("i94res"),
+        "state_code": F.col("i94addr"),
+        "birth_decade": to_int(F.col("biryear") - F.pmod("biryear", F.lit(10.0))),
+    }
+    counts = counts_of_at_least(records.select(*[c.alias(name) for name, c in attributes.items()]), list(attributes), PUBLIC_GROUP)
+    path = run_folder(spark, "public-arrivals")
+    publish(counts, path)
+    return read_published(spark, path)
+
+
 # ---- the same results in SQL -----------------------------------------------------------------------------------
 
 _KEY = ("cicid", "i94yr", "i94mon")
@@ -132,3 +153,15 @@ SELECT CAST(floor(m / 12) AS INTEGER) AS i94yr, CAST(m % 12 + 1 AS INTEGER) AS i
   CASE WHEN m - 1 IN (SELECT m FROM months) THEN shift END AS shift
 FROM months JOIN d USING (m, column_name)
 """
+
+_PUBLIC = ("arrival_month", "visatype", "residence_code", "state_code", "birth_decade")
+# One grouping per number of attributes, each over the groups that were too small in the one before.
+_SMALLER = ", ".join(f"g{n} AS (SELECT {''.join(c + ', ' for c in _PUBLIC[:n])}sum(records) AS records FROM g{n + 1} WHERE records < {PUBLIC_GROUP} GROUP BY ALL)"
+                     for n in range(len(_PUBLIC) - 1, -1, -1))
+PUBLISH_ANONYMISED_ARRIVALS_SQL = f"""
+WITH g5 AS (
+  SELECT CAST(date_trunc('month', {_SAS.format(c='arrdate')}) AS DATE) AS arrival_month, visatype, {_MONTH.format(c='i94res')} AS residence_code,
+    i94addr AS state_code, CASE WHEN NOT isnan(biryear) THEN CAST(floor(biryear / 10) * 10 AS INTEGER) END AS birth_decade, count(*) AS records
+  FROM ({LATEST_RECORDS_SQL}) GROUP BY ALL), {_SMALLER}
+{" UNION ALL ".join(f"SELECT {n} AS detail, {', '.join(c if i < n else f'NULL AS {c}' for i, c in enumerate(_PUBLIC))}, records FROM g{n} WHERE records >= {PUBLIC_GROUP}" for n in range(5, -1, -1))}
+"""

@@ -10,6 +10,7 @@ from starmart.functions.dates import parse_month_text, sas_to_date
 from starmart.functions.numbers import ratio
 from starmart.operators.allocation import allocate
 from starmart.operators.copies import collapse_copies, expand_copies
+from starmart.operators.dependencies import column_dependencies
 from starmart.plans import inputs
 from starmart.sources.tables import write_table
 from starmart.session import run_folder
@@ -195,3 +196,22 @@ SELECT a.port, a.carrier, a.year, a.month, foreign_gateway, arrivals, passengers
   coalesce(arrivals * passengers / sum(passengers) OVER (PARTITION BY a.port, a.carrier, a.year, a.month), arrivals) AS estimated_arrivals
 FROM a LEFT JOIN p ON a.port = p.port AND a.carrier = p.carrier AND a.year = p.year AND a.month = p.month
 """
+
+
+# Codes and ids of the report's airports and carriers.
+CODES = ("usg_apt_id", "usg_apt", "usg_wac", "fg_apt_id", "fg_apt", "fg_wac", "airlineid", "carrier", "carriergroup")
+
+
+def discover_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which codes of the traffic report determine which others, and how many rows break the rule: what an airport or
+    carrier dimension can hold."""
+    return column_dependencies(inputs.source(spark, data_dir, "flight_traffic"), CODES)
+
+
+_PAIR_SQL = """
+SELECT '{a}' AS determinant, '{b}' AS dependent, CAST(coalesce(sum(n), 0) AS BIGINT) AS row_count, CAST(coalesce(sum(n - most), 0) AS BIGINT) AS exceptions,
+  coalesce(sum(n), 0) > 0 AND sum(n - most) = 0 AS holds
+FROM (SELECT v, sum(n) AS n, max(n) AS most FROM (
+  SELECT {a} AS v, {b}, count(*) AS n FROM flight_traffic WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY 1, 2) GROUP BY 1)
+"""
+DISCOVER_COLUMN_DEPENDENCIES_SQL = " UNION ALL ".join(_PAIR_SQL.format(a=a, b=b) for a in CODES for b in CODES if a != b)
