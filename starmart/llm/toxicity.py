@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -31,9 +32,10 @@ STEM_LETTERS = range(4, 11)
 # A stem is at least so many times as frequent in toxic documents, even if the log of that ratio is two
 # standard errors too high.
 LEAST_RATIO = 4.0
-# Characters on either side in which a quotation mark makes a match a quotation.
+# Most characters between a match and the marks on either side that make it a quotation.
 QUOTE_WINDOW = 60
-QUOTE_OPEN, QUOTE_CLOSE = re.compile("[\"“«„]"), re.compile("[\"”»“]")
+# A quotation runs from an opening mark to the closing one of its kind; where both look alike, within a line.
+QUOTATION = re.compile("\"[^\"\n]*\"|“[^“”]*”|«[^«»]*»|„[^„“”]*[“”]")
 RIDGE = 1.0
 
 
@@ -63,12 +65,18 @@ def matches(text: str | None, stems: tuple[str, ...]) -> dict[str, tuple[int, in
     return {w: hit for w in set(WORD.findall((text or "").lower())) if (hit := find(w))}
 
 
-def is_quoted(text: str, word: str) -> bool:
-    """Whether every occurrence of ``word`` stands between quotation marks close by."""
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Where the quotations of a text begin and end, marks included."""
+    return [m.span() for m in QUOTATION.finditer(text)]
+
+
+def is_quoted(text: str, word: str, quoted: list[tuple[int, int]]) -> bool:
+    """Whether every occurrence of ``word`` stands in one of the quotations, close to both of its marks."""
     at = text.find(word)
     while at >= 0:
-        before, after = text[max(0, at - QUOTE_WINDOW):at], text[at + len(word):at + len(word) + QUOTE_WINDOW]
-        if len(QUOTE_OPEN.findall(before)) % 2 == 0 or not QUOTE_CLOSE.search(after):
+        begin, end = quoted[i] if (i := bisect_right(quoted, (at, len(text))) - 1) >= 0 else (0, 0)
+        after = at + len(word)
+        if after >= end or at - begin > QUOTE_WINDOW or end - after > QUOTE_WINDOW:
             return False
         at = text.find(word, at + 1)
     return True
@@ -79,8 +87,9 @@ def evidence(text: str | None, model: ToxicityModel) -> tuple[float, float, floa
     sums = [0.0, 0.0, 0.0]
     if found := matches(text, model.stems):
         lower = text.lower()
+        quoted = quotations(lower)
         for word, (edits, stem) in found.items():
-            sums[2 if is_quoted(lower, word) else edits] += model.weights[edits][stem]
+            sums[2 if is_quoted(lower, word, quoted) else edits] += model.weights[edits][stem]
     return 1.0, *(math.copysign(math.sqrt(abs(x)), x) for x in sums)
 
 

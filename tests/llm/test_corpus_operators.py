@@ -100,7 +100,7 @@ def test_benchmark_leaks_equal_brute_force(spark):
     benchmark = spark.createDataFrame([*enumerate(items), (8, None), (9, "")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): (r.first_word, r.similarity) for r in decontamination.benchmark_leaks(documents, benchmark).collect()}
 
-    expected = {}
+    expected, best = {}, {}
     for d, text in enumerate(texts):
         words = (text or "").split()
         for i, item in enumerate(items):
@@ -112,8 +112,13 @@ def test_benchmark_leaks_equal_brute_force(spark):
                      if any(plain[s + k:s + k + 5] == own[k:k + 5] for k in range(n - 4))]
             if tried and max(tried)[0] >= 0.8:
                 expected[d, i] = (-max(tried)[1], pytest.approx(max(tried)[0]))
+            # No window out of line is more similar.
+            every = max((weighted_similarity(" ".join(words[s:s + n]), item) for s in range(len(words))), default=0)
+            if every >= 0.8:
+                best[d, i] = pytest.approx(every)
     assert {k[0] for k in expected} == {0, 1, 4}
     assert got == expected
+    assert {pair: similarity for pair, (_, similarity) in got.items()} == best
     kept = decontamination.drop_leaking_documents(documents, benchmark)
     assert kept.columns == documents.columns
     assert {r.doc_id for r in kept.collect()} == {2, 3, 5, 6, 7}
