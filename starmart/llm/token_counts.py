@@ -24,7 +24,7 @@ CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 256
 _BOUNDARY = re.compile(r"(?<=[^ ▁]) ")
 # A word with the spaces before it, and for the last one those after it.
-_WORD = re.compile(r"[ ▁]*[^ ▁]+(?:[ ▁]+\Z)?|[ ▁]+")
+WORD = re.compile(r"[ ▁]*[^ ▁]+(?:[ ▁]+\Z)?|[ ▁]+")
 # Words whose counts a task keeps for later texts, and the characters of the longest such word.
 KNOWN_WORDS = 500_000
 KNOWN_CHARS = 32
@@ -48,7 +48,7 @@ class TokenCounter:
         it encodes, which stands for the one left out here."""
         if not text:
             return 0
-        words, known = _WORD.findall(f" {text}"), self.known
+        words, known = WORD.findall(f" {text}"), self.known
         new = list({w for w in words if w not in known})
         if not new:
             return sum(map(known.__getitem__, words))

@@ -5,7 +5,7 @@ over a double-array trie. Spaces are written as the marker U+2581, with one more
 Characters that no piece covers fall back to one piece per UTF-8 byte.
 
 Models trained by byte-pair encoding hold the order of their merges in place of scores. For these the scores are learned from
-a sample of the documents: the logarithm of each piece's share of all pieces when the texts are split by merges.
+all documents: the logarithm of each piece's share of all pieces when the texts are split by merges.
 
 No piece holds a marker after another character, so the best split of a text is that of its words, each
 with its leading markers. The distinct words of a batch are solved together, position by position.
@@ -14,6 +14,7 @@ with its leading markers. The distinct words of a batch are solved together, pos
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -30,6 +31,7 @@ from sentencepiece import SentencePieceProcessor
 
 from starmart.llm.double_array import DoubleArrayTrie
 from starmart.llm.text import chunks
+from starmart.llm.token_counts import WORD
 
 MARKER = "▁"
 _WORDS = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
@@ -39,8 +41,8 @@ UNKNOWN_PENALTY = 10.0
 USER_DEFINED = -1e8
 # Texts encoded in one step hold about this many characters.
 STEP_CHARS = 2_000_000
-# Documents that scores are learned from, at most (about; they are chosen by a hash of their text).
-FIT_DOCUMENTS = 20_000
+# Characters whose words a task counts before it splits each different word once.
+COUNTED_CHARS = 8_000_000
 # Fewer words of like length than this are solved one by one.
 FEW_WORDS = 24
 
@@ -251,24 +253,44 @@ def decoder(model: Broadcast[Unigram]):
     return decode
 
 
+def _separate_words(text: str) -> list[str]:
+    """Words that the library splits on their own as within ``text``. It puts a space before each, so that one is left out here."""
+    if "  " in text or MARKER in text or text[0] == " " or text[-1] == " ":
+        return [w[1:] for w in WORD.findall(f" {text}")]
+    return text.split(" ")
+
+
 def learn_scores(documents: DataFrame, model_file: str) -> Unigram:
-    """The pieces of a model trained by byte-pair encoding, with log scores learned from at most about
-    ``FIT_DOCUMENTS`` texts. Every piece counts half a time more than it was seen, so none is impossible."""
+    """The pieces of a model trained by byte-pair encoding, with log scores learned from every text of ``documents``.
+    Every piece counts half a time more than it was seen, so none is impossible."""
     spark = documents.sparkSession
     with open(model_file, "rb") as f:
         held = spark.sparkContext.broadcast(f.read())
-    share = min(1.0, FIT_DOCUMENTS / max(1, documents.count()))
-    chosen = documents.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         processor = SentencePieceProcessor(model_proto=held.value)
-        for batch in batches:
-            for part in chunks(batch["text"], STEP_CHARS):
-                found = processor.encode([t or "" for t in batch["text"].iloc[part]], num_threads=1)
-                ids, n = np.unique(np.fromiter(chain.from_iterable(found), np.int64), return_counts=True)
-                yield pd.DataFrame({"piece": ids, "n": n})
+        words: Counter[str] = Counter()
 
-    counts = chosen.mapInPandas(count, "piece int, n long").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
+        def pieces() -> pd.DataFrame:
+            found = processor.encode(list(words), num_threads=1)
+            times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), [len(f) for f in found])
+            n = np.zeros(processor.vocab_size(), np.int64)
+            np.add.at(n, np.fromiter(chain.from_iterable(found), np.int64, len(times)), times)
+            words.clear()
+            return pd.DataFrame({"piece": np.flatnonzero(n), "n": n[n > 0]})
+
+        n_chars = 0
+        for batch in batches:
+            for text in batch["text"]:
+                if text:
+                    words.update(_separate_words(text))
+                    n_chars += len(text)
+                if n_chars >= COUNTED_CHARS:
+                    yield pieces()
+                    n_chars = 0
+        yield pieces()
+
+    counts = documents.select("text").mapInPandas(count, "piece int, n long").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
     model = Unigram.from_file(model_file)
     seen = np.full(len(model.pieces), 0.5)
     seen[counts["piece"].to_numpy()] += counts["n"].to_numpy()

@@ -1,5 +1,6 @@
 """Piece encoding against the library's own for a small unigram model. Its pieces and the texts are made up for the tests."""
 
+import math
 import os
 import random
 import struct
@@ -76,3 +77,18 @@ def test_frequent_pieces_score_higher(spark):
     model = unigram.learn_scores(documents, file)
     score = dict(zip(model.pieces, model.scores, strict=True))
     assert score["▁the"] > score["▁river"] > score["▁mountain"] and not model.has_merge_order()
+
+
+def test_scores_come_from_every_text(spark, monkeypatch):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(["the", "river", "Sea", " ", "  ", "▁", "\n", "漢", "🙂", "."], k=rng.randrange(9))) for _ in range(25_000)]
+    monkeypatch.setattr(unigram, "COUNTED_CHARS", 5_000)
+    model = unigram.learn_scores(spark.createDataFrame([(t,) for t in texts], "text string"), file)
+    seen = [0.5] * len(model.pieces)
+    for ids in SentencePieceProcessor(model_file=file).encode(texts):
+        for i in ids:
+            seen[i] += 1
+    total = sum(seen)
+    learned = [(score, math.log(n / total)) for score, n in zip(model.scores, seen, strict=True) if score > unigram.USER_DEFINED]
+    assert len(learned) > 30_000 and all(abs(score - share) < 1e-9 for score, share in learned)
