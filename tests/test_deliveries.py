@@ -119,3 +119,11 @@ def test_partitions_are_replaced_or_added_to(spark):
     publish(rows((1, "e")), path, ["month"], mode="append")
     assert collected(read_published(spark, path)) == sorted([(1, "a"), (1, "e"), (2, "B"), (3, "d"), (None, "c")], key=repr)
     assert versions(spark, path).count() == 3
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_latest_versions_without_a_count_move_rows_once(spark):
+    assert shuffles(latest_versions(R.arrivals(spark, ROWS), ["cicid", "i94port"], None)) == 1
