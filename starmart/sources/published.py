@@ -53,17 +53,18 @@ def _written(spark: SparkSession, path: str, levels: int, build: str) -> list[st
 
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "replace", inputs: str | None = None,
-            cluster: bool = False) -> None:
+            cluster: bool = False, spread: bool = True) -> None:
     """Write ``df`` as the next version of the table at ``path``.
 
     ``mode`` says what becomes of the rows already there: ``replace`` drops them all, ``replace_parts`` those in
     partitions that ``df`` has rows for, and ``append`` none. Rows are spread by their partition so that each folder gets a
-    few well-sized files; with ``cluster``, for small tables, it gets one.
+    few well-sized files; with ``cluster``, for small tables, it gets one. Without ``spread`` rows are written where they are, for tables
+    whose partitions already lie together.
     """
     spark = df.sparkSession
     before = current_version(spark, path)
     build = uuid.uuid4().hex[:12]
-    if partition_by:
+    if partition_by and spread:
         df_out = df.repartition(*partition_by) if cluster else df.hint("rebalance", *partition_by)
     else:
         df_out = df

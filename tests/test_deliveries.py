@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import sas_to_date
+from starmart.model import records
 from starmart.model.records import extend_history, latest_versions, merge_deliveries, refresh_summary
 from starmart.sources.published import current_version, is_published, publish, read_published, versions
 from tests import rows as R
@@ -127,3 +128,20 @@ def shuffles(df):
 
 def test_latest_versions_without_a_count_move_rows_once(spark):
     assert shuffles(latest_versions(R.arrivals(spark, ROWS), ["cicid", "i94port"], None)) == 1
+
+
+def written_plans(monkeypatch, job):
+    """The shuffles of each table that ``job`` publishes."""
+    found = []
+
+    def watched(df, *args, spread=True, **kwargs):
+        found.append(shuffles(df) + spread)
+        publish(df, *args, spread=spread, **kwargs)
+
+    monkeypatch.setattr(records, "publish", watched)
+    job()
+    return found
+
+
+def test_a_new_record_table_moves_rows_once(spark, monkeypatch):
+    assert written_plans(monkeypatch, lambda: merge_deliveries(spark, R.arrivals(spark, ROWS), fresh())) == [1]
