@@ -90,7 +90,7 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark):
     assert [p for p in before if p in after] == [p for p in before if "file_month=3" in p] and len(after) == 2
 
 
-@pytest.mark.parametrize("combine", [records.merged_records])
+@pytest.mark.parametrize("combine", [records.merged_records, records.extended_history])
 def test_new_deliveries_move_rows_once(spark, combine):
     rows = R.arrivals(spark, ROWS).withColumns({"file_year": F.lit(2016), "file_month": F.lit(4)})
     held = rows.withColumn("versions", F.lit(1).cast("long")) if combine is records.merged_records else rows
