@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from starmart.llm.text import chunks, count_cells, mix, shingle_hashes, word_hashes
 from starmart.operators.graph import connected_components
 from starmart.operators.joins import checked_broadcast
+from starmart.session import limit_batches
 from starmart.sources.tables import stage
 
 SHINGLE_WORDS = 5
@@ -39,6 +40,8 @@ BANDS = 32
 BAND_COORDINATES = 6
 # Darts are thrown in slabs of the rank axis; the first is this wide, each later one as wide as all before.
 FIRST_SLAB = 1 / 16
+# A signature takes as many darts for a short text as for one of about this many characters.
+LEAST_CHARS = 1_500
 
 # Counters of the table that tells rare cells from common ones. Cells may share a counter: any order of cells finds
 # all pairs, a true one only finds fewer false ones.
@@ -102,7 +105,7 @@ def sketch(texts: list[str | None]) -> pd.DataFrame:
 def _sketches(documents: DataFrame) -> DataFrame:
     def run(batches):
         for b in batches:
-            for part in chunks(b["text"]):
+            for part in chunks(b["text"], least=LEAST_CHARS):
                 yield sketch(b["text"].iloc[part].tolist()).assign(doc_id=b["doc_id"].iloc[part].array, text_hash=b["text_hash"].iloc[part].array)
 
     return documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInPandas(run, _SKETCH_SCHEMA)
@@ -196,6 +199,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     tells such rows apart, and ``class_id`` and ``class_hash`` are those of the first row of the class. Both hashes are NULL for
     texts without words.
     """
+    limit_batches(documents.sparkSession)
     key = ["words_a", "words_b"]
     rows = stage(_sketches(documents), "sketches")
     worded = rows.where(F.col("words_a").isNotNull() & F.col("doc_id").isNotNull())

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.perfect_hash import CountIndex, build
+from starmart.session import limit_batches
 from starmart.sources.tables import stage
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -28,6 +29,8 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 # about 17 bytes, so the arrays sent to the executors for one pass stay below 40 MB.
 SHARD_KEYS = 50_000
 PASS_KEYS = 2_000_000
+# Texts are cut into lines in steps of about this many bytes.
+STEP_BYTES = 4_000_000
 
 _INDEX_SCHEMA = "shard int, sizes array<bigint>, bits array<bigint>, before array<bigint>, fingerprints array<bigint>, counts array<bigint>"
 _KEPT_SCHEMA = "struct<text: string, n_lines: bigint, n_dropped: bigint>"
@@ -36,6 +39,14 @@ _SEEDS = ("line keys, one..", "line keys, two..")
 _LAST = 2**63 - 1
 
 
+def _steps(texts: pa.Array) -> Iterator[slice]:
+    """Slices of ``texts`` of about ``STEP_BYTES`` each. Lines and their hashes take several times the room of a text."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // STEP_BYTES, prepend=0)) + 1
+    edges = np.unique([0, *cuts, len(texts)]).tolist()
+    return map(slice, edges, edges[1:])
+
+
 def _lines(texts: pa.Array) -> pa.ListArray:
     """The lines of each text; a missing or empty text has one empty line."""
     return pc.split_pattern(texts.fill_null(""), "\n")
@@ -60,7 +71,7 @@ def frequent_lines(documents: DataFrame, min_documents: int, min_chars: int = 1,
     the result has ``holder``: that of the document with the smallest id among those with the line."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b[part] for b in batches for part in _steps(b.column(0))):
             lines = _lines(batch.column(0))
             a, b, chars = _hashes(lines.flatten())
             seen = pd.DataFrame({"of": lines.value_parent_indices(), "a": a.view("i8"), "b": b.view("i8")})[chars >= min_chars]
@@ -99,8 +110,7 @@ def _dropper(held: Broadcast[dict[int, CountIndex]], n_shards: int, min_chars: i
     """A column function from a text and its holder to the text without the lines that ``held`` lists for
     another value than this holder."""
 
-    @F.arrow_udf(_KEPT_SCHEMA)
-    def drop(texts: pa.Array, holders: pa.Array) -> pa.Array:
+    def drop_some(texts: pa.Array, holders: pa.Array) -> pa.Array:
         nested = _lines(texts)
         lines, of = nested.flatten(), nested.value_parent_indices().to_numpy()
         a, b, chars = _hashes(lines)
@@ -116,6 +126,11 @@ def _dropper(held: Broadcast[dict[int, CountIndex]], n_shards: int, min_chars: i
         columns = [pc.binary_join(kept, "\n"), pa.array(n_lines), pa.array(n_dropped)]
         return pa.StructArray.from_arrays(columns, ["text", "n_lines", "n_dropped"])
 
+    @F.arrow_udf(_KEPT_SCHEMA)
+    def drop(texts: pa.Array, holders: pa.Array) -> pa.Array:
+        parts = [drop_some(texts[part], holders[part]) for part in _steps(texts)]
+        return pa.concat_arrays(parts) if parts else drop_some(texts, holders)
+
     # Otherwise a filter on the result would compute it a second time.
     return drop.asNondeterministic()
 
@@ -138,6 +153,7 @@ def drop_frequent_lines(documents: DataFrame, min_documents: int = 10, min_chars
     """
     if min_chars < 1:
         raise ValueError("min_chars must be at least 1")
+    limit_batches(documents.sparkSession)
     context = documents.sparkSession.sparkContext
     if keep_first:
         documents = documents.withColumn("_holder", _holder(F.col("doc_id"), F.col("text")))

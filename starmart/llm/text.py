@@ -21,11 +21,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def chunks(texts: Sequence[str | None], chars: int = CHUNK_CHARS) -> Iterator[slice]:
-    """Slices of ``texts`` holding about ``chars`` characters each, and at least one text."""
+def chunks(texts: Sequence[str | None], chars: int = CHUNK_CHARS, least: int = 0) -> Iterator[slice]:
+    """Slices of ``texts`` holding about ``chars`` characters each, and at least one text. A text counts as ``least``
+    characters or more, for steps in which short texts take room as well."""
     start = held = 0
     for i, t in enumerate(texts):
-        held += len(t or "")
+        held += max(len(t or ""), least)
         if held >= chars:
             yield slice(start, i + 1)
             start, held = i + 1, 0

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_root, run_concurrently, run_folder
+from starmart.session import BATCH_BYTES, checkpoint_root, limit_batches, run_concurrently, run_folder
 
 
 def test_run_folders_are_unique_and_below_the_checkpoint_folder(spark):
@@ -35,3 +37,11 @@ def test_command_line_resolves_and_runs_a_query(spark, small_dir, tmp_path):
     out = str(tmp_path / "weekly")
     main(["reports.weekly_arrivals", small_dir, "--output", out])
     assert spark.read.parquet(out).count() == reports.weekly_arrivals(spark, small_dir).count()
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    limit_batches(spark)
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    sizes = texts.mapInPandas(lambda batches: (pd.DataFrame({"n": [b["text"].str.len().sum()]}) for b in batches), "n long")
+    found = [r.n for r in sizes.collect()]
+    assert sum(found) == 30_000_000 and max(found) <= BATCH_BYTES + 10_000
