@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_right
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -21,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.lexicon import StemAutomaton
-from starmart.llm.text import WORD
+from starmart.llm.text import WORD, chunks
+from starmart.operators.joins import checked_broadcast
+from starmart.session import limit_batches
 from starmart.sources.tables import stage
 
-# Labelled documents that a model is learned from, at most (about; they are chosen by a hash).
-FIT_DOCUMENTS = 20_000
 # Stems of the lexicon, and the beginnings of words considered for it.
 MAX_STEMS = 200
 STEM_LETTERS = range(4, 11)
@@ -82,15 +84,26 @@ def is_quoted(text: str, word: str, quoted: list[tuple[int, int]]) -> bool:
     return True
 
 
-def evidence(text: str | None, model: ToxicityModel) -> tuple[float, float, float, float]:
-    """1, and the summed weights of exact, misspelled and quoted matches, on a root scale."""
+def terms(text: str | None, stems: tuple[str, ...]) -> list[tuple[int, int, int]]:
+    """``(edits, stem number, sum)`` of each match, where the sums are those of exact, misspelled and quoted ones."""
+    if not (found := matches(text, stems)):
+        return []
+    lower = text.lower()
+    quoted = quotations(lower)
+    return [(edits, stem, 2 if is_quoted(lower, word, quoted) else edits) for word, (edits, stem) in found.items()]
+
+
+def summed(found: Iterable[tuple[int, int, int]], weights: tuple[tuple[float, ...], ...]) -> tuple[float, float, float]:
+    """The summed weights of exact, misspelled and quoted matches, on a root scale."""
     sums = [0.0, 0.0, 0.0]
-    if found := matches(text, model.stems):
-        lower = text.lower()
-        quoted = quotations(lower)
-        for word, (edits, stem) in found.items():
-            sums[2 if is_quoted(lower, word, quoted) else edits] += model.weights[edits][stem]
-    return 1.0, *(math.copysign(math.sqrt(abs(x)), x) for x in sums)
+    for edits, stem, k in found:
+        sums[k] += weights[edits][stem]
+    return tuple(math.copysign(math.sqrt(abs(x)), x) for x in sums)
+
+
+def evidence(text: str | None, model: ToxicityModel) -> tuple[float, float, float, float]:
+    """1, and the three sums of the matches in a text."""
+    return 1.0, *summed(terms(text, model.stems), model.weights)
 
 
 def learn_stems(words: DataFrame) -> tuple[str, ...]:
@@ -110,12 +123,23 @@ def learn_stems(words: DataFrame) -> tuple[str, ...]:
     return tuple(sorted(chosen))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
-    """Ridge logistic regression by Newton's method; the first column is the intercept."""
-    b, penalty = np.zeros(x.shape[1]), np.diag([0.01] + [RIDGE] * (x.shape[1] - 1))
+def fit_logistic(rows: DataFrame, x: list[str], y: str, times: str) -> tuple[float, ...]:
+    """Ridge logistic regression of ``y`` on an intercept and the columns ``x`` by Newton's method. Each row counts ``times``
+    times. A step needs only sums over the rows, which Spark adds up."""
+    inputs = [F.lit(1.0), *map(F.col, x)]
+    n = len(inputs)
+    b, penalty = np.zeros(n), np.diag([0.01] + [RIDGE] * (n - 1))
+    upper = np.triu_indices(n)
     for _ in range(100):
-        p = 1 / (1 + np.exp(-np.clip(x @ b, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, x.T @ (y - p) - penalty @ b)
+        z = sum((t * float(c) for t, c in zip(inputs, b, strict=True)), F.lit(0.0))
+        p = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), z))))
+        at = rows.select(*[t.alias(f"t{i}") for i, t in enumerate(inputs)], (F.col(times) * (F.col(y) - p)).alias("error"), (F.col(times) * p * (1 - p)).alias("weight"))
+        sums = at.agg(*[F.sum(F.col("error") * F.col(f"t{i}")) for i in range(n)],
+                      *[F.sum(F.col("weight") * F.col(f"t{i}") * F.col(f"t{j}")) for i, j in zip(*upper, strict=True)]).first()
+        curve = np.zeros((n, n))
+        curve[upper] = sums[n:]
+        curve = np.triu(curve) + np.triu(curve, 1).T
+        step = np.linalg.solve(curve + penalty, np.array(sums[:n]) - penalty @ b)
         b += step
         if np.abs(step).max() < 1e-8:
             return tuple(b.tolist())
@@ -125,46 +149,46 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
 def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn a model from ``documents (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
-    At most about ``FIT_DOCUMENTS`` labelled documents are used, chosen by a hash of their ids.
-    Rows without a label or an id are left out. Without a single toxic label the model has no
-    stems and gives every text the same low score.
+    All labelled documents are used. Rows without a label or an id are left out. Without a single toxic label the model
+    has no stems and gives every text the same low score.
     """
+    limit_batches(documents.sparkSession)
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    share = min(1.0, FIT_DOCUMENTS / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates(["doc_id"])
-    rows = stage(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled")
+    known = checked_broadcast(known.dropDuplicates(["doc_id"]))
+    rows = stage(documents.select("doc_id", "text").join(known, "doc_id").select("text", "toxic"), "labelled")
 
     def count_words(batches):
         for b in batches:
-            words = b["text"].map(lambda t: list(set(WORD.findall((t or "").lower()))))
-            held = pd.DataFrame({"word": words, "toxic": b["toxic"]}).explode("word").dropna()
-            yield held.groupby(["word", "toxic"]).size().rename("documents").reset_index()
+            for part in chunks(b["text"]):
+                held = Counter((w, y) for t, y in zip(b["text"].iloc[part], b["toxic"].iloc[part], strict=True) for w in set(WORD.findall((t or "").lower())))
+                yield pd.DataFrame([(w, y, n) for (w, y), n in held.items()], columns=["word", "toxic", "documents"])
 
     words = rows.mapInPandas(count_words, "word string, toxic int, documents long")
     stems = learn_stems(stage(words.groupBy("word", "toxic").agg(F.sum("documents").alias("documents")), "labelled-words"))
 
     def match(batches):
         for b in batches:
-            yield pd.DataFrame({"toxic": b["toxic"], "found": [[e * len(stems) + s for e, s in matches(t, stems).values()] for t in b["text"]]})
+            yield pd.DataFrame({"toxic": b["toxic"], "found": [terms(t, stems) for t in b["text"]]})
 
-    found = rows.mapInPandas(match, "toxic int, found array<int>")
-    counts = found.select("toxic", F.explode("found").alias("term")).groupBy("toxic", "term").count().collect()
-    size = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    held = np.zeros((2, 2 * len(stems)))
+    found = stage(rows.mapInPandas(match, "toxic int, found array<struct<edits: int, stem: int, part: int>>"), "matches")
+    counts = found.select("toxic", F.explode("found").alias("f")).groupBy("toxic", "f.edits", "f.stem").count().collect()
+    size = {r.toxic: r["count"] for r in found.groupBy("toxic").count().collect()}
+    held = np.zeros((2, 2, len(stems)))
     for r in counts:
-        held[r.toxic, r.term] = r["count"]
+        held[r.toxic, r.edits, r.stem] = r["count"]
     ratio = np.log((held[1] + 0.5) / (size.get(1, 0) + 1)) - np.log((held[0] + 0.5) / (size.get(0, 0) + 1))
-    weights = tuple(map(tuple, ratio.reshape(2, -1).tolist()))
-    model = ToxicityModel(stems, weights)
+    weights = tuple(map(tuple, ratio.tolist()))
+    if not size:
+        return ToxicityModel(stems, weights)
 
     def measure(batches):
         for b in batches:
-            yield pd.DataFrame({"toxic": b["toxic"], "x": [list(evidence(t, model)) for t in b["text"]]})
+            x = [summed([(m["edits"], m["stem"], m["part"]) for m in f], weights) for f in b["found"]]
+            yield pd.DataFrame(x, columns=["exact", "misspelled", "quoted"]).assign(toxic=b["toxic"].array)
 
-    sample = rows.mapInPandas(measure, "toxic int, x array<double>").toArrow().to_pandas()
-    if sample.empty:
-        return model
-    return ToxicityModel(stems, weights, fit_logistic(np.stack(sample["x"]), sample["toxic"].to_numpy(float)))
+    sums = ["exact", "misspelled", "quoted"]
+    measured = found.mapInPandas(measure, "exact double, misspelled double, quoted double, toxic int").groupBy(*sums, "toxic").count()
+    return ToxicityModel(stems, weights, fit_logistic(stage(measured, "evidence"), sums, "toxic", "count"))
 
 
 def toxicity_score(model: ToxicityModel):

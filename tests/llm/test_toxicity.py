@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm import toxicity
 from starmart.llm.lexicon import StemAutomaton
@@ -77,6 +78,13 @@ def test_labels_of_unseen_texts_are_found(spark):
     assert 0 <= scores[1000] == scores[1001] < 0.5
 
 
+def test_every_label_counts(spark):
+    insults = [f"{first}orbnik" for first in "abcdefghijklmnopqrst"]
+    word = F.coalesce(F.try_element_at(F.array(*map(F.lit, insults)), (F.col("doc_id") + 1).cast("int")), F.lit("calm"))
+    docs = spark.range(40_000).withColumnRenamed("id", "doc_id").withColumn("text", F.concat(F.lit("some words and "), word))
+    assert toxicity.fit(docs, docs.select("doc_id", (F.col("doc_id") < len(insults)).cast("int").alias("toxic"))).stems == tuple(insults)
+
+
 def test_without_labels_every_text_scores_low(spark):
     model = toxicity.fit(spark.createDataFrame([], DOCUMENTS), spark.createDataFrame([], LABELS))
     assert model.stems == () and model.score("zorbnik") == model.score(None) < 0.5
